@@ -133,3 +133,224 @@ def three_zone_intensity(spark: SparkSession, root: str) -> DataFrame:
 def weekly_zones_local_week(spark: SparkSession, root: str) -> DataFrame:
     s, a, _ = _stores(spark, root)
     return reports.weekly_zones_local_week(s, a)
+
+
+# ---------------------------------------------------------------------------
+# Store health
+# ---------------------------------------------------------------------------
+
+
+def orphan_samples(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.operators.quality import orphan_samples as build
+
+    s, a, _ = _stores(spark, root)
+    return build(s, a)
+
+
+def activities_without_samples(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.operators.quality import activities_without_samples as build
+
+    s, a, _ = _stores(spark, root)
+    return build(a, s)
+
+
+def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.operators.quality import duplicate_samples as build
+
+    configure(spark)
+    return build(tables.samples(spark, root))
+
+
+def channel_coverage(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.operators.quality import channel_coverage as build
+
+    configure(spark)
+    return build(tables.samples(spark, root))
+
+
+def recording_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pauses longer than 10 seconds in every activity's recording."""
+    from wattweek.operators.quality import recording_gaps as build
+
+    configure(spark)
+    return build(tables.samples(spark, root), 10)
+
+
+def cross_week_activities(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.operators.quality import cross_week_activities as build
+
+    s, a, _ = _stores(spark, root)
+    return build(s, a)
+
+
+def energy_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.operators.quality import energy_reconciliation as build
+
+    s, a, _ = _stores(spark, root)
+    return build(s, a)
+
+
+def activity_sample_summary(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.operators.quality import activity_sample_summary as build
+
+    s, a, _ = _stores(spark, root)
+    return build(s, a)
+
+
+# ---------------------------------------------------------------------------
+# Training analytics
+# ---------------------------------------------------------------------------
+
+
+def sport_weekly_volume(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.training import sport_weekly_volume as build
+
+    configure(spark)
+    return build(tables.activities(spark, root))
+
+
+def estimated_power_share(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.training import estimated_power_share as build
+
+    configure(spark)
+    return build(tables.activities(spark, root))
+
+
+def power_hr_efficiency_weekly(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.training import power_hr_efficiency_weekly as build
+
+    s, a, as_of = _stores(spark, root)
+    return build(s, a, as_of, 12)
+
+
+def weekly_power_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.training import weekly_power_quantiles_approx as build
+
+    s, a, as_of = _stores(spark, root)
+    return build(s, a, as_of, 12)
+
+
+def weekly_hr_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.training import weekly_hr_quantiles_approx as build
+
+    s, a, as_of = _stores(spark, root)
+    return build(s, a, as_of, 12)
+
+
+def weekly_active_athletes_approx(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.training import weekly_active_athletes_approx as build
+
+    configure(spark)
+    return build(tables.activities(spark, root))
+
+
+def power_hr_curve(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.training import power_hr_curve as build
+
+    s, a, _ = _stores(spark, root)
+    return build(s, a)
+
+
+def zone_mix_energy_correlation(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.training import zone_mix_energy_correlation as build
+
+    s, a, as_of = _stores(spark, root)
+    return build(s, a, as_of, 24)
+
+
+def optimal_zone_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Zone mix of the top-energy quarter of all weeks with power data."""
+    from wattweek.plans.training import optimal_zone_mix as build
+
+    s, a, _ = _stores(spark, root)
+    return build(s, a)
+
+
+# ---------------------------------------------------------------------------
+# Ingest reads (no writes)
+# ---------------------------------------------------------------------------
+
+
+def scan_activities(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return tables.activities(spark, root)
+
+
+def scan_samples(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return tables.samples(spark, root)
+
+
+def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.ingest import high_water_mark as build
+
+    configure(spark)
+    return build(tables.activities(spark, root))
+
+
+def high_water_mark_by_athlete(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.ingest import high_water_mark_by_athlete as build
+
+    configure(spark)
+    return build(tables.activities(spark, root))
+
+
+def parse_activity_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Usable feed rows as typed records (the quarantine is the second output)."""
+    from wattweek.sources.feed import parse_activity_feed as build
+
+    configure(spark)
+    return build(tables.feed(spark, root))[0]
+
+
+def dedupe_activity_feed(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.sources.feed import dedupe_activity_feed as build
+
+    configure(spark)
+    return build(tables.feed(spark, root))
+
+
+def activities_after(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.ingest import activities_after as build
+
+    configure(spark)
+    return build(tables.activities(spark, root), tables.feed(spark, root))
+
+
+def missed_late_uploads(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.ingest import missed_late_uploads as build
+
+    configure(spark)
+    return build(tables.activities(spark, root), tables.feed(spark, root))
+
+
+def activity_channels(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.plans.ingest import activities_after as listed
+    from wattweek.sources.payloads import activity_channels as build
+
+    configure(spark)
+    after = listed(tables.activities(spark, root), tables.feed(spark, root))
+    return build(tables.payloads(spark, root), after)
+
+
+def channels_to_samples(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.sources.payloads import channels_to_samples as build
+
+    configure(spark)
+    return build(tables.payloads(spark, root))
+
+
+def validate_channel_payloads(spark: SparkSession, root: str) -> DataFrame:
+    from wattweek.sources.payloads import validate_channel_payloads as build
+
+    configure(spark)
+    return build(tables.payloads(spark, root))
+
+
+def merge_channel_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Stored samples together with samples decoded from landed payloads."""
+    from wattweek.operators.union import merge_channel_sets as build
+    from wattweek.sources.payloads import channels_to_samples as decode
+
+    configure(spark)
+    return build([tables.samples(spark, root), decode(tables.payloads(spark, root))])
