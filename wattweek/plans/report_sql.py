@@ -228,3 +228,41 @@ UNION ALL
 SELECT 'heartrate', {_week("ts + to_microseconds(CAST(utc_offset * 1000000 AS BIGINT))")},
        hr_zone_index, CAST(count(*) AS DOUBLE)
 FROM e WHERE hr_zone_index IS NOT NULL GROUP BY 2, 3"""
+
+WEEKLY_ENERGY_REPORT_SQL = WEEKLY_ENERGY_SQL
+
+WEEKLY_DISTRIBUTIONS_REPORT_SQL = f"""
+{_series(24, "")}
+SELECT 'energy' AS series, week_start, CAST(NULL AS INTEGER) AS zone_index,
+       CAST(NULL AS VARCHAR) AS zone, CAST(NULL AS DOUBLE) AS zone_lower, energy AS value
+FROM ({_energy(24)})
+UNION ALL
+SELECT series, week_start, zone_index, zone, zone_lower, hours AS value FROM z"""
+
+LATEST_WEEK_REPORT_SQL = f"""
+{_series(1, "")}
+SELECT series, week_start,
+       'Power and heart rate distributions for the latest week (starting '
+         || strftime(week_start, '%Y-%m-%d') || ')' AS week_label,
+       zone_index, zone, seconds, hours
+FROM z WHERE week_start = (SELECT max(week_start) FROM z WHERE series = 'power')"""
+
+STREAM_WEEKLY_ROLLUP_SQL = f"""
+{_series(None, "")}
+SELECT 'energy' AS series, week_start, CAST(NULL AS INTEGER) AS zone_index,
+       CAST(NULL AS BIGINT) AS seconds, energy
+FROM ({_energy(None)})
+UNION ALL
+SELECT series, week_start, zone_index, seconds, CAST(NULL AS DOUBLE) AS energy FROM z"""
+
+STREAM_ENRICHED_SAMPLES_SQL = f"""
+WITH {_enriched(None)}
+SELECT ts AT TIME ZONE 'UTC' AS ts, activity_id, time, watts, heartrate,
+       power_zone_index, {_POWER_LABELS}[power_zone_index + 1] AS power_zone,
+       hr_zone_index, {_HR_LABELS}[hr_zone_index + 1] AS hr_zone
+FROM e"""
+
+RELAYOUT_SAMPLES_BY_WEEK_SQL = f"""
+SELECT {_week('a.start_date')} AS start_week, s.activity_id, count(*) AS rows
+FROM samples s LEFT JOIN activities a ON s.activity_id = a.id
+GROUP BY 1, 2"""
