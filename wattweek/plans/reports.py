@@ -34,13 +34,7 @@ from wattweek.functions.zones import (
     zone_lower,
 )
 from wattweek.operators.enrich import athlete_id, enrich, lookback_filter
-from wattweek.operators.rollups import (
-    exact_sum,
-    latest_week,
-    weekly_sum,
-    zone_counts,
-    zone_seconds,
-)
+from wattweek.operators.rollups import exact_sum, latest_week, weekly_sum
 
 SERIES_POWER = "power"
 SERIES_HR = "heartrate"
@@ -85,13 +79,20 @@ def weekly_energy_by_athlete(activities: DataFrame) -> DataFrame:
 
 
 def _zone_frame(
-    counts: DataFrame,
+    enriched: DataFrame,
     index: str,
     breaks: Sequence[float],
     label: str | None,
     keys: Sequence[str] = (),
+    week: Column | None = None,
 ) -> DataFrame:
-    rolled = zone_seconds(counts, index, [*keys, "week_start"])
+    """Seconds and hours per key, week and zone of one metric, in one aggregate."""
+    wk = week if week is not None else week_start("ts")
+    rolled = (
+        enriched.where(F.col(index).isNotNull())
+        .groupBy(*keys, wk.alias("week_start"), index)
+        .agg(F.count(F.lit(1)).alias("seconds"))
+    )
     cols = [*keys, "week_start", index]
     if label:
         cols.append(zone_label(index, breaks).alias(label))
@@ -108,8 +109,8 @@ def weekly_power_zones(
     breaks: Sequence[float] = POWER_BREAKS,
 ) -> DataFrame:
     """Seconds and hours per week and power zone (a sample counts in its own week)."""
-    counts = zone_counts(enrich(samples, activities, as_of, weeks, power_breaks=breaks))
-    out = _zone_frame(counts, "power_zone_index", breaks, "power_zone")
+    enriched = enrich(samples, activities, as_of, weeks, power_breaks=breaks)
+    out = _zone_frame(enriched, "power_zone_index", breaks, "power_zone")
     return out.orderBy("week_start", "power_zone_index") if sort else out
 
 
@@ -122,8 +123,8 @@ def weekly_hr_zones(
     breaks: Sequence[float] = HR_BREAKS,
 ) -> DataFrame:
     """Seconds and hours per week and heart-rate zone; samples without power count."""
-    counts = zone_counts(enrich(samples, activities, as_of, weeks, hr_breaks=breaks))
-    out = _zone_frame(counts, "hr_zone_index", breaks, "hr_zone")
+    enriched = enrich(samples, activities, as_of, weeks, hr_breaks=breaks)
+    out = _zone_frame(enriched, "hr_zone_index", breaks, "hr_zone")
     return out.orderBy("week_start", "hr_zone_index") if sort else out
 
 
@@ -137,8 +138,7 @@ def _keyed_zones(
     weeks: int | None,
 ) -> DataFrame:
     enriched = enrich(samples, activities, as_of, weeks, extra=[key.alias(key_name)])
-    counts = zone_counts(enriched, by=[key_name])
-    return _zone_frame(counts, index, (), None, keys=[key_name])
+    return _zone_frame(enriched, index, (), None, keys=[key_name])
 
 
 def weekly_power_zones_by_athlete(
@@ -169,29 +169,50 @@ def weekly_power_zones_by_sport(
 
 
 def _series_rows(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str = "hours",
+    enriched: DataFrame,
+    keys: Sequence[str | Column] = (),
 ) -> DataFrame:
-    """Power and heart-rate rows of a shared zone count as one long table."""
-    parts = []
-    for series, index, breaks in (
-        (SERIES_POWER, "power_zone_index", POWER_BREAKS),
-        (SERIES_HR, "hr_zone_index", HR_BREAKS),
-    ):
-        rolled = zone_seconds(counts, index, keys)
-        parts.append(
-            rolled.select(
-                F.lit(series).alias("series"),
-                *keys,
-                F.col(index).alias("zone_index"),
-                zone_label(index, breaks).alias("zone"),
-                zone_lower(index, breaks).alias("zone_lower"),
-                "seconds",
-                seconds_to_hours("seconds").alias("hours"),
-            )
+    """Power and heart-rate zone seconds of enriched samples as one long table.
+
+    Every sample is unpivoted into a power row and a heart-rate row before the
+    aggregate, so both series come from one scan and one shuffle. ``keys`` may
+    be names or aliased Columns (such as the week of ``ts``).
+    """
+    pair = F.explode(
+        F.array(
+            F.struct(F.lit(SERIES_POWER).alias("series"), F.col("power_zone_index").alias("zone_index")),
+            F.struct(F.lit(SERIES_HR).alias("series"), F.col("hr_zone_index").alias("zone_index")),
         )
-    return parts[0].unionByName(parts[1])
+    ).alias("z")
+    long = enriched.select(*keys, pair)
+    names = [c for c in long.columns if c != "z"]
+    rolled = (
+        long.select(*names, "z.series", "z.zone_index")
+        .where(F.col("zone_index").isNotNull())
+        .groupBy(*names, "series", "zone_index")
+        .agg(F.count(F.lit(1)).alias("seconds"))
+    )
+    power = F.col("series") == SERIES_POWER
+    return rolled.select(
+        "series",
+        *names,
+        "zone_index",
+        F.when(power, zone_label("zone_index", POWER_BREAKS))
+        .otherwise(zone_label("zone_index", HR_BREAKS))
+        .alias("zone"),
+        F.when(power, zone_lower("zone_index", POWER_BREAKS))
+        .otherwise(zone_lower("zone_index", HR_BREAKS))
+        .alias("zone_lower"),
+        "seconds",
+        seconds_to_hours("seconds").alias("hours"),
+    )
+
+
+WEEK = "week_start"
+
+
+def _week_of_ts() -> Column:
+    return week_start("ts").alias(WEEK)
 
 
 def weekly_distributions(
@@ -211,8 +232,7 @@ def weekly_distributions(
         F.lit(None).cast("double").alias("zone_lower"),
         F.col("energy").alias("value"),
     )
-    counts = zone_counts(enrich(samples, activities, as_of, weeks))
-    zones = _series_rows(counts, ["week_start"]).select(
+    zones = _series_rows(enrich(samples, activities, as_of, weeks), [_week_of_ts()]).select(
         "series", "week_start", "zone_index", "zone", "zone_lower", F.col("hours").alias("value")
     )
     return energy.unionByName(zones)
@@ -232,8 +252,7 @@ def latest_week_distributions(
     Heart rate is taken from that same week even when it has a newer week.
     ``week_label`` is the date text, or the full figure caption with ``caption``.
     """
-    counts = zone_counts(enrich(samples, activities, as_of, 1))
-    rows = _series_rows(counts, ["week_start"])
+    rows = _series_rows(enrich(samples, activities, as_of, 1), [_week_of_ts()])
     latest = rows.where(F.col("series") == SERIES_POWER).select(F.max("week_start")).scalar()
     label = latest_week_caption("week_start") if caption else week_label("week_start")
     return rows.where(F.col("week_start") == latest).select(
@@ -252,8 +271,7 @@ def athlete_latest_week_distributions(
 ) -> DataFrame:
     """For every athlete, zone time of that athlete's own latest power week."""
     enriched = enrich(samples, activities, as_of, 1, extra=[athlete_id().alias("athlete_id")])
-    counts = zone_counts(enriched, by=["athlete_id"])
-    rows = _series_rows(counts, ["athlete_id", "week_start"])
+    rows = _series_rows(enriched, ["athlete_id", _week_of_ts()])
     # An athlete's latest power week: bounded by zones per athlete in the lookback.
     per_athlete = Window.partitionBy("athlete_id")
     latest = F.max(F.when(F.col("series") == SERIES_POWER, F.col("week_start"))).over(per_athlete)
@@ -284,8 +302,7 @@ def week_distributions_for_week(samples: DataFrame, activities: DataFrame, week)
     )
     started = activities.where(F.col("start_date") < hi)
     enriched = enrich(samples, started, None, None).where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    counts = zone_counts(enriched)
-    zones = _series_rows(counts, ["week_start"]).select(
+    zones = _series_rows(enriched).select(
         "series", "zone_index", "zone", F.col("hours").alias("value")
     )
     return energy.unionByName(zones)
@@ -307,19 +324,13 @@ def power_weeks_desc(samples: DataFrame, activities: DataFrame) -> DataFrame:
 def zone_time_totals(samples: DataFrame, activities: DataFrame) -> DataFrame:
     """All-history seconds and hours in each power and heart-rate zone reached."""
     enriched = enrich(samples, activities, None, None)
-    counts = enriched.groupBy("power_zone_index", "hr_zone_index").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return _series_rows(counts, []).select("series", "zone_index", "zone", "seconds", "hours")
+    return _series_rows(enriched).select("series", "zone_index", "zone", "seconds", "hours")
 
 
 def activity_zone_time(samples: DataFrame, activities: DataFrame) -> DataFrame:
     """Power and heart-rate zone time of each activity over all history."""
     enriched = enrich(samples, activities, None, None)
-    counts = enriched.groupBy("activity_id", "power_zone_index", "hr_zone_index").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return _series_rows(counts, ["activity_id"]).select(
+    return _series_rows(enriched, ["activity_id"]).select(
         "activity_id", "series", "zone_index", "seconds", "hours"
     )
 
@@ -328,8 +339,7 @@ def weekly_zone_shares(
     samples: DataFrame, activities: DataFrame, as_of=None, weeks: int = 12
 ) -> DataFrame:
     """Share of each week's measured time per zone, for power and heart rate."""
-    counts = zone_counts(enrich(samples, activities, as_of, weeks))
-    rows = _series_rows(counts, ["week_start"])
+    rows = _series_rows(enrich(samples, activities, as_of, weeks), [_week_of_ts()])
     # A (series, week) group holds at most one row per zone.
     total = F.sum("seconds").over(Window.partitionBy("series", "week_start"))
     return rows.select(
@@ -381,8 +391,8 @@ def weekly_zones_local_week(samples: DataFrame, activities: DataFrame) -> DataFr
         F.col("energy").alias("value"),
     )
     enriched = enrich(samples, activities, None, None, extra=["utc_offset"])
-    counts = zone_counts(enriched, week=week_start("ts", "utc_offset"))
-    zones = _series_rows(counts, ["week_start"]).select(
+    local_week = week_start("ts", "utc_offset").alias(WEEK)
+    zones = _series_rows(enriched, [local_week]).select(
         "series", "week_start", "zone_index", F.col("seconds").cast("double").alias("value")
     )
     return energy.unionByName(zones)
