@@ -15,9 +15,14 @@ from wattweek.session import configure
 
 
 def _stores(spark: SparkSession, root: str):
+    """Samples, activities and the report instant (the newest stored start).
+
+    The instant is fetched once as a single value, so lookback cutoffs fold to
+    literals that Spark pushes into the Parquet scan of the activity table.
+    """
     configure(spark)
     acts = tables.activities(spark, root)
-    return tables.samples(spark, root), acts, reports.latest_start(acts)
+    return tables.samples(spark, root), acts, reports.newest_start(acts)
 
 
 def enriched_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -96,12 +101,10 @@ def athlete_latest_week_distributions(spark: SparkSession, root: str) -> DataFra
 
 def week_distributions_for_week(spark: SparkSession, root: str) -> DataFrame:
     """Distributions of the week holding the newest stored activity."""
-    from pyspark.sql import functions as F
-
-    from wattweek.functions.weeks import week_start
+    from wattweek.functions.weeks import as_of_column, week_start
 
     s, a, as_of = _stores(spark, root)
-    return reports.week_distributions_for_week(s, a, week_start(as_of))
+    return reports.week_distributions_for_week(s, a, week_start(as_of_column(as_of)))
 
 
 def power_weeks_desc(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ week and zone keys. No sample reaches the driver.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,10 +43,23 @@ SERIES_ENERGY = "energy"
 
 
 def latest_start(activities: DataFrame) -> Column:
-    """The newest stored activity start, as a scalar Column usable as ``as_of``."""
+    """The newest stored activity start, as a scalar subquery usable as ``as_of``."""
     return activities.select(F.max("start_date")).scalar()
 
 
+def newest_start(activities: DataFrame):
+    """The newest stored activity start as a Python value (one aggregate row).
+
+    Falls back to the scalar subquery when the store is empty, so every
+    lookback is empty rather than relative to the wall clock.
+    """
+    micros = activities.agg(F.unix_micros(F.max("start_date"))).first()[0]
+    if micros is None:
+        return latest_start(activities)
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    return epoch + _dt.timedelta(microseconds=micros)
+
+
 # ---------------------------------------------------------------------------
 # Energy
 # ---------------------------------------------------------------------------
