@@ -266,3 +266,5 @@ RELAYOUT_SAMPLES_BY_WEEK_SQL = f"""
 SELECT {_week('a.start_date')} AS start_week, s.activity_id, count(*) AS rows
 FROM samples s LEFT JOIN activities a ON s.activity_id = a.id
 GROUP BY 1, 2"""
+
+WEEKLY_POWER_ZONES_24_SQL = _zones(24, "power_zone_index", _POWER_LABELS, "power_zone")
