@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 from wattweek.operators import quality_sql
-from wattweek.plans import jobs, report_sql, training_sql
+from wattweek.plans import ingest_sql, jobs, report_sql, training_sql
 
 CASES = {
     "enriched_samples": report_sql.ENRICHED_SAMPLES_SQL,
@@ -43,15 +43,25 @@ CASES = {
     "power_hr_efficiency_weekly": training_sql.POWER_HR_EFFICIENCY_WEEKLY_SQL,
     "power_hr_curve": training_sql.POWER_HR_CURVE_SQL,
     "zone_mix_energy_correlation": training_sql.ZONE_MIX_ENERGY_CORRELATION_SQL,
+    "weekly_power_zones_24": report_sql.WEEKLY_POWER_ZONES_24_SQL,
+    "scan_activities": ingest_sql.SCAN_ACTIVITIES_SQL,
+    "scan_samples": ingest_sql.SCAN_SAMPLES_SQL,
+    "high_water_mark": ingest_sql.HIGH_WATER_MARK_SQL,
+    "high_water_mark_by_athlete": ingest_sql.HIGH_WATER_MARK_BY_ATHLETE_SQL,
+    "parse_activity_feed": ingest_sql.PARSE_ACTIVITY_FEED_SQL,
+    "dedupe_activity_feed": ingest_sql.DEDUPE_ACTIVITY_FEED_SQL,
+    "activities_after": ingest_sql.ACTIVITIES_AFTER_SQL,
+    "missed_late_uploads": ingest_sql.MISSED_LATE_UPLOADS_SQL,
+    "validate_channel_payloads": ingest_sql.VALIDATE_CHANNEL_PAYLOADS_SQL,
 }
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
     if request.param == "odd":
-        path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+        path = os.path.join(data_root(), "odd")
         if not os.path.isdir(path):
-            pytest.skip("no odd tables next to the scale folders")
+            pytest.skip("no odd tables beside the scale folders")
         return path
     return os.path.join(data_root(), request.param)
 
