@@ -268,3 +268,34 @@ FROM samples s LEFT JOIN activities a ON s.activity_id = a.id
 GROUP BY 1, 2"""
 
 WEEKLY_POWER_ZONES_24_SQL = _zones(24, "power_zone_index", _POWER_LABELS, "power_zone")
+
+WEEK_START_SQL = f"""
+SELECT id, start_date AT TIME ZONE 'UTC' AS start_date, {_week('start_date')} AS week_start
+FROM activities"""
+
+SAMPLE_TIMESTAMP_SQL = """
+SELECT s.activity_id, s.time, (a.start_date + to_seconds(s.time)) AT TIME ZONE 'UTC' AS ts
+FROM samples s JOIN activities a ON s.activity_id = a.id"""
+
+ZONE_BUCKET_SQL = f"""
+SELECT activity_id, time, watts, CAST({_POWER_INDEX} AS INTEGER) AS power_zone_index,
+       heartrate, CAST({_HR_INDEX} AS INTEGER) AS hr_zone_index
+FROM samples"""
+
+JOIN_SAMPLES_ACTIVITIES_SQL = """
+SELECT s.activity_id, s.time, s.watts, a.start_date AT TIME ZONE 'UTC' AS start_date
+FROM samples s JOIN activities a ON s.activity_id = a.id"""
+
+LOOKBACK_FILTER_SQL = f"""
+SELECT id, start_date AT TIME ZONE 'UTC' AS start_date FROM activities
+WHERE start_date AT TIME ZONE 'UTC' >= {_cutoff(12)}"""
+
+WEEKLY_COUNT_BY_KEY_SQL = f"""
+WITH {_enriched(None)}
+SELECT {_week('ts')} AS week_start, power_zone_index, count(*) AS seconds
+FROM e WHERE power_zone_index IS NOT NULL GROUP BY 1, 2"""
+
+LATEST_WEEK_SQL = f"""
+WITH {_enriched(None)}
+SELECT max({_week('ts')}) AS week_start FROM e WHERE power_zone_index IS NOT NULL
+HAVING max({_week('ts')}) IS NOT NULL"""
