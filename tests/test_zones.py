@@ -31,7 +31,7 @@ def test_edges_nan_and_null(spark):
 
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.integers(-50, 1500)), max_size=40))
-def test_matches_reference_binning(spark, values):
+def test_matches_plain_python_binning(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
     got = [r[0] for r in df.select(zone_index("v", POWER_BREAKS)).collect()]
     assert got == [py_zone(v, POWER_BREAKS) for v in values]

@@ -93,7 +93,7 @@ def lookback_cutoff(as_of, weeks: int) -> Column:
 
 
 def as_of_column(as_of) -> Column:
-    """The report's reference instant; ``None`` means now, fixed once per plan."""
+    """The report's instant; ``None`` means now, fixed once per plan."""
     if as_of is None:
         return F.current_timestamp()
     return as_instant(as_of)
