@@ -18,3 +18,19 @@ def test_zone_report_plan(spark):
     report = plan_text(jobs.weekly_power_zones(spark, root))
     assert "GreaterThanOrEqual(start_date" in report
     assert "ReadSchema: struct<activity_id:bigint,time:bigint,watts:bigint>" in report
+
+
+def test_week_layout_prunes_folders_and_keeps_results(spark, scratch_dir):
+    from tests import fixtures
+    from wattweek.plans import reports
+    from wattweek.sources.sinks import write_samples_by_week
+    from wattweek.sources.store import scan_samples_by_week
+
+    s, a = fixtures.samples(spark), fixtures.activities(spark)
+    write_samples_by_week(s, a, scratch_dir + "/by_week")
+    by_week = scan_samples_by_week(spark, scratch_dir + "/by_week")
+    flat = reports.weekly_hr_zones(s, a, fixtures.AS_OF, 1).collect()
+    pruned = reports.weekly_hr_zones(by_week, a, fixtures.AS_OF, 1)
+    assert pruned.collect() == flat
+    text = plan_text(pruned)
+    assert "PartitionFilters: [isnotnull(start_week" in text and "start_week#" in text

@@ -82,14 +82,18 @@ def date_to_instant(d: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(_col(d)).cast("bigint") * _SECONDS_PER_DAY)
 
 
+def lookback_cutoff_date(as_of, weeks: int) -> Column:
+    """The Monday (a date) that starts the lookback of ``weeks`` weeks before ``as_of``'s week."""
+    return F.date_sub(week_start(as_of_column(as_of)), 7 * int(weeks))
+
+
 def lookback_cutoff(as_of, weeks: int) -> Column:
     """Monday 00:00 UTC of ``as_of``'s week minus ``7 * weeks`` days.
 
     Activities starting at or after the cutoff are in the lookback: ``weeks``
     full weeks plus the current one, with no upper bound.
     """
-    monday = week_start(as_of_column(as_of))
-    return date_to_instant(F.date_sub(monday, 7 * int(weeks)))
+    return date_to_instant(lookback_cutoff_date(as_of, weeks))
 
 
 def as_of_column(as_of) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattweek.functions.weeks import lookback_cutoff, sample_timestamp
+from wattweek.functions.weeks import lookback_cutoff, lookback_cutoff_date, sample_timestamp
 from wattweek.functions.zones import HR_BREAKS, POWER_BREAKS, zone_index, zone_label
 from wattweek.sources.schemas import READING_CHANNELS
 
@@ -97,6 +97,9 @@ def enrich(
     ``athlete.id`` or ``sport_type``) are carried along for grouping.
     """
     acts = lookback_filter(activities, as_of, weeks)
+    if weeks is not None and "start_week" in samples.columns:
+        # A store laid out by start week: skip the folders of weeks before the cutoff.
+        samples = samples.where(F.col("start_week") >= lookback_cutoff_date(as_of, weeks))
     joined = join_samples_activities(samples, acts, extra)
     out = joined.withColumn("ts", sample_timestamp("start_date", "time"))
     return with_zones(out, power_breaks, hr_breaks)

@@ -34,7 +34,7 @@ from wattweek.functions.zones import (
     zone_label,
     zone_lower,
 )
-from wattweek.operators.enrich import athlete_id, enrich, lookback_filter
+from wattweek.operators.enrich import athlete_id, enrich, lookback_filter, with_zones
 from wattweek.operators.rollups import exact_sum, latest_week, weekly_sum
 
 SERIES_POWER = "power"
@@ -182,11 +182,11 @@ def weekly_power_zones_by_sport(
     )
 
 
-def _series_rows(
+def _series_counts(
     enriched: DataFrame,
     keys: Sequence[str | Column] = (),
 ) -> DataFrame:
-    """Power and heart-rate zone seconds of enriched samples as one long table.
+    """Power and heart-rate zone seconds as ``(series, keys..., zone_index, seconds)``.
 
     Every sample is unpivoted into a power row and a heart-rate row before the
     aggregate, so both series come from one scan and one shuffle. ``keys`` may
@@ -200,28 +200,48 @@ def _series_rows(
     ).alias("z")
     long = enriched.select(*keys, pair)
     names = [c for c in long.columns if c != "z"]
-    rolled = (
+    return (
         long.select(*names, "z.series", "z.zone_index")
         .where(F.col("zone_index").isNotNull())
-        .groupBy(*names, "series", "zone_index")
+        .groupBy("series", *names, "zone_index")
         .agg(F.count(F.lit(1)).alias("seconds"))
     )
+
+
+def _with_labels(counts: DataFrame) -> DataFrame:
+    """Add ``zone``, ``zone_lower`` and ``hours`` to series counts."""
     power = F.col("series") == SERIES_POWER
-    return rolled.select(
-        "series",
-        *names,
-        "zone_index",
-        F.when(power, zone_label("zone_index", POWER_BREAKS))
-        .otherwise(zone_label("zone_index", HR_BREAKS))
-        .alias("zone"),
-        F.when(power, zone_lower("zone_index", POWER_BREAKS))
-        .otherwise(zone_lower("zone_index", HR_BREAKS))
-        .alias("zone_lower"),
-        "seconds",
-        seconds_to_hours("seconds").alias("hours"),
+    return counts.withColumns(
+        {
+            "zone": F.when(power, zone_label("zone_index", POWER_BREAKS)).otherwise(
+                zone_label("zone_index", HR_BREAKS)
+            ),
+            "zone_lower": F.when(power, zone_lower("zone_index", POWER_BREAKS)).otherwise(
+                zone_lower("zone_index", HR_BREAKS)
+            ),
+            "hours": seconds_to_hours("seconds"),
+        }
     )
 
 
+def _series_rows(enriched: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
+    """Labelled power and heart-rate zone rows of enriched samples."""
+    return _with_labels(_series_counts(enriched, keys))
+
+
+def _per_activity_counts(samples: DataFrame, activities: DataFrame) -> DataFrame:
+    """Zone seconds per stored activity, aggregated before meeting the activity table.
+
+    A zone depends only on the reading, so samples are reduced to at most one
+    row per activity, series and zone first; the semi-join against the
+    activity ids then sees that small table instead of every reading.
+    """
+    zoned = with_zones(samples.select("activity_id", "watts", "heartrate"), labels=False)
+    counts = _series_counts(zoned, ["activity_id"])
+    ids = activities.select(F.col("id").alias("activity_id"))
+    return counts.join(ids, "activity_id", "left_semi")
+
+
 WEEK = "week_start"
 
 
@@ -337,14 +357,14 @@ def power_weeks_desc(samples: DataFrame, activities: DataFrame) -> DataFrame:
 
 def zone_time_totals(samples: DataFrame, activities: DataFrame) -> DataFrame:
     """All-history seconds and hours in each power and heart-rate zone reached."""
-    enriched = enrich(samples, activities, None, None)
-    return _series_rows(enriched).select("series", "zone_index", "zone", "seconds", "hours")
+    per_activity = _per_activity_counts(samples, activities)
+    totals = per_activity.groupBy("series", "zone_index").agg(F.sum("seconds").alias("seconds"))
+    return _with_labels(totals).select("series", "zone_index", "zone", "seconds", "hours")
 
 
 def activity_zone_time(samples: DataFrame, activities: DataFrame) -> DataFrame:
     """Power and heart-rate zone time of each activity over all history."""
-    enriched = enrich(samples, activities, None, None)
-    return _series_rows(enriched, ["activity_id"]).select(
+    return _with_labels(_per_activity_counts(samples, activities)).select(
         "activity_id", "series", "zone_index", "seconds", "hours"
     )
 

@@ -66,3 +66,18 @@ def scan_samples(spark: SparkSession, path: str) -> DataFrame:
     a 64-bit integer). Channels a file lacks are null; repeats are kept.
     """
     return read_store(spark, path, SAMPLE_SCHEMA, "parquet")
+
+
+def scan_samples_by_week(spark: SparkSession, path: str) -> DataFrame:
+    """A sample store laid out by activity start week, with its ``start_week`` column.
+
+    Lookback reports filter on ``start_week``, so Spark reads only the folders
+    of weeks inside the lookback.
+    """
+    schema = T.StructType([*SAMPLE_SCHEMA.fields, T.StructField("start_week", T.DateType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return empty_frame(spark, schema)
+        raise
