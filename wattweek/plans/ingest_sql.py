@@ -7,6 +7,8 @@ with the Spark result.
 
 from __future__ import annotations
 
+from wattweek.sources.payload_sql import CHANNEL_TYPES, checked, decoded
+
 _ISO = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$'"
 
 _VALID_FEED = f"""
@@ -30,7 +32,7 @@ p AS (
 v AS (
   SELECT received_at, record, id,
          CAST(json_extract(j, '$.athlete.id') AS BIGINT) AS rec_athlete_id,
-         CAST(replace(sd, 'Z', '+00:00') AS TIMESTAMPTZ) AS start_date,
+         TRY_CAST(replace(sd, 'Z', '+00:00') AS TIMESTAMPTZ) AS start_date,
          json_extract_string(j, '$.name') AS name,
          json_extract_string(j, '$.sport_type') AS sport_type,
          CAST(json_extract(j, '$.kilojoules') AS DOUBLE) AS kilojoules,
@@ -38,6 +40,7 @@ v AS (
          CAST(json_extract(j, '$.moving_time') AS BIGINT) AS moving_time,
          CAST(json_extract(j, '$.elapsed_time') AS BIGINT) AS elapsed_time
   FROM p WHERE id IS NOT NULL AND regexp_matches(sd, {_ISO})
+    AND TRY_CAST(replace(sd, 'Z', '+00:00') AS TIMESTAMPTZ) IS NOT NULL
 ),
 cur AS (
   SELECT * FROM (
@@ -123,3 +126,117 @@ SELECT activity_id, received_at AT TIME ZONE 'UTC' AS received_at,
        CAST(channels AS INTEGER) AS channels,
        CAST(CASE WHEN channels IS NOT NULL THEN {_len('time')} END AS BIGINT) AS time_length
 FROM k"""
+
+
+def _latest_payloads_of(ids: str) -> str:
+    return f"""
+lp AS (
+  SELECT activity_id, received_at, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY received_at DESC, payload DESC) AS rk
+    FROM stream_payloads WHERE activity_id IN (SELECT id FROM {ids})
+  ) WHERE rk = 1
+)"""
+
+
+_ARRAY_COLUMNS = ",\n".join(
+    f"  CAST(json_extract(j, '$.{c}.data') AS {t}[]) AS {c}" for c, t in CHANNEL_TYPES
+)
+
+ACTIVITY_CHANNELS_SQL = f"""
+WITH {_VALID_FEED[1:]},
+after AS (SELECT id FROM cur, cursor WHERE start_date > c),
+{_latest_payloads_of("after")[1:]},
+pj AS (SELECT activity_id, CASE WHEN json_valid(payload) THEN payload END AS j FROM lp)
+SELECT activity_id,
+{_ARRAY_COLUMNS}
+FROM pj"""
+
+_ALL_LATEST = """
+lp AS (
+  SELECT activity_id, received_at, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY received_at DESC, payload DESC) AS rk
+    FROM stream_payloads
+  ) WHERE rk = 1
+)"""
+
+MERGE_CHANNEL_SETS_SQL = f"""
+WITH {_ALL_LATEST[1:]},
+{decoded()[1:]}
+SELECT * FROM samples
+UNION ALL
+SELECT * FROM smp"""
+
+WRITE_SAMPLES_SQL = f"""
+WITH {_ALL_LATEST[1:]},
+{decoded()[1:]},
+after AS (
+  SELECT activity_id, time FROM samples WHERE activity_id NOT IN (SELECT activity_id FROM smp)
+  UNION ALL
+  SELECT activity_id, time FROM smp
+)
+SELECT activity_id, count(*) AS rows, min(time) AS min_time, max(time) AS max_time
+FROM after GROUP BY 1"""
+
+WRITE_ACTIVITIES_SQL = f"""
+WITH {_VALID_FEED[1:]},
+batch AS (SELECT * FROM cur WHERE id NOT IN (SELECT id FROM activities))
+SELECT id, start_date AT TIME ZONE 'UTC' AS start_date, name, kilojoules, false AS is_new
+FROM activities
+UNION ALL
+SELECT id, start_date AT TIME ZONE 'UTC', name, kilojoules, true FROM batch"""
+
+INCREMENTAL_SYNC_SQL = f"""
+WITH {_VALID_FEED[1:]},
+newv AS (
+  SELECT v.* FROM v, cursor WHERE start_date > c AND id NOT IN (SELECT id FROM activities)
+),
+newcur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, record DESC) AS rk2
+    FROM newv
+  ) WHERE rk2 = 1
+),
+{_latest_payloads_of("newcur")[1:]},
+{checked("lp")[1:]}
+SELECT n.id AS activity_id, n.start_date AT TIME ZONE 'UTC' AS start_date,
+       coalesce(st.time_length, 0) AS sample_rows
+FROM newcur n LEFT JOIN st ON st.activity_id = n.id
+WHERE st.status IS NULL OR st.status IN ('ok', 'empty', 'no_time')"""
+
+STREAM_INGEST_SQL = f"""
+WITH {_VALID_FEED[1:]},
+cand AS (SELECT * FROM cur WHERE id NOT IN (SELECT id FROM activities)),
+{_latest_payloads_of("cand")[1:]},
+{checked("lp")[1:]}
+SELECT cand.id AS activity_id, cand.start_date AT TIME ZONE 'UTC' AS start_date,
+       coalesce(st.time_length, 0) AS sample_rows
+FROM cand JOIN st ON st.activity_id = cand.id
+WHERE st.status IN ('ok', 'empty', 'no_time')"""
+
+STREAM_FEED_VALIDATION_SQL = f"""
+WITH f0 AS (
+  SELECT received_at, athlete_id, record, CASE WHEN json_valid(record) THEN record END AS j0
+  FROM activity_feed
+),
+o AS (SELECT *, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j FROM f0),
+p AS (
+  SELECT received_at, athlete_id, record, j,
+         CASE WHEN json_type(j, '$.id') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(j, '$.id') AS BIGINT) END AS id,
+         json_extract_string(j, '$.start_date') AS sd
+  FROM o
+),
+s AS (
+  SELECT *,
+         CASE WHEN j IS NULL THEN 'bad_json'
+              WHEN id IS NULL THEN 'missing_id'
+              WHEN sd IS NULL OR NOT regexp_matches(sd, {_ISO})
+                   OR TRY_CAST(replace(sd, 'Z', '+00:00') AS TIMESTAMPTZ) IS NULL
+                THEN 'missing_start_date'
+              ELSE 'ok' END AS st,
+         row_number() OVER (PARTITION BY received_at, athlete_id, record) AS rn
+  FROM p
+)
+SELECT received_at AT TIME ZONE 'UTC' AS received_at, athlete_id, id,
+       CASE WHEN rn > 1 THEN 'duplicate' ELSE st END AS status
+FROM s"""
