@@ -299,3 +299,32 @@ LATEST_WEEK_SQL = f"""
 WITH {_enriched(None)}
 SELECT max({_week('ts')}) AS week_start FROM e WHERE power_zone_index IS NOT NULL
 HAVING max({_week('ts')}) IS NOT NULL"""
+
+FILTER_WEEK_SQL = f"""
+WITH z AS ({WEEKLY_POWER_ZONES_SQL})
+SELECT * FROM z WHERE week_start = (SELECT max(week_start) FROM z)"""
+
+SORT_BY_WEEK_ZONE_SQL = WEEKLY_HR_ZONES_SQL
+
+SECONDS_TO_HOURS_SQL = f"""
+{_series(None, "", None)}
+SELECT series, zone_index, seconds, hours FROM z"""
+
+ZONE_LOWER_BOUND_SQL = f"""
+{_series(None, "", None)}
+SELECT series, zone_index, zone, zone_lower FROM z"""
+
+WEEK_LABEL_SQL = f"""
+WITH {_enriched(None)},
+w AS (SELECT DISTINCT {_week('ts')} AS week_start FROM e WHERE watts IS NOT NULL)
+SELECT week_start, strftime(week_start, '%Y-%m-%d') AS week_label,
+       CAST(row_number() OVER (ORDER BY week_start DESC) AS INTEGER) AS position
+FROM w"""
+
+LOOKBACK_CUTOFF_SQL = f"""
+SELECT {_cutoff(12)} AS cutoff, {_AS_OF} AT TIME ZONE 'UTC' AS as_of"""
+
+DROP_NULL_READINGS_SQL = f"""
+WITH {_enriched(None)}
+SELECT activity_id, time, ts AT TIME ZONE 'UTC' AS ts, power_zone_index
+FROM e WHERE power_zone_index IS NOT NULL"""
