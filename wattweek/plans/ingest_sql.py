@@ -240,3 +240,56 @@ s AS (
 SELECT received_at AT TIME ZONE 'UTC' AS received_at, athlete_id, id,
        CASE WHEN rn > 1 THEN 'duplicate' ELSE st END AS status
 FROM s"""
+
+
+def _duck_type(dtype) -> object:
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, T.StructType):
+        return {f.name: _duck_type(f.dataType) for f in dtype.fields}
+    if isinstance(dtype, T.ArrayType):
+        return [_duck_type(dtype.elementType)]
+    return {
+        "bigint": "BIGINT",
+        "double": "DOUBLE",
+        "boolean": "BOOLEAN",
+        "string": "VARCHAR",
+        "timestamp": "VARCHAR",
+    }[dtype.simpleString()]
+
+
+def _upsert_sql() -> str:
+    import json
+
+    from wattweek.sources.schemas import ACTIVITY_FIELDS
+
+    spec = json.dumps({n: _duck_type(t) for n, t in ACTIVITY_FIELDS})
+    names = [n for n, _ in ACTIVITY_FIELDS]
+    differs = " OR ".join(
+        (
+            "a.start_date IS DISTINCT FROM r.start_ts"
+            if n == "start_date"
+            else f'a."{n}" IS DISTINCT FROM r.rec."{n}"'
+        )
+        for n in names
+    )
+
+    def pick(n: str) -> str:
+        new = "start_ts" if n == "start_date" else f'rec."{n}"'
+        return f'CASE WHEN changed THEN {new} ELSE "{n}" END'
+
+    return f"""
+WITH {_VALID_FEED[1:]},
+r AS (
+  SELECT id, start_date AS start_ts, json_transform(record, '{spec}') AS rec FROM cur
+),
+m AS (
+  SELECT a.*, r.start_ts, r.rec, coalesce(r.id IS NOT NULL AND ({differs}), false) AS changed
+  FROM activities a LEFT JOIN r ON a.id = r.id
+)
+SELECT id, ({pick("start_date")}) AT TIME ZONE 'UTC' AS start_date, {pick("name")} AS name,
+       {pick("kilojoules")} AS kilojoules, {pick("private")} AS private, changed
+FROM m"""
+
+
+UPSERT_ACTIVITY_RECORDS_SQL = _upsert_sql()
