@@ -42,9 +42,14 @@ def duplicate_samples(samples: DataFrame) -> DataFrame:
     """Sample keys ``(activity_id, time)`` stored more than once.
 
     ``distinct_rows`` counts different full rows among the copies; grouping
-    treats two nulls, and two NaNs, as equal.
+    treats two nulls, and two NaNs, as equal. Keys are counted first, which
+    shuffles only the two key columns; full rows are grouped only for the
+    few keys that repeat, which Spark can semi-join by broadcast.
     """
-    full = samples.groupBy("activity_id", *CHANNELS).agg(F.count(F.lit(1)).alias("c"))
+    keys = samples.groupBy("activity_id", "time").agg(F.count(F.lit(1)).alias("k"))
+    repeated = keys.where(F.col("k") > 1).select("activity_id", "time")
+    rows = samples.join(repeated, ["activity_id", "time"], "left_semi")
+    full = rows.groupBy("activity_id", *CHANNELS).agg(F.count(F.lit(1)).alias("c"))
     return (
         full.groupBy("activity_id", "time")
         .agg(F.sum("c").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
