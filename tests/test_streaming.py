@@ -63,3 +63,17 @@ def test_enriched_stream_waits_for_record(spark, scratch_dir):
     jobs.stream_enriched_samples(spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet")
     jobs.stream_enriched_samples(spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet")
     assert jobs.enriched_stream_result(spark, out).count() == 10
+
+
+def test_rollup_counts_a_file_once_when_a_recompute_sees_it_early(spark, scratch_dir):
+    landing, out, ckpt = scratch_dir + "/landing", scratch_dir + "/out", scratch_dir + "/ckpt"
+    land(fixtures.activities(spark), landing + "/activities-1.parquet")
+    land(fixtures.samples(spark).where("activity_id <> 3"), landing + "/samples-1.parquet")
+    land(fixtures.samples(spark).where("activity_id = 3"), landing + "/samples-2.parquet")
+    # One file per micro-batch: the record's recompute reads samples-2 before the stream delivers it.
+    jobs.stream_weekly_rollup(
+        spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet",
+        max_files_per_trigger=1,
+    )
+    got = rows_of_spark(jobs.weekly_rollup_result(spark, out))
+    assert got == batch_rollup(spark, fixtures.samples(spark))

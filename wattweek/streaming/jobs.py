@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,12 +221,25 @@ def ingest_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Weekly rollup and enriched samples, recomputed per touched activity
+# Weekly rollup and enriched samples, kept per activity and source file
 # ---------------------------------------------------------------------------
+#
+# Output rows are keyed by (activity_id, file): the landed file a sample came
+# from, or "" for an activity's own energy. When an activity record arrives,
+# every file of that activity is recomputed; when only a new samples file
+# arrives, just that file's rows are added, read from the micro-batch itself.
+# The newest batch that wrote an (activity_id, file) key supersedes older
+# ones, so a file counted early by a recompute and delivered later by the
+# stream is never counted twice, and a months-long recording that keeps
+# receiving files is not recomputed as a whole each time.
+
+FILE = "file"
+RECORD_KEY = ""
 
 CONTRIBUTION_SCHEMA = T.StructType(
     [
         T.StructField("activity_id", T.LongType()),
+        T.StructField(FILE, T.StringType()),
         T.StructField("series", T.StringType()),
         T.StructField("week_start", T.DateType()),
         T.StructField("zone_index", T.IntegerType()),
@@ -236,25 +249,66 @@ CONTRIBUTION_SCHEMA = T.StructType(
 )
 
 
-def activity_contributions(samples: DataFrame, activities: DataFrame) -> DataFrame:
-    """Each activity's share of the weekly rollup: its energy and its zone seconds."""
-    energy = activities.select(
+def _file_path() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _arrivals(
+    spark: SparkSession,
+    landing: str,
+    acts_pattern: str,
+    samples_pattern: str,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Landed activity ids and landed sample rows as one stream, each with its file."""
+    acts = read_landing(spark, landing, ACTIVITY_SCHEMA, acts_pattern, max_files).select(
+        F.lit("activity").alias("kind"),
         F.col("id").alias("activity_id"),
-        F.lit(SERIES_ENERGY).alias("series"),
-        week_start("start_date").alias("week_start"),
-        F.lit(None).cast("int").alias("zone_index"),
-        F.lit(None).cast("bigint").alias("seconds"),
-        F.col("kilojoules").alias("energy"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in SAMPLE_SCHEMA.fields[1:]],
+        _file_path().alias(FILE),
+    )
+    samples = read_landing(spark, landing, SAMPLE_SCHEMA, samples_pattern, max_files).select(
+        F.lit("samples").alias("kind"), *SAMPLE_SCHEMA.fieldNames(), _file_path().alias(FILE)
+    )
+    return samples.unionByName(acts)
+
+
+def _landed(spark: SparkSession, landing: str, acts_pattern: str, samples_pattern: str):
+    acts = spark.read.schema(ACTIVITY_SCHEMA).option("pathGlobFilter", acts_pattern).parquet(landing)
+    samples = (
+        spark.read.schema(SAMPLE_SCHEMA)
+        .option("pathGlobFilter", samples_pattern)
+        .parquet(landing)
+        .select("*", _file_path().alias(FILE))
     )
+    return acts.dropDuplicates(["id"]), samples
+
+
+def _split_batch(batch: DataFrame, acts_all: DataFrame, samples_all: DataFrame):
+    """(full samples, full activities, delta samples, delta activities) of one micro-batch."""
+    records = batch.where(F.col("kind") == "activity").select("activity_id").distinct()
+    full_samples = samples_all.join(records, "activity_id", "left_semi")
+    full_acts = acts_all.join(records.withColumnRenamed("activity_id", "id"), "id", "left_semi")
+    delta_samples = (
+        batch.where(F.col("kind") == "samples").drop("kind").join(records, "activity_id", "left_anti")
+    )
+    delta_ids = delta_samples.select(F.col("activity_id").alias("id")).distinct()
+    delta_acts = acts_all.join(delta_ids, "id", "left_semi")
+    return full_samples, full_acts, delta_samples, delta_acts
+
+
+def file_contributions(samples: DataFrame, activities: DataFrame, energy: bool) -> DataFrame:
+    """Zone seconds per (activity, file, week, zone), plus each activity's energy row."""
     enriched = enrich(samples, activities, None, None)
     parts = []
     for series, index in ((SERIES_POWER, "power_zone_index"), (SERIES_HR, "hr_zone_index")):
         parts.append(
             enriched.where(F.col(index).isNotNull())
-            .groupBy("activity_id", week_start("ts").alias("week_start"), F.col(index).alias("zone_index"))
+            .groupBy("activity_id", FILE, week_start("ts").alias("week_start"), F.col(index).alias("zone_index"))
             .agg(F.count(F.lit(1)).alias("seconds"))
             .select(
                 "activity_id",
+                FILE,
                 F.lit(series).alias("series"),
                 "week_start",
                 "zone_index",
@@ -262,7 +316,20 @@ def activity_contributions(samples: DataFrame, activities: DataFrame) -> DataFra
                 F.lit(None).cast("double").alias("energy"),
             )
         )
-    return energy.unionByName(parts[0]).unionByName(parts[1])
+    out = parts[0].unionByName(parts[1])
+    if energy:
+        out = out.unionByName(
+            activities.select(
+                F.col("id").alias("activity_id"),
+                F.lit(RECORD_KEY).alias(FILE),
+                F.lit(SERIES_ENERGY).alias("series"),
+                week_start("start_date").alias("week_start"),
+                F.lit(None).cast("int").alias("zone_index"),
+                F.lit(None).cast("bigint").alias("seconds"),
+                F.col("kilojoules").alias("energy"),
+            )
+        )
+    return out
 
 
 def rollup_from_contributions(contributions: DataFrame) -> DataFrame:
@@ -272,12 +339,8 @@ def rollup_from_contributions(contributions: DataFrame) -> DataFrame:
     )
 
 
-def _touched_ids(spark: SparkSession, landing: str, acts_pattern: str, samples_pattern: str):
-    acts = read_landing(spark, landing, ACTIVITY_SCHEMA, acts_pattern).select(
-        F.col("id").alias("activity_id")
-    )
-    samples = read_landing(spark, landing, SAMPLE_SCHEMA, samples_pattern).select("activity_id")
-    return acts.unionByName(samples)
+def _current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return latest_per_key(read_batches(spark, path, schema), ["activity_id", FILE])
 
 
 def stream_weekly_rollup(
@@ -288,38 +351,34 @@ def stream_weekly_rollup(
     acts_pattern: str = "activities*.parquet",
     samples_pattern: str = "samples*.parquet",
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ):
     """Keep weekly energy and zone time current as activities and samples land.
 
-    Each batch recomputes the contributions of the activities it touched
-    (``<out>/contributions``) and then rewrites the small weekly result table
-    ``<out>/weekly`` from the newest contribution of every activity.
+    Each batch writes the contributions it changed to ``<out>/contributions``
+    and rewrites the small weekly result table ``<out>/weekly``.
     """
-    acts_all = spark.read.schema(ACTIVITY_SCHEMA).option("pathGlobFilter", acts_pattern).parquet(landing)
-    samples_all = (
-        spark.read.schema(SAMPLE_SCHEMA).option("pathGlobFilter", samples_pattern).parquet(landing)
-    )
+    acts_all, samples_all = _landed(spark, landing, acts_pattern, samples_pattern)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(F.col("activity_id").isNotNull()).distinct()
-        acts = acts_all.join(touched.withColumnRenamed("activity_id", "id"), "id", "left_semi")
-        samples = samples_all.join(touched, "activity_id", "left_semi")
-        write_batch(activity_contributions(samples, acts), f"{out}/contributions", batch_id)
-        current = latest_per_key(
-            read_batches(spark, f"{out}/contributions", CONTRIBUTION_SCHEMA), "activity_id"
+        batch.persist()
+        full_s, full_a, delta_s, delta_a = _split_batch(batch, acts_all, samples_all)
+        changed = file_contributions(full_s, full_a, True).unionByName(
+            file_contributions(delta_s, delta_a, False)
         )
+        write_batch(changed, f"{out}/contributions", batch_id)
+        batch.unpersist()
+        current = _current(spark, f"{out}/contributions", CONTRIBUTION_SCHEMA)
         rollup_from_contributions(current).coalesce(1).write.mode("overwrite").parquet(
             f"{out}/weekly"
         )
 
-    stream = _touched_ids(spark, landing, acts_pattern, samples_pattern)
+    stream = _arrivals(spark, landing, acts_pattern, samples_pattern, max_files_per_trigger)
     return _run(stream, checkpoint, handle, available_now)
 
 
 def weekly_rollup_result(spark: SparkSession, out: str) -> DataFrame:
-    current = latest_per_key(
-        read_batches(spark, f"{out}/contributions", CONTRIBUTION_SCHEMA), "activity_id"
-    )
+    current = _current(spark, f"{out}/contributions", CONTRIBUTION_SCHEMA)
     return rollup_from_contributions(current).where(
         (F.col("series") == SERIES_ENERGY) | (F.col("seconds") > 0)
     )
@@ -330,6 +389,21 @@ ENRICHED_STREAM_COLUMNS = [
     "power_zone_index", "power_zone", "hr_zone_index", "hr_zone",
 ]
 
+ENRICHED_STREAM_SCHEMA = T.StructType(
+    [
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("activity_id", T.LongType()),
+        T.StructField("time", T.LongType()),
+        T.StructField("watts", T.LongType()),
+        T.StructField("heartrate", T.LongType()),
+        T.StructField("power_zone_index", T.IntegerType()),
+        T.StructField("power_zone", T.StringType()),
+        T.StructField("hr_zone_index", T.IntegerType()),
+        T.StructField("hr_zone", T.StringType()),
+        T.StructField(FILE, T.StringType()),
+    ]
+)
+
 
 def stream_enriched_samples(
     spark: SparkSession,
@@ -339,41 +413,22 @@ def stream_enriched_samples(
     acts_pattern: str = "activities*.parquet",
     samples_pattern: str = "samples*.parquet",
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ):
-    """Append the enriched samples of every activity whose record and samples have landed.
-
-    Each batch writes the enriched rows of the activities it touched to
-    ``<out>/enriched``; the newest batch of an activity supersedes earlier ones.
-    """
-    acts_all = spark.read.schema(ACTIVITY_SCHEMA).option("pathGlobFilter", acts_pattern).parquet(landing)
-    samples_all = (
-        spark.read.schema(SAMPLE_SCHEMA).option("pathGlobFilter", samples_pattern).parquet(landing)
-    )
+    """Append enriched samples to ``<out>/enriched`` once their activity record has landed."""
+    acts_all, samples_all = _landed(spark, landing, acts_pattern, samples_pattern)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(F.col("activity_id").isNotNull()).distinct()
-        acts = acts_all.join(touched.withColumnRenamed("activity_id", "id"), "id", "left_semi")
-        samples = samples_all.join(touched, "activity_id", "left_semi")
-        rows = enrich(samples, acts, None, None).select(*ENRICHED_STREAM_COLUMNS)
-        write_batch(rows, f"{out}/enriched", batch_id)
+        batch.persist()
+        full_s, full_a, delta_s, delta_a = _split_batch(batch, acts_all, samples_all)
+        rows = enrich(full_s, full_a, None, None).unionByName(enrich(delta_s, delta_a, None, None))
+        write_batch(rows.select(*ENRICHED_STREAM_COLUMNS, FILE), f"{out}/enriched", batch_id)
+        batch.unpersist()
 
-    stream = _touched_ids(spark, landing, acts_pattern, samples_pattern)
+    stream = _arrivals(spark, landing, acts_pattern, samples_pattern, max_files_per_trigger)
     return _run(stream, checkpoint, handle, available_now)
 
 
 def enriched_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("ts", T.TimestampType()),
-            T.StructField("activity_id", T.LongType()),
-            T.StructField("time", T.LongType()),
-            T.StructField("watts", T.LongType()),
-            T.StructField("heartrate", T.LongType()),
-            T.StructField("power_zone_index", T.IntegerType()),
-            T.StructField("power_zone", T.StringType()),
-            T.StructField("hr_zone_index", T.IntegerType()),
-            T.StructField("hr_zone", T.StringType()),
-        ]
-    )
-    rows = latest_per_key(read_batches(spark, f"{out}/enriched", schema), "activity_id")
+    rows = _current(spark, f"{out}/enriched", ENRICHED_STREAM_SCHEMA)
     return rows.select(*ENRICHED_STREAM_COLUMNS)

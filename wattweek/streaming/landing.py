@@ -51,11 +51,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         raise
 
 
-def latest_per_key(parts: DataFrame, key: str) -> DataFrame:
+def latest_per_key(parts: DataFrame, keys) -> DataFrame:
     """Rows of each key from the newest batch that wrote that key.
 
     A key recomputed in a later batch supersedes its earlier output, so the
     result is the same whatever order the inputs arrived in.
     """
-    newest = parts.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return parts.join(newest, [key, "batch_id"], "left_semi")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    newest = parts.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return parts.join(newest, [*keys, "batch_id"], "left_semi")
