@@ -141,3 +141,25 @@ def test_upsert_replaces_changed_records_once(spark, scratch_dir):
     assert not any(v[1] for k, v in out.items() if k != 2)
     rerun = ingest.upsert_activity_records(spark, scratch_dir, feed).collect()
     assert not any(r.changed for r in rerun)
+
+
+def test_daily_refresh_skips_unchanged_reports(spark, scratch_dir):
+    import datetime as dt
+
+    from wattweek.plans.stages import daily_refresh
+
+    _store(spark, scratch_dir)
+    t = dt.datetime(2024, 2, 2)
+    feed = feed_rows(spark, [(t, 7, record(20, start="2024-01-20T10:00:00Z"))])
+    payloads = spark.createDataFrame(
+        [(20, t, payload(time=[0, 1, 2], watts=[150, 200, 400]))],
+        "activity_id bigint, received_at timestamp, payload string",
+    )
+    reports_dir = scratch_dir + "/reports"
+    first = dict(daily_refresh(spark, scratch_dir, feed, payloads, reports_dir).collect())
+    assert first["sync"] == 1 and first["latest_week"] > 0
+    written = spark.read.parquet(reports_dir + "/weekly_energy").inputFiles()
+    second = dict(daily_refresh(spark, scratch_dir, feed, payloads, reports_dir).collect())
+    assert second["sync"] == 0
+    assert {k: v for k, v in second.items() if k != "sync"} == {k: v for k, v in first.items() if k != "sync"}
+    assert spark.read.parquet(reports_dir + "/weekly_energy").inputFiles() == written

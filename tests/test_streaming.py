@@ -77,3 +77,68 @@ def test_rollup_counts_a_file_once_when_a_recompute_sees_it_early(spark, scratch
     )
     got = rows_of_spark(jobs.weekly_rollup_result(spark, out))
     assert got == batch_rollup(spark, fixtures.samples(spark))
+
+
+def _feed_frame(spark, rows):
+    return spark.createDataFrame(rows, "received_at timestamp, athlete_id bigint, record string")
+
+
+def _payload_frame(spark, rows):
+    return spark.createDataFrame(rows, "activity_id bigint, received_at timestamp, payload string")
+
+
+def test_feed_validation_marks_duplicates_across_batches(spark, scratch_dir):
+    import datetime as dt
+
+    from tests.test_ingest import record
+
+    landing, out, ckpt = scratch_dir + "/landing", scratch_dir + "/out", scratch_dir + "/ckpt"
+    t = dt.datetime(2024, 2, 2)
+    land(_feed_frame(spark, [(t, 7, record(10)), (t, 7, "{broken")]), landing + "/activity_feed-1.parquet")
+    jobs.stream_feed_validation(spark, landing, out, ckpt)
+    land(_feed_frame(spark, [(t, 7, record(10)), (t, 7, record(11, start=None))]), landing + "/activity_feed-2.parquet")
+    jobs.stream_feed_validation(spark, landing, out, ckpt)
+    jobs.stream_feed_validation(spark, landing, out, ckpt)
+    got = sorted(((r.id, r.status) for r in jobs.feed_validation_result(spark, out).collect()), key=repr)
+    want = [(10, "ok"), (10, "duplicate"), (None, "bad_json"), (11, "missing_start_date")]
+    assert got == sorted(want, key=repr)
+    assert spark.read.parquet(out + "/valid").count() == 1
+
+
+def test_stream_ingest_waits_for_payload_and_restarts_cleanly(spark, scratch_dir):
+    import datetime as dt
+
+    from tests.test_ingest import payload, record
+    from wattweek.plans import tables
+    from wattweek.sources.sinks import write_samples
+    from wattweek.sources.store import scan_activities, scan_samples
+
+    store = scratch_dir + "/store"
+    fixtures.activities(spark).write.parquet(tables.table_path(store, "activities"))
+    write_samples(fixtures.samples(spark), tables.table_path(store, "samples"))
+    landing, out, ckpt = scratch_dir + "/landing", scratch_dir + "/out", scratch_dir + "/ckpt"
+    t = dt.datetime(2024, 3, 1)
+    # A late upload (starts before the newest stored activity) and two new ones.
+    land(_feed_frame(spark, [
+        (t, 7, record(30, start="2024-01-03T10:00:00Z")),
+        (t, 7, record(31, start="2024-02-20T10:00:00Z")),
+        (t, 7, record(32, start="2024-02-21T10:00:00Z")),
+        (t, 7, record(2)),
+    ]), landing + "/activity_feed-1.parquet")
+    land(_payload_frame(spark, [
+        (30, t, payload(time=[0, 1], watts=[5, 6])),
+        (32, t, payload(time=[0, 1], watts=[5])),
+    ]), landing + "/stream_payloads-1.parquet")
+    jobs.stream_ingest(spark, landing, store, out, ckpt)
+    first = sorted((r.activity_id, r.sample_rows) for r in jobs.ingest_result(spark, out).collect())
+    assert first == [(30, 2)]
+    land(_payload_frame(spark, [(31, t, payload(time=[0, 1, 2], watts=[1, 2, 3]))]), landing + "/stream_payloads-2.parquet")
+    jobs.stream_ingest(spark, landing, store, out, ckpt)
+    jobs.stream_ingest(spark, landing, store, out, ckpt)
+    got = sorted((r.activity_id, r.sample_rows) for r in jobs.ingest_result(spark, out).collect())
+    assert got == [(30, 2), (31, 3)]
+    ids = sorted(r.id for r in scan_activities(spark, tables.table_path(store, "activities")).collect())
+    assert ids == [1, 2, 3, 4, 30, 31]
+    samples = scan_samples(spark, tables.table_path(store, "samples"))
+    assert samples.where("activity_id in (30, 31)").count() == 5
+    assert spark.read.parquet(out + "/quarantine").select("activity_id").collect()[0][0] == 32

@@ -153,16 +153,18 @@ def incremental_sync(
     ok = F.col("status").isNull() | F.col("status").isin(*COMMITTABLE)
     committed = planned.where(ok)
     rejected = planned.where(~ok)
-    rejected.select(
-        F.col("id").alias("activity_id"), "received_at", "payload", "status"
-    ).write.mode("append").parquet(f"{store.rstrip('/')}/_quarantine/payloads")
-    bundles = (
-        committed.where(F.col("status") == STATUS_OK)
-        .select(F.col("id").alias("activity_id"), "payload")
-        .transform(with_status)
-    )
-    write_samples(explode_channels(bundles), samples_path)
-    append_activities(committed.select(*RECORD_FIELDS), acts_path, fmt)
+    if not rejected.isEmpty():
+        rejected.select(
+            F.col("id").alias("activity_id"), "received_at", "payload", "status"
+        ).write.mode("append").parquet(f"{store.rstrip('/')}/_quarantine/payloads")
+    if not committed.isEmpty():
+        bundles = (
+            committed.where(F.col("status") == STATUS_OK)
+            .select(F.col("id").alias("activity_id"), "payload")
+            .transform(with_status)
+        )
+        write_samples(explode_channels(bundles), samples_path)
+        append_activities(committed.select(*RECORD_FIELDS), acts_path, fmt)
     result = committed.select(F.col("id").alias("activity_id"), "start_date", "sample_rows")
     out_path = f"{stage}-result"
     result.write.parquet(out_path)
@@ -184,7 +186,8 @@ def write_activities(
     stage = _staging(store, "append")
     batch.select(*RECORD_FIELDS).write.parquet(stage)
     staged = spark.read.parquet(stage)
-    append_activities(staged, acts_path, fmt)
+    if not staged.isEmpty():
+        append_activities(staged, acts_path, fmt)
     after = scan_activities(spark, acts_path, fmt)
     new_ids = staged.select("id", F.lit(True).alias("is_new"))
     return after.join(new_ids, "id", "left").select(
