@@ -293,3 +293,83 @@ FROM m"""
 
 
 UPSERT_ACTIVITY_RECORDS_SQL = _upsert_sql()
+
+
+def _week(expr: str) -> str:
+    return f"CAST(date_trunc('week', ({expr}) AT TIME ZONE 'UTC') AS DATE)"
+
+
+def _power(col: str) -> str:
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL WHEN {col} <= -1 THEN 0 WHEN {col} <= 138 THEN 1 "
+        f"WHEN {col} <= 188 THEN 2 WHEN {col} <= 225 THEN 3 WHEN {col} <= 263 THEN 4 "
+        f"WHEN {col} <= 300 THEN 5 WHEN {col} <= 375 THEN 6 WHEN {col} <= 1000 THEN 7 ELSE 8 END"
+    )
+
+
+def _hr(col: str) -> str:
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL WHEN {col} <= 0 THEN 0 WHEN {col} <= 106 THEN 1 "
+        f"WHEN {col} <= 140 THEN 2 WHEN {col} <= 157 THEN 3 WHEN {col} <= 174 THEN 4 "
+        f"WHEN {col} <= 210 THEN 5 ELSE 6 END"
+    )
+
+
+def _lookback(weeks: int) -> str:
+    return (
+        "(date_trunc('week', (SELECT max(start_date) FROM acts2) AT TIME ZONE 'UTC')"
+        f" - INTERVAL '{7 * weeks} days')"
+    )
+
+
+def _zone_rows(weeks: int) -> str:
+    return f"""
+  SELECT {_week('a.start_date + to_seconds(s.time)')} AS week_start,
+         {_power('s.watts')} AS pz, {_hr('s.heartrate')} AS hz
+  FROM samples2 s JOIN acts2 a ON s.activity_id = a.id
+  WHERE a.start_date AT TIME ZONE 'UTC' >= {_lookback(weeks)}"""
+
+
+DAILY_REFRESH_SQL = f"""
+WITH {_VALID_FEED[1:]},
+newv AS (
+  SELECT v.* FROM v, cursor WHERE start_date > c AND id NOT IN (SELECT id FROM activities)
+),
+newcur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, record DESC) AS rk2
+    FROM newv
+  ) WHERE rk2 = 1
+),
+{_latest_payloads_of("newcur")[1:]},
+{decoded("lp")[1:]},
+committed AS (
+  SELECT n.id, n.start_date, n.kilojoules FROM newcur n LEFT JOIN st ON st.activity_id = n.id
+  WHERE st.status IS NULL OR st.status IN ('ok', 'empty', 'no_time')
+),
+acts2 AS (
+  SELECT id, start_date, kilojoules FROM activities
+  UNION ALL SELECT id, start_date, kilojoules FROM committed
+),
+samples2 AS (
+  SELECT activity_id, time, watts, heartrate FROM samples
+  WHERE activity_id NOT IN (SELECT id FROM committed)
+  UNION ALL
+  SELECT activity_id, time, watts, heartrate FROM smp WHERE activity_id IN (SELECT id FROM committed)
+),
+z24 AS ({_zone_rows(24)}),
+z1 AS ({_zone_rows(1)}),
+latest AS (SELECT max(week_start) AS w FROM z1 WHERE pz IS NOT NULL)
+SELECT 'sync' AS stage, (SELECT count(*) FROM committed) AS rows
+UNION ALL
+SELECT 'weekly_energy', (SELECT count(DISTINCT {_week('start_date')}) FROM acts2)
+UNION ALL
+SELECT 'weekly_distributions',
+       (SELECT count(DISTINCT {_week('start_date')}) FROM acts2
+        WHERE start_date AT TIME ZONE 'UTC' >= {_lookback(24)})
+       + (SELECT count(DISTINCT (week_start, pz)) FROM z24 WHERE pz IS NOT NULL)
+       + (SELECT count(DISTINCT (week_start, hz)) FROM z24 WHERE hz IS NOT NULL)
+UNION ALL
+SELECT 'latest_week',
+       (SELECT count(DISTINCT pz) FROM z1, latest WHERE week_start = w AND pz IS NOT NULL)
+       + (SELECT count(DISTINCT hz) FROM z1, latest WHERE week_start = w AND hz IS NOT NULL)"""
