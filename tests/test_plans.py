@@ -34,3 +34,18 @@ def test_week_layout_prunes_folders_and_keeps_results(spark, scratch_dir):
     assert pruned.collect() == flat
     text = plan_text(pruned)
     assert "PartitionFilters: [isnotnull(start_week" in text and "start_week#" in text
+
+
+def test_per_activity_store_is_pruned_at_run_time(spark, scratch_dir):
+    from tests import fixtures
+    from wattweek.plans import reports
+    from wattweek.sources.sinks import write_samples
+    from wattweek.sources.store import scan_samples
+
+    write_samples(fixtures.samples(spark), scratch_dir + "/samples")
+    stored = scan_samples(spark, scratch_dir + "/samples")
+    out = reports.weekly_power_zones(stored, fixtures.activities(spark), fixtures.AS_OF, 1)
+    out.collect()
+    text = plan_text(out)
+    assert "dynamicpruning" in text
+    assert "isnan" not in text

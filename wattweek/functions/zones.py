@@ -58,10 +58,11 @@ def zone_lower_bounds(breaks: Sequence[float]) -> list[float]:
     return [float("-inf"), *[float(b) for b in values]]
 
 
-def zone_index(value: Column | str, breaks: Sequence[float]) -> Column:
+def zone_index(value: Column | str, breaks: Sequence[float], nan_guard: bool = True) -> Column:
     """Zone index of a reading: 0 for ``value <= breaks[0]`` up to ``len(breaks)``.
 
-    Null and NaN readings give null, never the top zone.
+    Null and NaN readings give null, never the top zone. ``nan_guard=False``
+    leaves out the NaN test for integer readings, which cannot be NaN.
     """
     values = _check_breaks(breaks)
     v = _col(value)
@@ -69,7 +70,8 @@ def zone_index(value: Column | str, breaks: Sequence[float]) -> Column:
     for i, b in enumerate(values[1:], start=1):
         expr = expr.when(v <= F.lit(b), F.lit(i))
     expr = expr.otherwise(F.lit(len(values)))
-    return F.when(v.isNotNull() & ~F.isnan(v), expr).cast("int")
+    valid = v.isNotNull() & ~F.isnan(v) if nan_guard else v.isNotNull()
+    return F.when(valid, expr).cast("int")
 
 
 def zone_label(index: Column | str, breaks: Sequence[float]) -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattweek.functions.weeks import lookback_cutoff, lookback_cutoff_date, sample_timestamp
 from wattweek.functions.zones import HR_BREAKS, POWER_BREAKS, zone_index, zone_label
@@ -55,9 +56,12 @@ def with_zones(
     labels: bool = True,
 ) -> DataFrame:
     """Add power and heart-rate zone indexes (and labels) from ``watts`` and ``heartrate``."""
+    def may_be_nan(name: str) -> bool:
+        return isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
+
     cols = {
-        "power_zone_index": zone_index("watts", power_breaks),
-        "hr_zone_index": zone_index("heartrate", hr_breaks),
+        "power_zone_index": zone_index("watts", power_breaks, may_be_nan("watts")),
+        "hr_zone_index": zone_index("heartrate", hr_breaks, may_be_nan("heartrate")),
     }
     out = df.withColumns(cols)
     if labels:
