@@ -48,3 +48,16 @@ def test_series_keeps_nulls(spark, scratch_dir):
     write_series(df, scratch_dir + "/series")
     text = spark.read.text(scratch_dir + "/series").first()[0]
     assert '"energy":null' in text
+
+
+def test_activity_store_json_round_trip_keeps_nulls(spark, scratch_dir):
+    from wattweek.sources.sinks import append_activities
+
+    acts = fixtures.activities(spark)
+    append_activities(acts, scratch_dir + "/acts", "json")
+    text = spark.read.text(scratch_dir + "/acts").collect()
+    assert all('"hide_from_home":null' in r[0] for r in text)
+    assert any('"start_date":"2024-01-08T00:00:00' in r[0] and 'Z"' in r[0] for r in text)
+    back = scan_activities(spark, scratch_dir + "/acts", "json")
+    assert back.schema.simpleString() == acts.schema.simpleString()
+    assert sorted(back.collect(), key=lambda r: r.id) == sorted(acts.collect(), key=lambda r: r.id)
