@@ -163,3 +163,17 @@ def test_daily_refresh_skips_unchanged_reports(spark, scratch_dir):
     assert second["sync"] == 0
     assert {k: v for k, v in second.items() if k != "sync"} == {k: v for k, v in first.items() if k != "sync"}
     assert spark.read.parquet(reports_dir + "/weekly_energy").inputFiles() == written
+
+
+def test_stopped_replace_is_finished_by_the_next_run(spark, scratch_dir):
+    from wattweek.plans.ingest import _write_journal, finish_pending_replace
+
+    fixtures.activities(spark).write.parquet(tables.table_path(scratch_dir, "activities"))
+    staged = scratch_dir + "/staged"
+    fixtures.activities(spark).where("id <> 4").write.parquet(staged)
+    # A run that recorded its replace and then stopped before overwriting.
+    _write_journal(spark, scratch_dir, staged, "pending")
+    assert finish_pending_replace(spark, scratch_dir)
+    ids = sorted(r.id for r in scan_activities(spark, tables.table_path(scratch_dir, "activities")).collect())
+    assert ids == [1, 2, 3]
+    assert not finish_pending_replace(spark, scratch_dir)

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,6 +200,43 @@ def write_activities(
     )
 
 
+def _journal_path(store: str) -> str:
+    return f"{store.rstrip('/')}/_journal/activities"
+
+
+def _write_journal(spark: SparkSession, store: str, staged: str, state: str) -> None:
+    spark.createDataFrame([(staged, state)], "staged string, state string").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(_journal_path(store))
+
+
+def finish_pending_replace(spark: SparkSession, store: str, fmt: str = "parquet") -> bool:
+    """Complete an activity-table replace that a stopped run left half done.
+
+    A replace first records the staged copy in the store's journal, then
+    overwrites the table, then marks the journal done. If the journal still
+    says pending, the table may be partly written, so it is rewritten from
+    the staged copy. Returns whether a replace was finished.
+    """
+    try:
+        rows = spark.read.parquet(_journal_path(store)).collect()
+    except AnalysisException:
+        return False
+    pending = [r.staged for r in rows if r.state == "pending"]
+    if not pending:
+        return False
+    replace_table(spark.read.parquet(pending[0]), table_path(store, ACTIVITIES), fmt)
+    _write_journal(spark, store, pending[0], "done")
+    return True
+
+
+def replace_activities(spark: SparkSession, store: str, staged: str, fmt: str = "parquet") -> None:
+    """Replace the activity table with the staged copy at ``staged``, crash-safe."""
+    _write_journal(spark, store, staged, "pending")
+    replace_table(spark.read.parquet(staged), table_path(store, ACTIVITIES), fmt)
+    _write_journal(spark, store, staged, "done")
+
+
 def upsert_activity_records(
     spark: SparkSession, store: str, feed: DataFrame, fmt: str = "parquet"
 ) -> DataFrame:
@@ -210,6 +248,7 @@ def upsert_activity_records(
     is a no-op that reports ``changed = false`` everywhere.
     """
     acts_path = table_path(store, ACTIVITIES)
+    finish_pending_replace(spark, store, fmt)
     stored = scan_activities(spark, acts_path, fmt)
     current = current_records(feed).select(
         "id", F.struct(*[F.col(n) for n in RECORD_FIELDS]).alias("_new")
@@ -228,8 +267,10 @@ def upsert_activity_records(
     stage = _staging(store, "upsert")
     merged.write.parquet(stage)
     staged = spark.read.parquet(stage)
-    if staged.where("changed").limit(1).count() > 0:
-        replace_table(staged.select(*RECORD_FIELDS), acts_path, fmt)
+    if not staged.where("changed").isEmpty():
+        records = f"{stage}-records"
+        staged.select(*RECORD_FIELDS).write.parquet(records)
+        replace_activities(spark, store, records, fmt)
     return staged.select("id", "start_date", "name", "kilojoules", "private", "changed")
 
 
