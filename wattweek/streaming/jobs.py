@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattweek.functions.weeks import week_start
+from wattweek.functions.weeks import epoch_day, week_start
 from wattweek.operators.enrich import enrich
 from wattweek.operators.rollups import exact_sum
 from wattweek.plans.ingest import COMMITTABLE, RECORD_FIELDS
@@ -58,6 +58,7 @@ FEED_STATUS_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("record", T.StringType()),
         T.StructField("row_key", T.StringType()),
+        T.StructField("received_day", T.LongType()),
     ]
 )
 
@@ -90,10 +91,18 @@ def stream_feed_validation(
                 F.concat_ws("\u0001", F.col("received_at").cast("string"),
                             F.col("athlete_id").cast("string"), F.col("record")), 256
             ).alias("row_key"),
+            epoch_day("received_at").cast("bigint").alias("received_day"),
+        )
+        # Identical rows share received_at, so earlier keys are looked up only
+        # in the day partitions this batch touches.
+        days = parsed.select("received_day").distinct()
+        seen = (
+            read_batches(spark, status_path, FEED_STATUS_SCHEMA)
+            .where(F.col("batch_id") < batch_id)
+            .join(days, "received_day", "left_semi")
+            .select("row_key")
+            .distinct()
         )
-        seen = read_batches(spark, status_path, FEED_STATUS_SCHEMA).where(
-            F.col("batch_id") < batch_id
-        ).select("row_key").distinct()
         order = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
         ranked = parsed.withColumn("_n", order).join(
             seen.withColumn("_seen", F.lit(True)), "row_key", "left"
@@ -103,7 +112,7 @@ def stream_feed_validation(
             "status", F.when(dup, F.lit(STATUS_DUPLICATE)).otherwise(F.col("status"))
         ).select(*[f.name for f in FEED_STATUS_SCHEMA.fields])
         marked.persist()
-        write_batch(marked, status_path, batch_id)
+        write_batch(marked, status_path, batch_id, by=("received_day",))
         write_batch(marked.where(F.col("status") != STATUS_OK), f"{out}/quarantine", batch_id)
         write_batch(
             marked.where(F.col("status") == STATUS_OK).select("received_at", "athlete_id", "record"),
