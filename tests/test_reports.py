@@ -129,3 +129,17 @@ def test_local_week_moves_late_evening_start(spark):
     ).withColumn("utc_offset", F.lit(-8 * 3600.0))
     out = reports.weekly_zones_local_week(fixtures.samples(spark, [(1, 0, 100, 100)]), acts)
     assert {r.week_start for r in out.collect()} == {D(2024, 10, 28)}
+
+
+def test_time_zone_option_moves_week(spark):
+    acts = fixtures.activities(
+        spark, [(1, dt.datetime(2024, 11, 4, 1, 0, tzinfo=dt.timezone.utc), 10.0, 1, "Ride")]
+    )
+    utc = reports.weekly_energy(acts).collect()
+    local = reports.weekly_energy(acts, tz="America/Los_Angeles").collect()
+    assert [r.week_start for r in utc] == [D(2024, 11, 4)]
+    assert [r.week_start for r in local] == [D(2024, 10, 28)]
+    zones = reports.weekly_power_zones(
+        fixtures.samples(spark, [(1, 0, 100, 100)]), acts, None, None, tz="America/Los_Angeles"
+    )
+    assert [r.week_start for r in zones.collect()] == [D(2024, 10, 28)]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattweek.functions.weeks import seconds_to_hours, week_start
+from wattweek.functions.weeks import seconds_to_hours, week_start, week_start_in_zone
 
 # Energy is summed as an exact decimal and returned as a double, so the result
 # does not depend on the order in which partitions are added up.
@@ -25,6 +25,13 @@ def exact_sum(value: Column | str) -> Column:
     return F.sum(v.cast(ENERGY_DECIMAL)).cast("double")
 
 
+def week_of(time: str | Column, offset_seconds=None, tz: str | None = None) -> Column:
+    """Week of ``time``: UTC by default, shifted by an offset column, or in time zone ``tz``."""
+    if tz is not None:
+        return week_start_in_zone(time, tz)
+    return week_start(time, offset_seconds)
+
+
 def weekly_sum(
     df: DataFrame,
     time: str,
@@ -32,12 +39,13 @@ def weekly_sum(
     by: Sequence[str | Column] = (),
     name: str = "energy",
     offset_seconds: str | Column | None = None,
+    tz: str | None = None,
 ) -> DataFrame:
     """One row per (``by``, week of ``time``) with the sum of ``value``.
 
     Weeks without rows have no row; an all-null week sums to null, not 0.
     """
-    return df.groupBy(*by, week_start(time, offset_seconds).alias("week_start")).agg(
+    return df.groupBy(*by, week_of(time, offset_seconds, tz).alias("week_start")).agg(
         exact_sum(value).alias(name)
     )
 

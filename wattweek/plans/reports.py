@@ -35,7 +35,7 @@ from wattweek.functions.zones import (
     zone_lower,
 )
 from wattweek.operators.enrich import athlete_id, enrich, lookback_filter, with_zones
-from wattweek.operators.rollups import exact_sum, latest_week, weekly_sum
+from wattweek.operators.rollups import exact_sum, latest_week, week_of, weekly_sum
 
 SERIES_POWER = "power"
 SERIES_HR = "heartrate"
@@ -65,21 +65,22 @@ def newest_start(activities: DataFrame):
 # ---------------------------------------------------------------------------
 
 
-def weekly_energy(activities: DataFrame, sort: bool = True) -> DataFrame:
+def weekly_energy(activities: DataFrame, sort: bool = True, tz: str | None = None) -> DataFrame:
     """Energy (kJ) per Monday-based UTC week of ``start_date`` over all history.
 
     The whole activity counts in its start week; weeks with only null energy
-    are null, weeks without activities have no row.
+    are null, weeks without activities have no row. With ``tz`` (an IANA zone
+    name) weeks follow that zone's calendar.
     """
-    out = weekly_sum(activities, "start_date", "kilojoules")
+    out = weekly_sum(activities, "start_date", "kilojoules", tz=tz)
     return out.orderBy("week_start") if sort else out
 
 
 def weekly_energy_lookback(
-    activities: DataFrame, as_of=None, weeks: int = 12, sort: bool = True
+    activities: DataFrame, as_of=None, weeks: int = 12, sort: bool = True, tz: str | None = None
 ) -> DataFrame:
     """:func:`weekly_energy` restricted to activities in the lookback."""
-    return weekly_energy(lookback_filter(activities, as_of, weeks), sort)
+    return weekly_energy(lookback_filter(activities, as_of, weeks), sort, tz)
 
 
 def weekly_energy_by_athlete(activities: DataFrame) -> DataFrame:
@@ -121,10 +122,14 @@ def weekly_power_zones(
     weeks: int = 12,
     sort: bool = True,
     breaks: Sequence[float] = POWER_BREAKS,
+    tz: str | None = None,
 ) -> DataFrame:
-    """Seconds and hours per week and power zone (a sample counts in its own week)."""
+    """Seconds and hours per week and power zone (a sample counts in its own week).
+
+    With ``tz`` weeks follow that zone's calendar; the lookback stays in UTC.
+    """
     enriched = enrich(samples, activities, as_of, weeks, power_breaks=breaks)
-    out = _zone_frame(enriched, "power_zone_index", breaks, "power_zone")
+    out = _zone_frame(enriched, "power_zone_index", breaks, "power_zone", week=week_of("ts", tz=tz))
     return out.orderBy("week_start", "power_zone_index") if sort else out
 
 
@@ -135,10 +140,11 @@ def weekly_hr_zones(
     weeks: int = 12,
     sort: bool = True,
     breaks: Sequence[float] = HR_BREAKS,
+    tz: str | None = None,
 ) -> DataFrame:
     """Seconds and hours per week and heart-rate zone; samples without power count."""
     enriched = enrich(samples, activities, as_of, weeks, hr_breaks=breaks)
-    out = _zone_frame(enriched, "hr_zone_index", breaks, "hr_zone")
+    out = _zone_frame(enriched, "hr_zone_index", breaks, "hr_zone", week=week_of("ts", tz=tz))
     return out.orderBy("week_start", "hr_zone_index") if sort else out
 
 
