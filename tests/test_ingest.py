@@ -79,6 +79,7 @@ def test_decode_and_validate_payloads(spark):
         1: ("ok", 3, 3), 2: ("unequal_lengths", 2, 2), 3: ("empty", 0, None),
         4: ("bad_json", None, None), 5: ("no_time", 1, None),
     }
+    assert sorted(r.activity_id for r in pay.quarantined_payloads(df).collect()) == [2, 3, 4, 5]
     samples, errors = pay.decode_payloads(df)
     got = sorted(
         ((r.activity_id, r.time, r.watts, r.heartrate, r.latlng) for r in samples.collect()), key=repr

@@ -50,35 +50,6 @@ def weekly_sum(
     )
 
 
-def zone_counts(
-    enriched: DataFrame,
-    by: Sequence[str | Column] = (),
-    week: Column | None = None,
-) -> DataFrame:
-    """Sample rows per (``by``, week, power zone, heart-rate zone).
-
-    One pass over the samples feeds both metrics: the grid of weeks by both
-    zones is tiny, and each metric's rollup is a re-aggregation of it.
-    """
-    wk = week if week is not None else week_start("ts")
-    return enriched.groupBy(
-        *by, wk.alias("week_start"), "power_zone_index", "hr_zone_index"
-    ).agg(F.count(F.lit(1)).alias("n"))
-
-
-def zone_seconds(counts: DataFrame, index: str, keys: Sequence[str] = ("week_start",)) -> DataFrame:
-    """Seconds per key and zone of one metric from :func:`zone_counts`.
-
-    One sample is one second whatever the gap to the next, so seconds is a row
-    count; rows with a null zone for this metric are left out.
-    """
-    return (
-        counts.where(F.col(index).isNotNull())
-        .groupBy(*keys, index)
-        .agg(F.sum("n").alias("seconds"))
-    )
-
-
 def weekly_count_by_key(
     df: DataFrame,
     time: str,
@@ -96,10 +67,6 @@ def weekly_count_by_key(
     )
 
 
-def with_hours(df: DataFrame, seconds: str = "seconds", name: str = "hours") -> DataFrame:
-    return df.withColumn(name, seconds_to_hours(seconds))
-
-
 def latest_week(rollup: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Greatest ``week_start`` of a rollup, per ``by`` key (zero rows when empty)."""
     out = rollup.groupBy(*by).agg(F.max("week_start").alias("week_start"))

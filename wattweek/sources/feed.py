@@ -65,20 +65,6 @@ def record_columns() -> list[Column]:
     ]
 
 
-PARSED_COLUMNS = [
-    "received_at",
-    "id",
-    "athlete_id",
-    "start_date",
-    "name",
-    "sport_type",
-    "kilojoules",
-    "device_watts",
-    "moving_time",
-    "elapsed_time",
-]
-
-
 def parse_activity_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the landed listing into typed records and a quarantine.
 
