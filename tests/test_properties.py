@@ -42,3 +42,29 @@ def test_zone_seconds_sum_to_readings(spark, rows):
     known = {1, 2, 3, 4}
     assert totals.get("power", 0) == sum(1 for r in rows if r[0] in known and r[2] is not None)
     assert totals.get("heartrate", 0) == sum(1 for r in rows if r[0] in known and r[3] is not None)
+
+
+@settings(max_examples=10, deadline=None)
+@given(readings, st.sampled_from([None, -8 * 3600.0, 5.5 * 3600.0]))
+def test_bucketed_weeks_equal_per_sample_weeks(spark, rows, offset):
+    from wattweek.functions.weeks import week_start
+    from wattweek.operators import bucketed
+    from wattweek.operators.enrich import enrich
+
+    s = fixtures.samples(spark, rows)
+    a = fixtures.activities(spark).withColumn("utc_offset", F.lit(offset or 0.0))
+    got = bucketed.weekly_zone_seconds(s, a, offset="utc_offset" if offset else None)
+    e = enrich(s, a, None, None, extra=["utc_offset"])
+    wk = week_start("ts", "utc_offset" if offset else None).alias("week_start")
+    want = (
+        e.select(wk, F.explode(F.array(
+            F.struct(F.lit("power").alias("series"), F.col("power_zone_index").alias("zone_index")),
+            F.struct(F.lit("heartrate").alias("series"), F.col("hr_zone_index").alias("zone_index")),
+        )).alias("z"))
+        .select("week_start", "z.series", "z.zone_index")
+        .where(F.col("zone_index").isNotNull())
+        .groupBy("week_start", "series", "zone_index")
+        .agg(F.count(F.lit(1)).alias("seconds"))
+    )
+    cols = ["week_start", "series", "zone_index", "seconds"]
+    assert rows_of_spark(got.select(*cols)) == rows_of_spark(want.select(*cols))

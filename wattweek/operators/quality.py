@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattweek.functions.weeks import sample_timestamp, week_start
+from wattweek.operators import bucketed
 from wattweek.sources.schemas import CHANNELS, READING_CHANNELS
 
 
@@ -97,22 +98,20 @@ def recording_gaps(samples: DataFrame, threshold: int) -> DataFrame:
 
 
 def cross_week_activities(samples: DataFrame, activities: DataFrame) -> DataFrame:
-    """Activities with samples outside the week they started in."""
-    acts = activities.select(
-        F.col("id").alias("activity_id"),
-        "start_date",
-        week_start("start_date").alias("start_week"),
-    )
-    joined = samples.select("activity_id", "time").join(acts, "activity_id")
-    wk = week_start(sample_timestamp("start_date", "time"))
-    per_week = joined.groupBy("activity_id", "start_week", wk.alias("wk")).agg(
-        F.count(F.lit(1)).alias("n")
+    """Activities with samples outside the week they started in.
+
+    Samples are counted per activity, hour of recording and week before they
+    meet the activity table (see :mod:`wattweek.operators.bucketed`).
+    """
+    acts = activities.select("id", week_start("start_date").alias("start_week"), "start_date")
+    per_week = bucketed.weekly_zone_seconds(
+        samples, acts, keys=["start_week"], series=[bucketed.SERIES_ROWS], per_activity=True
     )
     return (
         per_week.groupBy("activity_id", "start_week")
         .agg(
             F.count(F.lit(1)).cast("int").alias("weeks"),
-            F.sum(F.when(F.col("wk") != F.col("start_week"), F.col("n")).otherwise(0)).alias(
+            F.sum(F.when(F.col("week_start") != F.col("start_week"), F.col("seconds")).otherwise(0)).alias(
                 "seconds_outside"
             ),
         )

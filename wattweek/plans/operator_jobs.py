@@ -85,8 +85,11 @@ def drop_null_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_count_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Samples per week and power zone over all history."""
+    from wattweek.operators import bucketed
+
     s, a, _ = _load(spark, root)
-    return rollups.weekly_count_by_key(enrich_ops.enrich(s, a, None, None), "ts", "power_zone_index")
+    counts = bucketed.weekly_zone_seconds(s, a, series=[bucketed.SERIES_POWER])
+    return counts.select("week_start", F.col("zone_index").alias("power_zone_index"), "seconds")
 
 
 def latest_week(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,7 @@ from wattweek.functions.zones import (
     zone_label,
     zone_lower,
 )
+from wattweek.operators import bucketed
 from wattweek.operators.enrich import athlete_id, enrich, lookback_filter, with_zones
 from wattweek.operators.rollups import exact_sum, latest_week, week_of, weekly_sum
 
@@ -350,12 +351,8 @@ def week_distributions_for_week(samples: DataFrame, activities: DataFrame, week)
 
 def power_weeks_desc(samples: DataFrame, activities: DataFrame) -> DataFrame:
     """Every week with a power reading, newest first, with its position (1 = newest)."""
-    weeks = (
-        enrich(samples, activities, None, None)
-        .where(F.col("watts").isNotNull())
-        .select(week_start("ts").alias("week_start"))
-        .distinct()
-    )
+    counts = bucketed.weekly_zone_seconds(samples, activities, series=[SERIES_POWER])
+    weeks = counts.select("week_start").distinct()
     # The distinct weeks are bounded by the calendar span, not by the data size.
     order = Window.orderBy(F.desc("week_start"))
     return weeks.select("week_start", F.row_number().over(order).cast("int").alias("position"))
@@ -430,9 +427,8 @@ def weekly_zones_local_week(samples: DataFrame, activities: DataFrame) -> DataFr
         F.lit(None).cast("int").alias("zone_index"),
         F.col("energy").alias("value"),
     )
-    enriched = enrich(samples, activities, None, None, extra=["utc_offset"])
-    local_week = week_start("ts", "utc_offset").alias(WEEK)
-    zones = _series_rows(enriched, [local_week]).select(
+    counts = bucketed.weekly_zone_seconds(samples, activities, offset="utc_offset")
+    zones = counts.select(
         "series", "week_start", "zone_index", F.col("seconds").cast("double").alias("value")
     )
     return energy.unionByName(zones)
