@@ -13,7 +13,7 @@ from wattweek.plans import reports
 readings = st.lists(
     st.tuples(
         st.sampled_from([1, 2, 3, 4, 99]),
-        st.integers(0, 8 * 86_400),
+        st.one_of(st.integers(0, 8 * 86_400), st.integers(0, 30)),
         st.one_of(st.none(), st.integers(-5, 1200)),
         st.one_of(st.none(), st.integers(0, 230)),
     ),
@@ -44,7 +44,7 @@ def test_zone_seconds_sum_to_readings(spark, rows):
     assert totals.get("heartrate", 0) == sum(1 for r in rows if r[0] in known and r[3] is not None)
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(readings, st.sampled_from([None, -8 * 3600.0, 5.5 * 3600.0]))
 def test_bucketed_weeks_equal_per_sample_weeks(spark, rows, offset):
     from wattweek.functions.weeks import week_start
@@ -68,3 +68,17 @@ def test_bucketed_weeks_equal_per_sample_weeks(spark, rows, offset):
     )
     cols = ["week_start", "series", "zone_index", "seconds"]
     assert rows_of_spark(got.select(*cols)) == rows_of_spark(want.select(*cols))
+
+
+def test_boundary_group_does_not_recount_other_zones(spark):
+    from wattweek.operators import bucketed
+
+    # Activity 3 starts one second before Monday: two readings straddle the
+    # boundary in one zone while a third, in another zone, lies after it.
+    s = fixtures.samples(spark, [(3, 0, None, 150), (3, 1, None, 150), (3, 2, None, 100)])
+    got = bucketed.weekly_zone_seconds(s, fixtures.activities(spark), series=["heartrate"])
+    assert sorted((r.week_start.isoformat(), r.zone_index, r.seconds) for r in got.collect()) == [
+        ("2024-01-08", 3, 1),
+        ("2024-01-15", 1, 1),
+        ("2024-01-15", 3, 1),
+    ]

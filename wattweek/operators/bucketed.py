@@ -8,7 +8,7 @@ group's first and last ``time``; only these groups meet the activity table.
 The week function is monotonic in time, so a group whose first and last
 sample fall in the same week belongs wholly to that week. The few groups
 that span a Monday midnight are recounted from their raw rows, found by a
-semi-join on the (activity, hour) keys. The result is exact.
+semi-join on the full group keys. The result is exact.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattweek.functions.weeks import sample_timestamp, week_start
+from wattweek.functions.zones import HR_BREAKS, POWER_BREAKS
 from wattweek.operators.enrich import with_zones
 
 BUCKET_SECONDS = 3_600
@@ -29,9 +30,19 @@ SERIES_HR = "heartrate"
 SERIES_ROWS = "rows"
 
 
-def _long_readings(samples: DataFrame, series: Sequence[str]) -> DataFrame:
+def _long_readings(
+    samples: DataFrame,
+    series: Sequence[str],
+    power_breaks: Sequence[float] = POWER_BREAKS,
+    hr_breaks: Sequence[float] = HR_BREAKS,
+) -> DataFrame:
     """One row per sample and requested series with a zone: ``activity_id, time, bucket, series, zone_index``."""
-    zoned = with_zones(samples.select("activity_id", "time", "watts", "heartrate"), labels=False)
+    zoned = with_zones(
+        samples.select("activity_id", "time", "watts", "heartrate"),
+        power_breaks,
+        hr_breaks,
+        labels=False,
+    )
     parts = []
     if SERIES_POWER in series:
         parts.append(F.struct(F.lit(SERIES_POWER).alias("series"), F.col("power_zone_index").alias("zone_index")))
@@ -49,20 +60,23 @@ def _long_readings(samples: DataFrame, series: Sequence[str]) -> DataFrame:
     ).where(F.col("zone_index").isNotNull() & F.col("time").isNotNull())
 
 
-def weekly_zone_seconds(
-    samples: DataFrame,
+def weekly_sums(
+    rows: DataFrame,
     activities: DataFrame,
+    sums: dict[str, Column],
+    row_keys: Sequence[str] = (),
     keys: Sequence[str | Column] = (),
     offset: str | None = None,
-    series: Sequence[str] = (SERIES_POWER, SERIES_HR),
     per_activity: bool = False,
 ) -> DataFrame:
-    """Seconds per (activity ``keys``, week of ``ts``, series, zone) over all history.
+    """Sums of ``sums`` per (activity ``keys``, week of ``ts``, ``row_keys``) over all history.
 
-    ``keys`` are activity columns (for example ``sport_type`` or an aliased
-    ``athlete.id``); ``offset`` names an activity column of seconds added to
-    ``ts`` before taking the week (local weeks). Samples without an activity
-    record are dropped. ``per_activity`` keeps ``activity_id`` as a key.
+    ``rows`` holds sample-level rows with ``activity_id``, ``time`` and the
+    ``row_keys`` columns; ``sums`` maps output names to row-level expressions
+    (use ``F.lit(1)`` for a count). ``keys`` are activity columns;
+    ``offset`` names an activity column of seconds added to ``ts`` before
+    taking the week. Rows without an activity record are dropped;
+    ``per_activity`` keeps ``activity_id`` as a key.
     """
     extra = list(keys) + ([offset] if offset else [])
     acts = activities.select(F.col("id").alias("activity_id"), "start_date", *extra)
@@ -72,23 +86,55 @@ def weekly_zone_seconds(
     def week_at(time: Column) -> Column:
         return week_start(sample_timestamp("start_date", time), F.col(offset) if offset else None)
 
-    long = _long_readings(samples, series)
-    groups = long.groupBy("activity_id", "bucket", "series", "zone_index").agg(
-        F.count(F.lit(1)).alias("n"), F.min("time").alias("tmin"), F.max("time").alias("tmax")
+    valued = rows.where(F.col("time").isNotNull()).select(
+        "activity_id",
+        "time",
+        F.floor(F.col("time") / F.lit(BUCKET_SECONDS)).alias("bucket"),
+        *row_keys,
+        *[expr.alias(name) for name, expr in sums.items()],
+    )
+    groups = valued.groupBy("activity_id", "bucket", *row_keys).agg(
+        *[F.sum(name).alias(name) for name in sums],
+        F.min("time").alias("tmin"),
+        F.max("time").alias("tmax"),
     )
     placed = groups.join(acts, "activity_id").withColumns(
         {"lo": week_at(F.col("tmin")), "hi": week_at(F.col("tmax"))}
     )
     whole = placed.where(F.col("lo") == F.col("hi")).select(
-        *group_keys, F.col("lo").alias("week_start"), "series", "zone_index", F.col("n").alias("seconds")
+        *group_keys, F.col("lo").alias("week_start"), *row_keys, *sums
     )
-    split = placed.where(F.col("lo") != F.col("hi")).select("activity_id", "bucket").distinct()
-    raw = long.join(split, ["activity_id", "bucket"], "left_semi").join(acts, "activity_id")
-    exact = raw.groupBy(*group_keys, week_at(F.col("time")).alias("week_start"), "series", "zone_index").agg(
-        F.count(F.lit(1)).alias("seconds")
+    group = ["activity_id", "bucket", *row_keys]
+    split = placed.where(F.col("lo") != F.col("hi")).select(*group).distinct()
+    raw = valued.join(split, group, "left_semi").join(acts, "activity_id")
+    exact = raw.groupBy(*group_keys, week_at(F.col("time")).alias("week_start"), *row_keys).agg(
+        *[F.sum(name).alias(name) for name in sums]
     )
     return (
         whole.unionByName(exact)
-        .groupBy(*group_keys, "week_start", "series", "zone_index")
-        .agg(F.sum("seconds").alias("seconds"))
+        .groupBy(*group_keys, "week_start", *row_keys)
+        .agg(*[F.sum(name).alias(name) for name in sums])
+    )
+
+
+def weekly_zone_seconds(
+    samples: DataFrame,
+    activities: DataFrame,
+    keys: Sequence[str | Column] = (),
+    offset: str | None = None,
+    series: Sequence[str] = (SERIES_POWER, SERIES_HR),
+    per_activity: bool = False,
+    power_breaks: Sequence[float] = POWER_BREAKS,
+    hr_breaks: Sequence[float] = HR_BREAKS,
+) -> DataFrame:
+    """Seconds per (activity ``keys``, week of ``ts``, series, zone) over all history."""
+    long = _long_readings(samples, series, power_breaks, hr_breaks)
+    return weekly_sums(
+        long,
+        activities,
+        {"seconds": F.lit(1).cast("bigint")},
+        row_keys=["series", "zone_index"],
+        keys=keys,
+        offset=offset,
+        per_activity=per_activity,
     )

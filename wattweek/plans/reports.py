@@ -116,6 +116,26 @@ def _zone_frame(
     return rolled.select(*cols)
 
 
+def _all_history_zones(
+    samples: DataFrame,
+    activities: DataFrame,
+    series: str,
+    index: str,
+    breaks: Sequence[float],
+    label: str,
+) -> DataFrame:
+    """One metric's weekly zone time over all history, aggregated before the join."""
+    kw = {"power_breaks": breaks} if series == SERIES_POWER else {"hr_breaks": breaks}
+    counts = bucketed.weekly_zone_seconds(samples, activities, series=[series], **kw)
+    return counts.select(
+        "week_start",
+        F.col("zone_index").alias(index),
+        zone_label("zone_index", breaks).alias(label),
+        "seconds",
+        seconds_to_hours("seconds").alias("hours"),
+    )
+
+
 def weekly_power_zones(
     samples: DataFrame,
     activities: DataFrame,
@@ -128,9 +148,13 @@ def weekly_power_zones(
     """Seconds and hours per week and power zone (a sample counts in its own week).
 
     With ``tz`` weeks follow that zone's calendar; the lookback stays in UTC.
+    ``weeks=None`` covers all history.
     """
-    enriched = enrich(samples, activities, as_of, weeks, power_breaks=breaks)
-    out = _zone_frame(enriched, "power_zone_index", breaks, "power_zone", week=week_of("ts", tz=tz))
+    if weeks is None and tz is None:
+        out = _all_history_zones(samples, activities, SERIES_POWER, "power_zone_index", breaks, "power_zone")
+    else:
+        enriched = enrich(samples, activities, as_of, weeks, power_breaks=breaks)
+        out = _zone_frame(enriched, "power_zone_index", breaks, "power_zone", week=week_of("ts", tz=tz))
     return out.orderBy("week_start", "power_zone_index") if sort else out
 
 
@@ -144,8 +168,11 @@ def weekly_hr_zones(
     tz: str | None = None,
 ) -> DataFrame:
     """Seconds and hours per week and heart-rate zone; samples without power count."""
-    enriched = enrich(samples, activities, as_of, weeks, hr_breaks=breaks)
-    out = _zone_frame(enriched, "hr_zone_index", breaks, "hr_zone", week=week_of("ts", tz=tz))
+    if weeks is None and tz is None:
+        out = _all_history_zones(samples, activities, SERIES_HR, "hr_zone_index", breaks, "hr_zone")
+    else:
+        enriched = enrich(samples, activities, as_of, weeks, hr_breaks=breaks)
+        out = _zone_frame(enriched, "hr_zone_index", breaks, "hr_zone", week=week_of("ts", tz=tz))
     return out.orderBy("week_start", "hr_zone_index") if sort else out
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattweek.functions.weeks import seconds_to_hours, week_start
 from wattweek.functions.zones import POWER_BREAKS, zone_label
+from wattweek.operators import bucketed
 from wattweek.operators.enrich import athlete_id, enrich
 from wattweek.operators.rollups import exact_sum
 from wattweek.plans.reports import weekly_energy_lookback, weekly_power_zones
@@ -116,19 +117,27 @@ def power_hr_curve(
     at ``hr_ref`` and ``temp_ref``. With fewer than three rows or a singular
     system the coefficients are null.
     """
-    rows = enrich(samples, activities, None, None, extra=[athlete_id().alias("athlete_id")])
-    rows = rows.where((F.col("watts") > 0) & (F.col("heartrate") > 0) & F.col("temp").isNotNull())
+    rows = samples.where(
+        (F.col("watts") > 0) & (F.col("heartrate") > 0) & F.col("temp").isNotNull()
+    )
     w, h, t = F.col("watts"), F.col("heartrate"), F.col("temp")
-    m = rows.groupBy("athlete_id", week_start("ts").alias("week_start")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(h).alias("sh"),
-        F.sum(t).alias("st"),
-        F.sum(w).alias("sw"),
-        F.sum(h * h).alias("shh"),
-        F.sum(t * t).alias("stt"),
-        F.sum(h * t).alias("sht"),
-        F.sum(h * w).alias("shw"),
-        F.sum(t * w).alias("stw"),
+    # Moments are sums, so they are built per activity and hour of recording
+    # before meeting the activity table (see wattweek.operators.bucketed).
+    m = bucketed.weekly_sums(
+        rows,
+        activities,
+        {
+            "n": F.lit(1).cast("bigint"),
+            "sh": h,
+            "st": t,
+            "sw": w,
+            "shh": h * h,
+            "stt": t * t,
+            "sht": h * t,
+            "shw": h * w,
+            "stw": t * w,
+        },
+        keys=[athlete_id().alias("athlete_id")],
     )
     n = _dec(F.col("n"))
     sh, st, sw = _dec(F.col("sh")), _dec(F.col("st")), _dec(F.col("sw"))
