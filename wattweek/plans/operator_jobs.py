@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweek.functions.weeks import (
-    as_of_column,
     lookback_cutoff,
     sample_timestamp,
     seconds_to_hours,
@@ -47,8 +46,12 @@ def sample_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def lookback_cutoff_of_store(spark: SparkSession, root: str) -> DataFrame:
     """The 12-week lookback cutoff as of the newest stored start (one row)."""
-    _, a, as_of = _load(spark, root)
-    return a.limit(1).select(lookback_cutoff(as_of, 12).alias("cutoff"), as_of_column(as_of).alias("as_of"))
+    configure(spark)
+    a = tables.activities(spark, root)
+    newest = a.agg(F.max("start_date").alias("as_of"))
+    return newest.where(F.col("as_of").isNotNull()).select(
+        lookback_cutoff(F.col("as_of"), 12).alias("cutoff"), "as_of"
+    )
 
 
 def zone_buckets(spark: SparkSession, root: str) -> DataFrame:

@@ -64,7 +64,7 @@ def input_fingerprint(*frames: DataFrame) -> str:
 
 def _previous_fingerprint(spark: SparkSession, path: str) -> str | None:
     try:
-        rows = spark.read.parquet(path).select("fingerprint").limit(1).collect()
+        rows = spark.read.parquet(path).select("fingerprint").collect()
     except Exception:
         return None
     return rows[0][0] if rows else None
