@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattweek.functions.weeks import seconds_to_hours, week_start, week_start_in_zone
+from wattweek.functions.weeks import week_start, week_start_in_zone
 
 # Energy is summed as an exact decimal and returned as a double, so the result
 # does not depend on the order in which partitions are added up.

@@ -10,8 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattweek.plans import reports, tables
+from wattweek.functions.weeks import as_of_column, week_start
+from wattweek.operators import enrich as enrich_ops
+from wattweek.operators import quality
+from wattweek.operators import union as union_ops
+from wattweek.plans import ingest, reports, tables, training
 from wattweek.session import configure
+from wattweek.sources import feed as feed_ops
+from wattweek.sources import payloads as payload_ops
 
 
 def _stores(spark: SparkSession, root: str):
@@ -27,10 +33,8 @@ def _stores(spark: SparkSession, root: str):
 
 def enriched_samples(spark: SparkSession, root: str) -> DataFrame:
     """Samples of the last 52 weeks with absolute time and zones, ascending by time."""
-    from wattweek.operators.enrich import enriched_samples as build
-
     s, a, as_of = _stores(spark, root)
-    return build(s, a, as_of, 52)
+    return enrich_ops.enriched_samples(s, a, as_of, 52)
 
 
 def weekly_energy(spark: SparkSession, root: str) -> DataFrame:
@@ -101,8 +105,6 @@ def athlete_latest_week_distributions(spark: SparkSession, root: str) -> DataFra
 
 def week_distributions_for_week(spark: SparkSession, root: str) -> DataFrame:
     """Distributions of the week holding the newest stored activity."""
-    from wattweek.functions.weeks import as_of_column, week_start
-
     s, a, as_of = _stores(spark, root)
     return reports.week_distributions_for_week(s, a, week_start(as_of_column(as_of)))
 
@@ -144,60 +146,44 @@ def weekly_zones_local_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_samples(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.operators.quality import orphan_samples as build
-
     s, a, _ = _stores(spark, root)
-    return build(s, a)
+    return quality.orphan_samples(s, a)
 
 
 def activities_without_samples(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.operators.quality import activities_without_samples as build
-
     s, a, _ = _stores(spark, root)
-    return build(a, s)
+    return quality.activities_without_samples(a, s)
 
 
 def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.operators.quality import duplicate_samples as build
-
     configure(spark)
-    return build(tables.samples(spark, root))
+    return quality.duplicate_samples(tables.samples(spark, root))
 
 
 def channel_coverage(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.operators.quality import channel_coverage as build
-
     configure(spark)
-    return build(tables.samples(spark, root))
+    return quality.channel_coverage(tables.samples(spark, root))
 
 
 def recording_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Pauses longer than 10 seconds in every activity's recording."""
-    from wattweek.operators.quality import recording_gaps as build
-
     configure(spark)
-    return build(tables.samples(spark, root), 10)
+    return quality.recording_gaps(tables.samples(spark, root), 10)
 
 
 def cross_week_activities(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.operators.quality import cross_week_activities as build
-
     s, a, _ = _stores(spark, root)
-    return build(s, a)
+    return quality.cross_week_activities(s, a)
 
 
 def energy_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.operators.quality import energy_reconciliation as build
-
     s, a, _ = _stores(spark, root)
-    return build(s, a)
+    return quality.energy_reconciliation(s, a)
 
 
 def activity_sample_summary(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.operators.quality import activity_sample_summary as build
-
     s, a, _ = _stores(spark, root)
-    return build(s, a)
+    return quality.activity_sample_summary(s, a)
 
 
 # ---------------------------------------------------------------------------
@@ -206,67 +192,49 @@ def activity_sample_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sport_weekly_volume(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.training import sport_weekly_volume as build
-
     configure(spark)
-    return build(tables.activities(spark, root))
+    return training.sport_weekly_volume(tables.activities(spark, root))
 
 
 def estimated_power_share(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.training import estimated_power_share as build
-
     configure(spark)
-    return build(tables.activities(spark, root))
+    return training.estimated_power_share(tables.activities(spark, root))
 
 
 def power_hr_efficiency_weekly(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.training import power_hr_efficiency_weekly as build
-
     s, a, as_of = _stores(spark, root)
-    return build(s, a, as_of, 12)
+    return training.power_hr_efficiency_weekly(s, a, as_of, 12)
 
 
 def weekly_power_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.training import weekly_power_quantiles_approx as build
-
     s, a, as_of = _stores(spark, root)
-    return build(s, a, as_of, 12)
+    return training.weekly_power_quantiles_approx(s, a, as_of, 12)
 
 
 def weekly_hr_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.training import weekly_hr_quantiles_approx as build
-
     s, a, as_of = _stores(spark, root)
-    return build(s, a, as_of, 12)
+    return training.weekly_hr_quantiles_approx(s, a, as_of, 12)
 
 
 def weekly_active_athletes_approx(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.training import weekly_active_athletes_approx as build
-
     configure(spark)
-    return build(tables.activities(spark, root))
+    return training.weekly_active_athletes_approx(tables.activities(spark, root))
 
 
 def power_hr_curve(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.training import power_hr_curve as build
-
     s, a, _ = _stores(spark, root)
-    return build(s, a)
+    return training.power_hr_curve(s, a)
 
 
 def zone_mix_energy_correlation(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.training import zone_mix_energy_correlation as build
-
     s, a, as_of = _stores(spark, root)
-    return build(s, a, as_of, 24)
+    return training.zone_mix_energy_correlation(s, a, as_of, 24)
 
 
 def optimal_zone_mix(spark: SparkSession, root: str) -> DataFrame:
     """Zone mix of the top-energy quarter of all weeks with power data."""
-    from wattweek.plans.training import optimal_zone_mix as build
-
     s, a, _ = _stores(spark, root)
-    return build(s, a)
+    return training.optimal_zone_mix(s, a)
 
 
 # ---------------------------------------------------------------------------
@@ -285,75 +253,54 @@ def scan_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.ingest import high_water_mark as build
-
     configure(spark)
-    return build(tables.activities(spark, root))
+    return ingest.high_water_mark(tables.activities(spark, root))
 
 
 def high_water_mark_by_athlete(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.ingest import high_water_mark_by_athlete as build
-
     configure(spark)
-    return build(tables.activities(spark, root))
+    return ingest.high_water_mark_by_athlete(tables.activities(spark, root))
 
 
 def parse_activity_feed(spark: SparkSession, root: str) -> DataFrame:
     """Usable feed rows as typed records (the quarantine is the second output)."""
-    from wattweek.sources.feed import parse_activity_feed as build
-
     configure(spark)
-    return build(tables.feed(spark, root))[0]
+    return feed_ops.parse_activity_feed(tables.feed(spark, root))[0]
 
 
 def dedupe_activity_feed(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.sources.feed import dedupe_activity_feed as build
-
     configure(spark)
-    return build(tables.feed(spark, root))
+    return feed_ops.dedupe_activity_feed(tables.feed(spark, root))
 
 
 def activities_after(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.ingest import activities_after as build
-
     configure(spark)
-    return build(tables.activities(spark, root), tables.feed(spark, root))
+    return ingest.activities_after(tables.activities(spark, root), tables.feed(spark, root))
 
 
 def missed_late_uploads(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.ingest import missed_late_uploads as build
-
     configure(spark)
-    return build(tables.activities(spark, root), tables.feed(spark, root))
+    return ingest.missed_late_uploads(tables.activities(spark, root), tables.feed(spark, root))
 
 
 def activity_channels(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.plans.ingest import activities_after as listed
-    from wattweek.sources.payloads import activity_channels as build
-
     configure(spark)
-    after = listed(tables.activities(spark, root), tables.feed(spark, root))
-    return build(tables.payloads(spark, root), after)
+    after = ingest.activities_after(tables.activities(spark, root), tables.feed(spark, root))
+    return payload_ops.activity_channels(tables.payloads(spark, root), after)
 
 
 def channels_to_samples(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.sources.payloads import channels_to_samples as build
-
     configure(spark)
-    return build(tables.payloads(spark, root))
+    return payload_ops.channels_to_samples(tables.payloads(spark, root))
 
 
 def validate_channel_payloads(spark: SparkSession, root: str) -> DataFrame:
-    from wattweek.sources.payloads import validate_channel_payloads as build
-
     configure(spark)
-    return build(tables.payloads(spark, root))
+    return payload_ops.validate_channel_payloads(tables.payloads(spark, root))
 
 
 def merge_channel_sets(spark: SparkSession, root: str) -> DataFrame:
     """Stored samples together with samples decoded from landed payloads."""
-    from wattweek.operators.union import merge_channel_sets as build
-    from wattweek.sources.payloads import channels_to_samples as decode
-
     configure(spark)
-    return build([tables.samples(spark, root), decode(tables.payloads(spark, root))])
+    decoded = payload_ops.channels_to_samples(tables.payloads(spark, root))
+    return union_ops.merge_channel_sets([tables.samples(spark, root), decoded])

@@ -32,7 +32,7 @@ from wattweek.sources.feed import (
 from wattweek.sources.payloads import explode_channels, latest_payloads, with_status
 from wattweek.sources.schemas import ACTIVITY_SCHEMA, FEED_SCHEMA, PAYLOADS_SCHEMA, SAMPLE_SCHEMA
 from wattweek.sources.sinks import append_activities, write_samples
-from wattweek.sources.store import scan_activities, scan_samples
+from wattweek.sources.store import scan_activities
 from wattweek.streaming.landing import latest_per_key, read_batches, read_landing, write_batch
 
 
