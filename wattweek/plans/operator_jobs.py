@@ -54,6 +54,18 @@ def lookback_cutoff_of_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def project_rename(spark: SparkSession, root: str) -> DataFrame:
+    """Every joined sample with all its columns kept, plus ``ts`` and its ``week_start``."""
+    s, a, _ = _load(spark, root)
+    joined = enrich_ops.join_samples_activities(s, a)
+    ts = sample_timestamp("start_date", "time")
+    return joined.select(
+        *[F.col(c) for c in s.columns],
+        ts.alias("ts"),
+        week_start(ts).alias("week_start"),
+    )
+
+
 def zone_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Every stored sample's power and heart-rate zone index."""
     s, _, _ = _load(spark, root)

@@ -328,3 +328,8 @@ DROP_NULL_READINGS_SQL = f"""
 WITH {_enriched(None)}
 SELECT activity_id, time, ts AT TIME ZONE 'UTC' AS ts, power_zone_index
 FROM e WHERE power_zone_index IS NOT NULL"""
+
+PROJECT_RENAME_SQL = f"""
+SELECT s.*, (a.start_date + to_seconds(s.time)) AT TIME ZONE 'UTC' AS ts,
+       {_week('a.start_date + to_seconds(s.time)')} AS week_start
+FROM samples s JOIN activities a ON s.activity_id = a.id"""
