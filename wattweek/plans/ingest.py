@@ -8,9 +8,10 @@ the commit marker, so a run stopped between the writes leaves samples
 without a record, and the next run rewrites exactly those samples.
 
 The set of new activities, with the payload chosen for each, is fixed in a
-staging table under the store before either write, so both writes agree
-even if more data lands meanwhile, and a lost executor re-reads the staged
-table rather than recomputing the selection.
+staging table (under the session's checkpoint folder, or the store's
+``_staging`` folder when none is set) before either write, so both writes
+agree even if more data lands meanwhile, and a lost executor re-reads the
+staged table rather than recomputing the selection.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wattweek.functions.weeks import as_instant
 from wattweek.plans.tables import ACTIVITIES, SAMPLES, table_path
+from wattweek.session import checkpoint_root
 from wattweek.sources.feed import current_records, latest_versions, valid_records
 from wattweek.sources.payloads import (
     STATUS_EMPTY,
@@ -96,8 +98,15 @@ def new_activities(activities: DataFrame, feed: DataFrame) -> DataFrame:
     return latest_versions(unseen)
 
 
-def _staging(root: str, kind: str) -> str:
-    return f"{root.rstrip('/')}/_staging/{kind}-{uuid.uuid4().hex}"
+def _staging(root: str, kind: str, spark: SparkSession | None = None) -> str:
+    """A new folder for a staged table that cuts a job's lineage.
+
+    It lies under the session's checkpoint folder (the shared folder the
+    cluster names) when one is set, else under the store's ``_staging``.
+    """
+    shared = checkpoint_root(spark) if spark is not None else None
+    base = f"{shared.rstrip('/')}/wattweek-staging" if shared else f"{root.rstrip('/')}/_staging"
+    return f"{base}/{kind}-{uuid.uuid4().hex}"
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -148,7 +157,7 @@ def incremental_sync(
     acts_path = table_path(store, ACTIVITIES)
     samples_path = table_path(store, SAMPLES)
     stored = scan_activities(spark, acts_path, fmt)
-    stage = _staging(store, "sync")
+    stage = _staging(store, "sync", spark)
     plan_sync(stored, feed, payloads).write.parquet(stage)
     planned = spark.read.parquet(stage)
     ok = F.col("status").isNull() | F.col("status").isin(*COMMITTABLE)
@@ -184,7 +193,7 @@ def write_activities(
     acts_path = table_path(store, ACTIVITIES)
     stored = scan_activities(spark, acts_path, fmt)
     batch = latest_versions(valid_records(feed).join(stored.select("id"), "id", "left_anti"))
-    stage = _staging(store, "append")
+    stage = _staging(store, "append", spark)
     batch.select(*RECORD_FIELDS).write.parquet(stage)
     staged = spark.read.parquet(stage)
     if not staged.isEmpty():
@@ -264,7 +273,7 @@ def upsert_activity_records(
         ],
         "changed",
     )
-    stage = _staging(store, "upsert")
+    stage = _staging(store, "upsert", spark)
     merged.write.parquet(stage)
     staged = spark.read.parquet(stage)
     if not staged.where("changed").isEmpty():

@@ -156,7 +156,7 @@ def relayout_samples_by_week(
         merged = incoming.unionByName(kept.select(*incoming.columns))
     else:
         merged = incoming
-    stage = _staging(target, "relayout")
+    stage = _staging(target, "relayout", spark)
     merged.write.parquet(stage)
     staged = spark.read.parquet(stage)
     write_samples_by_week(staged.drop("start_week"), activities, target)
