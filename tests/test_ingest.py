@@ -29,6 +29,8 @@ def test_parse_and_quarantine(spark):
     import datetime as dt
 
     t = dt.datetime(2024, 2, 2)
+    # Made-up listing rows: repeats, a null start, a non-ISO start, truncated
+    # JSON, a non-object, a record without id and non-ASCII text.
     rows = [
         (t, 7, record(10)),
         (t, 7, record(10)),
@@ -66,6 +68,8 @@ def test_decode_and_validate_payloads(spark):
     import datetime as dt
 
     t = dt.datetime(2024, 2, 2)
+    # Made-up payloads: unequal lengths, an empty object, text that is not
+    # JSON and channels without time.
     rows = [
         (1, t, payload(time=[0, 1, 1], watts=[100, None, 120], latlng=[[1.0, 2.0], [1.5, 2.5], None])),
         (2, t, payload(time=[0, 1], heartrate=[90])),

@@ -94,6 +94,7 @@ def test_feed_validation_marks_duplicates_across_batches(spark, scratch_dir):
 
     landing, out, ckpt = scratch_dir + "/landing", scratch_dir + "/out", scratch_dir + "/ckpt"
     t = dt.datetime(2024, 2, 2)
+    # Made-up listing rows, including deliberately broken JSON text.
     land(_feed_frame(spark, [(t, 7, record(10)), (t, 7, "{broken")]), landing + "/activity_feed-1.parquet")
     jobs.stream_feed_validation(spark, landing, out, ckpt)
     land(_feed_frame(spark, [(t, 7, record(10)), (t, 7, record(11, start=None))]), landing + "/activity_feed-2.parquet")
@@ -124,6 +125,8 @@ def test_stream_ingest_waits_for_payload_and_restarts_cleanly(spark, scratch_dir
         (t, 7, record(31, start="2024-02-20T10:00:00Z")),
         (t, 7, record(32, start="2024-02-21T10:00:00Z")),
         (t, 7, record(2)),
+        # Made-up truncated listing text.
+        (t, 7, record(33)[:25]),
     ]), landing + "/activity_feed-1.parquet")
     land(_payload_frame(spark, [
         (30, t, payload(time=[0, 1], watts=[5, 6])),
@@ -142,3 +145,5 @@ def test_stream_ingest_waits_for_payload_and_restarts_cleanly(spark, scratch_dir
     samples = scan_samples(spark, tables.table_path(store, "samples"))
     assert samples.where("activity_id in (30, 31)").count() == 5
     assert spark.read.parquet(out + "/quarantine").select("activity_id").collect()[0][0] == 32
+    reasons = [r.reason for r in spark.read.parquet(out + "/quarantine_records").collect()]
+    assert reasons == ["bad_json"]

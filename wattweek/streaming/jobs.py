@@ -144,9 +144,16 @@ INGEST_RESULT_SCHEMA = T.StructType(
 )
 
 
-def _feed_ids(feed: DataFrame) -> DataFrame:
-    parsed = with_parsed_record(feed).where(F.col("status") == STATUS_OK)
-    return parsed.select(F.col("rec.id").alias("activity_id"))
+def _feed_arrivals(feed: DataFrame) -> DataFrame:
+    """Landed feed rows with their status and, when usable, their activity id."""
+    parsed = with_parsed_record(feed)
+    return parsed.select(
+        F.when(F.col("status") == STATUS_OK, F.col("rec.id")).alias("activity_id"),
+        "received_at",
+        "athlete_id",
+        "record",
+        "status",
+    )
 
 
 def stream_ingest(
@@ -164,7 +171,8 @@ def stream_ingest(
     An id is committed once it has a valid record and a payload, whatever
     its start time, so late uploads are included. Ids stored before are left
     alone. Samples are written before the record; an id whose payload has
-    unequal channel lengths goes to ``<out>/quarantine`` instead.
+    unequal channel lengths goes to ``<out>/quarantine`` instead, and feed
+    rows that cannot be used go to ``<out>/quarantine_records`` with a reason.
     Committed ids are listed in ``<out>/committed``.
     """
     from wattweek.plans.tables import ACTIVITIES, SAMPLES, table_path
@@ -177,10 +185,19 @@ def stream_ingest(
     )
     feed_stream = read_landing(spark, landing, FEED_SCHEMA, feed_pattern)
     payload_stream = read_landing(spark, landing, PAYLOADS_SCHEMA, payload_pattern)
-    arrivals = _feed_ids(feed_stream).unionByName(payload_stream.select("activity_id"))
+    arrivals = _feed_arrivals(feed_stream).unionByName(
+        payload_stream.select("activity_id"), allowMissingColumns=True
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(F.col("activity_id").isNotNull()).distinct()
+        write_batch(
+            batch.where(F.col("status").isNotNull() & (F.col("status") != STATUS_OK)).select(
+                "received_at", "athlete_id", "record", F.col("status").alias("reason")
+            ),
+            f"{out}/quarantine_records",
+            batch_id,
+        )
+        touched = batch.where(F.col("activity_id").isNotNull()).select("activity_id").distinct()
         stored = scan_activities(spark, acts_path).select(F.col("id").alias("activity_id"))
         fresh = touched.join(stored, "activity_id", "left_anti")
         wanted = fresh.withColumnRenamed("activity_id", "id")
