@@ -143,3 +143,10 @@ def test_time_zone_option_moves_week(spark):
         fixtures.samples(spark, [(1, 0, 100, 100)]), acts, None, None, tz="America/Los_Angeles"
     )
     assert [r.week_start for r in zones.collect()] == [D(2024, 10, 28)]
+
+
+def test_all_history_keyed_zones_match_lookback_path(spark):
+    s, a = fixtures.samples(spark), fixtures.activities(spark)
+    wide = reports.weekly_power_zones_by_athlete(s, a, fixtures.AS_OF, 52).collect()
+    all_history = reports.weekly_power_zones_by_athlete(s, a, None, None).collect()
+    assert sorted(map(tuple, wide)) == sorted(map(tuple, all_history))

@@ -185,6 +185,18 @@ def _keyed_zones(
     as_of,
     weeks: int | None,
 ) -> DataFrame:
+    if weeks is None:
+        series = SERIES_POWER if index == "power_zone_index" else SERIES_HR
+        counts = bucketed.weekly_zone_seconds(
+            samples, activities, keys=[key.alias(key_name)], series=[series]
+        )
+        return counts.select(
+            key_name,
+            "week_start",
+            F.col("zone_index").alias(index),
+            "seconds",
+            seconds_to_hours("seconds").alias("hours"),
+        )
     enriched = enrich(samples, activities, as_of, weeks, extra=[key.alias(key_name)])
     return _zone_frame(enriched, index, (), None, keys=[key_name])
 
