@@ -20,7 +20,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, local=False):
     if v is None:
         return None
     if isinstance(v, float):
@@ -30,20 +30,21 @@ def _norm(v):
             return v
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
+        # PySpark returns naive datetimes in the process's local zone.
+        if v.tzinfo is not None or local:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, local) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple(_norm(x, local) for x in v.values())
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, local) for x in v)
     return v
 
 
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x, local=True) for x in r) for r in df.collect()), key=repr)
 
 
 def rows_of_sql(con, sql: str) -> list[tuple]:

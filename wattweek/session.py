@@ -1,7 +1,8 @@
 """Spark session settings the jobs rely on.
 
-Only runtime SQL settings are touched, and only to turn on adaptive
-execution features that the plans count on: runtime re-planning of joins
+Only runtime SQL settings are touched: the session time zone is pinned to
+UTC, the zone of the stored instants, and adaptive execution features that
+the plans count on are turned on: runtime re-planning of joins
 (a small activity side becomes a broadcast), splitting of skewed join
 partitions (one activity or athlete may hold a large share of all samples)
 and coalescing of small shuffle partitions.
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 RUNTIME_SETTINGS = {
+    # Instants are rendered and converted in UTC, the zone of the stored data.
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -32,7 +35,6 @@ def build_session(app: str = "wattweek", master: str | None = None, **conf: str)
     if master:
         builder = builder.master(master)
     settings = {
-        "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         **RUNTIME_SETTINGS,
         **conf,
