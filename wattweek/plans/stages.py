@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweek.plans import reports, tables
-from wattweek.plans.ingest import incremental_sync
-from wattweek.sources.sinks import write_series
+from wattweek.plans.ingest import _remove_own, _staging, incremental_sync
+from wattweek.sources.sinks import with_start_week, write_series, write_weeked_samples
+from wattweek.sources.store import scan_samples_by_week
 
 DAILY_LOOKBACK_WEEKS = 24
 
@@ -131,35 +132,24 @@ def relayout_samples_by_week(
 
     Every week that receives rows is rewritten as its existing rows of other
     activities plus all input rows of the week, so rows already there are
-    kept and a rerun gives the same store. The merged weeks are staged under
-    ``target`` before the overwrite, because Spark cannot overwrite the
-    partitions it is reading. Returns rows per (start_week, activity_id).
+    kept and a rerun gives the same store. When the target already holds
+    rows, the merged weeks are staged first, because Spark cannot overwrite
+    the partitions it is reading; a first layout is written directly.
+    Returns rows per (start_week, activity_id).
     """
-    from wattweek.functions.weeks import week_start
-    from wattweek.sources.sinks import conform_samples, read_samples_by_week, write_samples_by_week
-    from wattweek.plans.ingest import _remove_own, _staging
-
-    weeks = activities.select(
-        F.col("id").alias("activity_id"), week_start("start_date").alias("start_week")
-    )
-    incoming = conform_samples(samples).join(weeks, "activity_id", "left")
-    try:
-        existing = read_samples_by_week(spark, target)
-        existing.schema  # resolve now: a missing store means nothing to merge
-    except Exception:
-        existing = None
-    if existing is not None:
+    incoming = with_start_week(samples, activities)
+    existing = scan_samples_by_week(spark, target)
+    if existing.isEmpty():
+        write_weeked_samples(incoming, target)
+    else:
         touched = incoming.select("start_week").distinct()
         replaced = incoming.select("activity_id").distinct()
         kept = existing.join(touched, existing.start_week.eqNullSafe(touched.start_week), "left_semi")
         kept = kept.join(replaced, "activity_id", "left_anti")
         merged = incoming.unionByName(kept.select(*incoming.columns))
-    else:
-        merged = incoming
-    stage = _staging(target, "relayout", spark)
-    merged.write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    write_samples_by_week(staged.drop("start_week"), activities, target)
-    _remove_own(spark, stage)
-    after = read_samples_by_week(spark, target)
+        stage = _staging(target, "relayout", spark)
+        merged.write.parquet(stage)
+        write_weeked_samples(spark.read.parquet(stage), target)
+        _remove_own(spark, stage)
+    after = scan_samples_by_week(spark, target)
     return after.groupBy("start_week", "activity_id").agg(F.count(F.lit(1)).alias("rows"))

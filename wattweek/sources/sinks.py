@@ -92,10 +92,20 @@ def write_samples_by_week(samples: DataFrame, activities: DataFrame, path: str)
     partition. Dynamic overwrite replaces only the weeks present in the input,
     so callers pass the whole content of every week they rewrite.
     """
+    write_weeked_samples(with_start_week(samples, activities), path)
+
+
+def with_start_week(samples: DataFrame, activities: DataFrame) -> DataFrame:
+    """Samples in the declared schema plus their activity's ``start_week`` (null if none)."""
     weeks = activities.select(
         F.col("id").alias("activity_id"), week_start("start_date").alias("start_week")
     )
-    out = conform_samples(samples).join(weeks, "activity_id", "left")
+    return conform_samples(samples).join(weeks, "activity_id", "left")
+
+
+def write_weeked_samples(rows: DataFrame, path: str) -> None:
+    """Write rows that carry ``start_week``, replacing only the weeks they hold."""
+    out = rows
     (
         out.repartition("start_week", "activity_id", F.floor(F.col("time") / F.lit(WRITE_CHUNK_SECONDS)))
         .write.mode("overwrite")
