@@ -15,12 +15,11 @@ week-bounded reports prune folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wattweek.functions.weeks import week_start
-from wattweek.sources.schemas import ACTIVITY_SCHEMA, CHANNEL_FIELDS, SAMPLE_SCHEMA
+from wattweek.sources.schemas import ACTIVITY_SCHEMA, CHANNEL_FIELDS
 
 
 def conform_samples(samples: DataFrame) -> DataFrame:
@@ -105,18 +104,11 @@ def with_start_week(samples: DataFrame, activities: DataFrame) -> DataFrame:
 
 def write_weeked_samples(rows: DataFrame, path: str) -> None:
     """Write rows that carry ``start_week``, replacing only the weeks they hold."""
-    out = rows
     (
-        out.repartition("start_week", "activity_id", F.floor(F.col("time") / F.lit(WRITE_CHUNK_SECONDS)))
+        rows.repartition("start_week", "activity_id", F.floor(F.col("time") / F.lit(WRITE_CHUNK_SECONDS)))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("start_week")
         .parquet(path)
     )
-
-
-def read_samples_by_week(spark: SparkSession, path: str) -> DataFrame:
-    """A week-partitioned sample store with its ``start_week`` column."""
-    schema = T.StructType([*SAMPLE_SCHEMA.fields, T.StructField("start_week", T.DateType())])
-    return spark.read.schema(schema).parquet(path)
