@@ -7,7 +7,12 @@ with the Spark result.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.sql import types as T
+
 from wattweek.sources.payload_sql import CHANNEL_TYPES, checked, decoded
+from wattweek.sources.schemas import ACTIVITY_FIELDS
 
 _ISO = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$'"
 
@@ -243,8 +248,6 @@ FROM s"""
 
 
 def _duck_type(dtype) -> object:
-    from pyspark.sql import types as T
-
     if isinstance(dtype, T.StructType):
         return {f.name: _duck_type(f.dataType) for f in dtype.fields}
     if isinstance(dtype, T.ArrayType):
@@ -259,10 +262,6 @@ def _duck_type(dtype) -> object:
 
 
 def _upsert_sql() -> str:
-    import json
-
-    from wattweek.sources.schemas import ACTIVITY_FIELDS
-
     spec = json.dumps({n: _duck_type(t) for n, t in ACTIVITY_FIELDS})
     names = [n for n, _ in ACTIVITY_FIELDS]
     differs = " OR ".join(
