@@ -38,21 +38,25 @@ def enriched_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Energy per Monday-based UTC week over all history, ascending by week."""
     configure(spark)
     return reports.weekly_energy(tables.activities(spark, root))
 
 
 def weekly_energy_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """Energy per week for activities in the 12-week lookback."""
     _, a, as_of = _stores(spark, root)
     return reports.weekly_energy_lookback(a, as_of, 12)
 
 
 def weekly_energy_by_athlete(spark: SparkSession, root: str) -> DataFrame:
+    """Energy per athlete and week over all history."""
     configure(spark)
     return reports.weekly_energy_by_athlete(tables.activities(spark, root))
 
 
 def weekly_power_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds and hours per week and power zone over the 12-week lookback."""
     s, a, as_of = _stores(spark, root)
     return reports.weekly_power_zones(s, a, as_of, 12)
 
@@ -64,41 +68,49 @@ def weekly_power_zones_24(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_hr_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds and hours per week and heart-rate zone over the 12-week lookback."""
     s, a, as_of = _stores(spark, root)
     return reports.weekly_hr_zones(s, a, as_of, 12)
 
 
 def weekly_power_zones_by_athlete(spark: SparkSession, root: str) -> DataFrame:
+    """Power-zone time per athlete, week and zone over the 12-week lookback."""
     s, a, as_of = _stores(spark, root)
     return reports.weekly_power_zones_by_athlete(s, a, as_of, 12)
 
 
 def weekly_hr_zones_by_athlete(spark: SparkSession, root: str) -> DataFrame:
+    """Heart-rate-zone time per athlete, week and zone over the 12-week lookback."""
     s, a, as_of = _stores(spark, root)
     return reports.weekly_hr_zones_by_athlete(s, a, as_of, 12)
 
 
 def weekly_power_zones_by_sport(spark: SparkSession, root: str) -> DataFrame:
+    """Power-zone time per sport type, week and zone over the 12-week lookback."""
     s, a, as_of = _stores(spark, root)
     return reports.weekly_power_zones_by_sport(s, a, as_of, 12)
 
 
 def weekly_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Energy, power-zone hours and heart-rate-zone hours on one week axis (12 weeks)."""
     s, a, as_of = _stores(spark, root)
     return reports.weekly_distributions(s, a, as_of, 12)
 
 
 def latest_power_week(spark: SparkSession, root: str) -> DataFrame:
+    """The newest week with power data in a one-week lookback."""
     s, a, as_of = _stores(spark, root)
     return reports.latest_power_week(s, a, as_of)
 
 
 def latest_week_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Power and heart-rate zone time of the latest power week."""
     s, a, as_of = _stores(spark, root)
     return reports.latest_week_distributions(s, a, as_of)
 
 
 def athlete_latest_week_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Each athlete's zone time in that athlete's own latest power week."""
     s, a, as_of = _stores(spark, root)
     return reports.athlete_latest_week_distributions(s, a, as_of)
 
@@ -110,21 +122,25 @@ def week_distributions_for_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def power_weeks_desc(spark: SparkSession, root: str) -> DataFrame:
+    """Every week with power data, newest first, with its position."""
     s, a, _ = _stores(spark, root)
     return reports.power_weeks_desc(s, a)
 
 
 def zone_time_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All-history seconds and hours in each power and heart-rate zone."""
     s, a, _ = _stores(spark, root)
     return reports.zone_time_totals(s, a)
 
 
 def activity_zone_time(spark: SparkSession, root: str) -> DataFrame:
+    """Power and heart-rate zone time of every stored activity."""
     s, a, _ = _stores(spark, root)
     return reports.activity_zone_time(s, a)
 
 
 def weekly_zone_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each zone's share of a week's measured time (12-week lookback)."""
     s, a, as_of = _stores(spark, root)
     return reports.weekly_zone_shares(s, a, as_of, 12)
 
@@ -136,6 +152,7 @@ def three_zone_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_zones_local_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly energy and zone seconds on each activity's local calendar."""
     s, a, _ = _stores(spark, root)
     return reports.weekly_zones_local_week(s, a)
 
@@ -146,21 +163,25 @@ def weekly_zones_local_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sample sets whose activity record was never committed."""
     s, a, _ = _stores(spark, root)
     return quality.orphan_samples(s, a)
 
 
 def activities_without_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Stored activities with no stored samples."""
     s, a, _ = _stores(spark, root)
     return quality.activities_without_samples(a, s)
 
 
 def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Sample keys stored more than once, with the number of distinct rows."""
     configure(spark)
     return quality.duplicate_samples(tables.samples(spark, root))
 
 
 def channel_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per activity, the rows and non-null count of every channel."""
     configure(spark)
     return quality.channel_coverage(tables.samples(spark, root))
 
@@ -172,16 +193,19 @@ def recording_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_week_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Activities with samples outside the week they started in."""
     s, a, _ = _stores(spark, root)
     return quality.cross_week_activities(s, a)
 
 
 def energy_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded energy against the energy summed from power samples."""
     s, a, _ = _stores(spark, root)
     return quality.energy_reconciliation(s, a)
 
 
 def activity_sample_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per activity, sample count, time span and power and heart-rate summary."""
     s, a, _ = _stores(spark, root)
     return quality.activity_sample_summary(s, a)
 
@@ -192,41 +216,49 @@ def activity_sample_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sport_weekly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly count, moving hours, distance and energy per sport."""
     configure(spark)
     return training.sport_weekly_volume(tables.activities(spark, root))
 
 
 def estimated_power_share(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly energy from measured and estimated power, and the estimated share."""
     configure(spark)
     return training.estimated_power_share(tables.activities(spark, root))
 
 
 def power_hr_efficiency_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean power over mean heart rate (12-week lookback)."""
     s, a, as_of = _stores(spark, root)
     return training.power_hr_efficiency_weekly(s, a, as_of, 12)
 
 
 def weekly_power_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate weekly power quantiles over the 12-week lookback."""
     s, a, as_of = _stores(spark, root)
     return training.weekly_power_quantiles_approx(s, a, as_of, 12)
 
 
 def weekly_hr_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate weekly heart-rate quantiles over the 12-week lookback."""
     s, a, as_of = _stores(spark, root)
     return training.weekly_hr_quantiles_approx(s, a, as_of, 12)
 
 
 def weekly_active_athletes_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct active athletes per week."""
     configure(spark)
     return training.weekly_active_athletes_approx(tables.activities(spark, root))
 
 
 def power_hr_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly least-squares power versus heart rate and temperature per athlete."""
     s, a, _ = _stores(spark, root)
     return training.power_hr_curve(s, a)
 
 
 def zone_mix_energy_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each power zone's weekly share with weekly energy (24 weeks)."""
     s, a, as_of = _stores(spark, root)
     return training.zone_mix_energy_correlation(s, a, as_of, 24)
 
@@ -243,21 +275,25 @@ def optimal_zone_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_activities(spark: SparkSession, root: str) -> DataFrame:
+    """The activity store under the declared 54-field schema."""
     configure(spark)
     return tables.activities(spark, root)
 
 
 def scan_samples(spark: SparkSession, root: str) -> DataFrame:
+    """The sample store under the declared sample schema."""
     configure(spark)
     return tables.samples(spark, root)
 
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    """The ingest cursor: newest stored start, or the default when empty."""
     configure(spark)
     return ingest.high_water_mark(tables.activities(spark, root))
 
 
 def high_water_mark_by_athlete(spark: SparkSession, root: str) -> DataFrame:
+    """One ingest cursor and activity count per athlete."""
     configure(spark)
     return ingest.high_water_mark_by_athlete(tables.activities(spark, root))
 
@@ -269,32 +305,38 @@ def parse_activity_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_activity_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every listed activity with its version count."""
     configure(spark)
     return feed_ops.dedupe_activity_feed(tables.feed(spark, root))
 
 
 def activities_after(spark: SparkSession, root: str) -> DataFrame:
+    """Listed activities whose current version starts after the cursor."""
     configure(spark)
     return ingest.activities_after(tables.activities(spark, root), tables.feed(spark, root))
 
 
 def missed_late_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Unstored listed activities a start-time cursor can never pick up."""
     configure(spark)
     return ingest.missed_late_uploads(tables.activities(spark, root), tables.feed(spark, root))
 
 
 def activity_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Channel arrays of each activity listed after the cursor."""
     configure(spark)
     after = ingest.activities_after(tables.activities(spark, root), tables.feed(spark, root))
     return payload_ops.activity_channels(tables.payloads(spark, root), after)
 
 
 def channels_to_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Sample rows decoded from the latest payload of every activity."""
     configure(spark)
     return payload_ops.channels_to_samples(tables.payloads(spark, root))
 
 
 def validate_channel_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The status of every landed channel payload."""
     configure(spark)
     return payload_ops.validate_channel_payloads(tables.payloads(spark, root))
 
