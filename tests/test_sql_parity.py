@@ -19,6 +19,7 @@ CASES = {
     "weekly_power_zones_by_athlete": report_sql.WEEKLY_POWER_ZONES_BY_ATHLETE_SQL,
     "weekly_hr_zones_by_athlete": report_sql.WEEKLY_HR_ZONES_BY_ATHLETE_SQL,
     "weekly_power_zones_by_sport": report_sql.WEEKLY_POWER_ZONES_BY_SPORT_SQL,
+    "weekly_power_zones_by_trainer": report_sql.WEEKLY_POWER_ZONES_BY_TRAINER_SQL,
     "weekly_distributions": report_sql.WEEKLY_DISTRIBUTIONS_SQL,
     "latest_power_week": report_sql.LATEST_POWER_WEEK_SQL,
     "latest_week_distributions": report_sql.LATEST_WEEK_DISTRIBUTIONS_SQL,

@@ -91,6 +91,12 @@ def weekly_power_zones_by_sport(spark: SparkSession, root: str) -> DataFrame:
     return reports.weekly_power_zones_by_sport(s, a, as_of, 12)
 
 
+def weekly_power_zones_by_trainer(spark: SparkSession, root: str) -> DataFrame:
+    """Power-zone time per trainer flag, week and zone over the 12-week lookback."""
+    s, a, as_of = _stores(spark, root)
+    return reports.weekly_power_zones_by_trainer(s, a, as_of, 12)
+
+
 def weekly_distributions(spark: SparkSession, root: str) -> DataFrame:
     """Energy, power-zone hours and heart-rate-zone hours on one week axis (12 weeks)."""
     s, a, as_of = _stores(spark, root)

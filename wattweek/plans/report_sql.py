@@ -49,11 +49,11 @@ def _enriched(weeks: int | None) -> str:
     where = "" if weeks is None else f"WHERE start_date AT TIME ZONE 'UTC' >= {_cutoff(weeks)}"
     return f"""
 a AS (
-  SELECT id, struct_extract(athlete, 'id') AS athlete_id, sport_type, start_date, utc_offset
+  SELECT id, struct_extract(athlete, 'id') AS athlete_id, sport_type, trainer, start_date, utc_offset
   FROM activities {where}
 ),
 e AS (
-  SELECT s.*, a.athlete_id, a.sport_type, a.utc_offset,
+  SELECT s.*, a.athlete_id, a.sport_type, a.trainer, a.utc_offset,
          a.start_date + to_seconds(s.time) AS ts,
          CAST({_POWER_INDEX} AS INTEGER) AS power_zone_index,
          CAST({_HR_INDEX} AS INTEGER) AS hr_zone_index
@@ -133,6 +133,7 @@ GROUP BY 1, 2, 3"""
 WEEKLY_POWER_ZONES_BY_ATHLETE_SQL = _keyed("power_zone_index", "athlete_id")
 WEEKLY_HR_ZONES_BY_ATHLETE_SQL = _keyed("hr_zone_index", "athlete_id")
 WEEKLY_POWER_ZONES_BY_SPORT_SQL = _keyed("power_zone_index", "sport_type")
+WEEKLY_POWER_ZONES_BY_TRAINER_SQL = _keyed("power_zone_index", "trainer")
 
 WEEKLY_DISTRIBUTIONS_SQL = f"""
 {_series(12, "")}

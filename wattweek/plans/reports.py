@@ -228,6 +228,15 @@ def weekly_power_zones_by_sport(
     )
 
 
+def weekly_power_zones_by_trainer(
+    samples: DataFrame, activities: DataFrame, as_of=None, weeks: int = 12
+) -> DataFrame:
+    """Power-zone time per week and zone, split into indoor (trainer) and outdoor riding."""
+    return _keyed_zones(
+        samples, activities, F.col("trainer"), "trainer", "power_zone_index", as_of, weeks
+    )
+
+
 def _series_counts(
     enriched: DataFrame,
     keys: Sequence[str | Column] = (),
