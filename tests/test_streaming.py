@@ -135,6 +135,12 @@ def test_stream_ingest_waits_for_payload_and_restarts_cleanly(spark, scratch_dir
     jobs.stream_ingest(spark, landing, store, out, ckpt)
     first = sorted((r.activity_id, r.sample_rows) for r in jobs.ingest_result(spark, out).collect())
     assert first == [(30, 2)]
+    # A batch that appended the record of 31 and stopped before listing it.
+    from wattweek.sources.feed import current_records
+    from wattweek.sources.sinks import append_activities
+
+    stopped = current_records(_feed_frame(spark, [(t, 7, record(31, start="2024-02-20T10:00:00Z"))]))
+    append_activities(stopped, tables.table_path(store, "activities"))
     land(_payload_frame(spark, [(31, t, payload(time=[0, 1, 2], watts=[1, 2, 3]))]), landing + "/stream_payloads-2.parquet")
     jobs.stream_ingest(spark, landing, store, out, ckpt)
     jobs.stream_ingest(spark, landing, store, out, ckpt)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,6 +142,7 @@ INGEST_RESULT_SCHEMA = T.StructType(
         T.StructField("activity_id", T.LongType()),
         T.StructField("start_date", T.TimestampType()),
         T.StructField("sample_rows", T.LongType()),
+        T.StructField("committed", T.BooleanType()),
     ]
 )
 
@@ -170,8 +172,11 @@ def stream_ingest(
     """Move landed records and payloads into the store by activity id.
 
     An id is committed once it has a valid record and a payload, whatever
-    its start time, so late uploads are included. Ids stored before are left
-    alone. Samples are written before the record; an id whose payload has
+    its start time, so late uploads are included. Ids stored before the
+    stream first started are left alone (the set is fixed in
+    ``<out>/initial_ids``); ids this stream committed are recomputed when news
+    of them lands, their samples replaced and their record appended only
+    once. Samples are written before the record; an id whose payload has
     unequal channel lengths goes to ``<out>/quarantine`` instead, and feed
     rows that cannot be used go to ``<out>/quarantine_records`` with a reason.
     Committed ids are listed in ``<out>/committed``.
@@ -188,6 +193,17 @@ def stream_ingest(
         payload_stream.select("activity_id"), allowMissingColumns=True
     )
 
+    initial_path = f"{out}/initial_ids"
+
+    def initial_ids() -> DataFrame:
+        """Ids stored when the stream first started, fixed once for all batches."""
+        try:
+            return spark.read.parquet(initial_path)
+        except AnalysisException:
+            stored = scan_activities(spark, acts_path).select(F.col("id").alias("activity_id"))
+            stored.write.mode("overwrite").parquet(initial_path)
+            return spark.read.parquet(initial_path)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(
             batch.where(F.col("status").isNotNull() & (F.col("status") != STATUS_OK)).select(
@@ -197,14 +213,16 @@ def stream_ingest(
             batch_id,
         )
         touched = batch.where(F.col("activity_id").isNotNull()).select("activity_id").distinct()
-        stored = scan_activities(spark, acts_path).select(F.col("id").alias("activity_id"))
-        fresh = touched.join(stored, "activity_id", "left_anti")
-        wanted = fresh.withColumnRenamed("activity_id", "id")
+        # Ids stored before the stream started are left alone; ids this stream
+        # committed are recomputed, so a replayed batch or a newer payload
+        # gives the same rows as one clean pass.
+        candidates = touched.join(initial_ids(), "activity_id", "left_anti")
+        wanted = candidates.withColumnRenamed("activity_id", "id")
         records = latest_versions(
             valid_records(feed_all).join(wanted, "id", "left_semi")
         ).withColumnRenamed("id", "activity_id")
         chosen = with_status(
-            latest_payloads(payloads_all.join(fresh, "activity_id", "left_semi"))
+            latest_payloads(payloads_all.join(candidates, "activity_id", "left_semi"))
         )
         ready = records.join(
             chosen.select("activity_id", "payload", "status", "time_length"), "activity_id"
@@ -225,14 +243,18 @@ def stream_ingest(
             .transform(with_status)
         )
         write_samples(explode_channels(bundles), samples_path)
-        append_activities(
-            commit.withColumnRenamed("activity_id", "id").select(*RECORD_FIELDS), acts_path
-        )
+        stored_now = scan_activities(spark, acts_path).select(F.col("id").alias("activity_id"))
+        first_time = commit.join(stored_now, "activity_id", "left_anti")
+        if not first_time.isEmpty():
+            append_activities(
+                first_time.withColumnRenamed("activity_id", "id").select(*RECORD_FIELDS), acts_path
+            )
         write_batch(
-            commit.select(
+            staged.select(
                 "activity_id",
                 "start_date",
                 F.coalesce(F.col("time_length"), F.lit(0)).cast("bigint").alias("sample_rows"),
+                ok.alias("committed"),
             ),
             f"{out}/committed",
             batch_id,
@@ -242,7 +264,9 @@ def stream_ingest(
 
 
 def ingest_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/committed", INGEST_RESULT_SCHEMA).drop("batch_id")
+    """One row per id the stream committed, from the newest batch that decided it."""
+    decided = latest_per_key(read_batches(spark, f"{out}/committed", INGEST_RESULT_SCHEMA), "activity_id")
+    return decided.where(F.col("committed")).select("activity_id", "start_date", "sample_rows")
 
 
 # ---------------------------------------------------------------------------
