@@ -153,3 +153,20 @@ def test_stream_ingest_waits_for_payload_and_restarts_cleanly(spark, scratch_dir
     assert spark.read.parquet(out + "/quarantine").select("activity_id").collect()[0][0] == 32
     reasons = [r.reason for r in spark.read.parquet(out + "/quarantine_records").collect()]
     assert reasons == ["bad_json"]
+
+
+def test_rollup_over_many_small_batches_equals_batch(spark, scratch_dir):
+    landing, out, ckpt = scratch_dir + "/landing", scratch_dir + "/out", scratch_dir + "/ckpt"
+    s = fixtures.samples(spark)
+    land(s.where("activity_id in (1, 99)"), landing + "/samples-1.parquet")
+    land(fixtures.activities(spark).where("id in (1, 2)"), landing + "/activities-1.parquet")
+    land(s.where("activity_id = 2 and time < 60"), landing + "/samples-2.parquet")
+    land(s.where("activity_id in (3, 4) or (activity_id = 2 and time >= 60)"), landing + "/samples-3.parquet")
+    land(fixtures.activities(spark).where("id in (3, 4)"), landing + "/activities-2.parquet")
+    jobs.stream_weekly_rollup(
+        spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet",
+        max_files_per_trigger=1,
+    )
+    assert rows_of_spark(jobs.weekly_rollup_result(spark, out)) == batch_rollup(spark, s)
+    state_versions = spark.read.parquet(out + "/weekly_state").select("batch_id").distinct().count()
+    assert state_versions >= 3

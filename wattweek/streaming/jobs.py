@@ -392,6 +392,65 @@ def _current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return latest_per_key(read_batches(spark, path, schema), ["activity_id", FILE])
 
 
+_ROLLUP_KEYS = ["series", "week_start", "zone_index"]
+_DEC = "decimal(38,6)"
+
+ROLLUP_SCHEMA = T.StructType(
+    [
+        T.StructField("series", T.StringType()),
+        T.StructField("week_start", T.DateType()),
+        T.StructField("zone_index", T.IntegerType()),
+        T.StructField("seconds", T.LongType()),
+        T.StructField("energy_sum", T.DecimalType(38, 6)),
+        T.StructField("energy_n", T.LongType()),
+        T.StructField("activities", T.LongType()),
+    ]
+)
+
+
+def _rollup_terms(contributions: DataFrame, negate: bool) -> DataFrame:
+    """Contribution rows as additive rollup terms (negated when superseded).
+
+    Energy is kept as an exact decimal sum with a count of non-null values, so
+    an all-null week can still report null after subtraction.
+    """
+    terms = {
+        "seconds": F.coalesce(F.col("seconds"), F.lit(0).cast("bigint")),
+        "energy_sum": F.coalesce(F.col("energy").cast(_DEC), F.lit(0).cast(_DEC)),
+        "energy_n": F.when(F.col("energy").isNotNull(), 1).otherwise(0).cast("bigint"),
+        "activities": F.when(F.col("series") == SERIES_ENERGY, 1).otherwise(0).cast("bigint"),
+    }
+    return contributions.select(
+        *_ROLLUP_KEYS, *[(-expr if negate else expr).alias(name) for name, expr in terms.items()]
+    )
+
+
+def _sum_terms(df: DataFrame) -> DataFrame:
+    return df.groupBy(*_ROLLUP_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("seconds", "energy_sum", "energy_n", "activities")]
+    )
+
+
+def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    versions = read_batches(spark, path, ROLLUP_SCHEMA)
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
+    newest = versions.agg(F.max("batch_id")).scalar()
+    return versions.where(F.col("batch_id") == newest).drop("batch_id")
+
+
+def _rollup_rows(state: DataFrame) -> DataFrame:
+    """The published weekly rollup from the additive state."""
+    energy = F.col("series") == SERIES_ENERGY
+    return state.where(
+        (energy & (F.col("activities") > 0)) | (~energy & (F.col("seconds") > 0))
+    ).select(
+        *_ROLLUP_KEYS,
+        F.when(~energy, F.col("seconds")).alias("seconds"),
+        F.when(energy & (F.col("energy_n") > 0), F.col("energy_sum").cast("double")).alias("energy"),
+    )
+
+
 def stream_weekly_rollup(
     spark: SparkSession,
     landing: str,
@@ -405,9 +464,15 @@ def stream_weekly_rollup(
     """Keep weekly energy and zone time current as activities and samples land.
 
     Each batch writes the contributions it changed to ``<out>/contributions``
-    and rewrites the small weekly result table ``<out>/weekly``.
+    and updates the rollup incrementally: it adds the new contributions and
+    subtracts the ones they supersede, so a batch costs what it touched, not
+    the whole history. State version ``k`` (``<out>/weekly_state``) is
+    always built from the newest version before ``k``, so a replayed batch
+    rewrites the same version. The published table is ``<out>/weekly``.
     """
     acts_all, samples_all = _landed(spark, landing, acts_pattern, samples_pattern)
+    contributions_path = f"{out}/contributions"
+    state_path = f"{out}/weekly_state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -415,22 +480,39 @@ def stream_weekly_rollup(
         changed = file_contributions(full_s, full_a, True).unionByName(
             file_contributions(delta_s, delta_a, False)
         )
-        write_batch(changed, f"{out}/contributions", batch_id)
+        write_batch(changed, contributions_path, batch_id)
         batch.unpersist()
-        current = _current(spark, f"{out}/contributions", CONTRIBUTION_SCHEMA)
-        rollup_from_contributions(current).coalesce(1).write.mode("overwrite").parquet(
-            f"{out}/weekly"
+        new = read_batches(spark, contributions_path, CONTRIBUTION_SCHEMA).where(
+            F.col("batch_id") == batch_id
+        )
+        past = read_batches(spark, contributions_path, CONTRIBUTION_SCHEMA).where(
+            F.col("batch_id") < batch_id
         )
+        # Superseded: every earlier key of a recomputed activity, and earlier
+        # rows of each (activity, file) key written again now.
+        recomputed = new.where(F.col(FILE) == RECORD_KEY).select("activity_id").distinct()
+        keys = (
+            past.join(recomputed, "activity_id", "left_semi")
+            .select("activity_id", FILE)
+            .unionByName(new.select("activity_id", FILE))
+            .distinct()
+        )
+        superseded = latest_per_key(past.join(keys, ["activity_id", FILE], "left_semi"), ["activity_id", FILE])
+        delta = _rollup_terms(new, False).unionByName(_rollup_terms(superseded, True))
+        base = _latest_version(spark, state_path, before=batch_id)
+        state = _sum_terms(base.unionByName(delta))
+        write_batch(state, state_path, batch_id)
+        _rollup_rows(_latest_version(spark, state_path)).coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/weekly")
 
     stream = _arrivals(spark, landing, acts_pattern, samples_pattern, max_files_per_trigger)
     return _run(stream, checkpoint, handle, available_now)
 
 
 def weekly_rollup_result(spark: SparkSession, out: str) -> DataFrame:
-    current = _current(spark, f"{out}/contributions", CONTRIBUTION_SCHEMA)
-    return rollup_from_contributions(current).where(
-        (F.col("series") == SERIES_ENERGY) | (F.col("seconds") > 0)
-    )
+    """The current weekly rollup from the newest state version."""
+    return _rollup_rows(_latest_version(spark, f"{out}/weekly_state"))
 
 
 ENRICHED_STREAM_COLUMNS = [
