@@ -165,8 +165,9 @@ def test_rollup_over_many_small_batches_equals_batch(spark, scratch_dir):
     land(fixtures.activities(spark).where("id in (3, 4)"), landing + "/activities-2.parquet")
     jobs.stream_weekly_rollup(
         spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet",
-        max_files_per_trigger=1,
+        max_files_per_trigger=1, compact_every=2,
     )
     assert rows_of_spark(jobs.weekly_rollup_result(spark, out)) == batch_rollup(spark, s)
     state_versions = spark.read.parquet(out + "/weekly_state").select("batch_id").distinct().count()
     assert state_versions >= 3
+    assert spark.read.parquet(out + "/contributions_snapshot").select("batch_id").distinct().count() >= 1

@@ -35,7 +35,14 @@ from wattweek.sources.payloads import explode_channels, latest_payloads, with_st
 from wattweek.sources.schemas import ACTIVITY_SCHEMA, FEED_SCHEMA, PAYLOADS_SCHEMA, SAMPLE_SCHEMA
 from wattweek.sources.sinks import append_activities, write_samples
 from wattweek.sources.store import scan_activities
-from wattweek.streaming.landing import latest_per_key, read_batches, read_landing, write_batch
+from wattweek.streaming.landing import (
+    latest_per_key,
+    read_batches,
+    read_compacted,
+    read_landing,
+    write_batch,
+    write_snapshot,
+)
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
@@ -460,6 +467,7 @@ def stream_weekly_rollup(
     samples_pattern: str = "samples*.parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 20,
 ):
     """Keep weekly energy and zone time current as activities and samples land.
 
@@ -469,6 +477,9 @@ def stream_weekly_rollup(
     the whole history. State version ``k`` (``<out>/weekly_state``) is
     always built from the newest version before ``k``, so a replayed batch
     rewrites the same version. The published table is ``<out>/weekly``.
+    Every ``compact_every`` batches the current contributions are written as
+    a snapshot, so finding superseded rows reads the snapshot and the batches
+    after it instead of every batch.
     """
     acts_all, samples_all = _landed(spark, landing, acts_pattern, samples_pattern)
     contributions_path = f"{out}/contributions"
@@ -485,9 +496,7 @@ def stream_weekly_rollup(
         new = read_batches(spark, contributions_path, CONTRIBUTION_SCHEMA).where(
             F.col("batch_id") == batch_id
         )
-        past = read_batches(spark, contributions_path, CONTRIBUTION_SCHEMA).where(
-            F.col("batch_id") < batch_id
-        )
+        past = read_compacted(spark, contributions_path, CONTRIBUTION_SCHEMA, before=batch_id)
         # Superseded: every earlier key of a recomputed activity, and earlier
         # rows of each (activity, file) key written again now.
         recomputed = new.where(F.col(FILE) == RECORD_KEY).select("activity_id").distinct()
@@ -505,6 +514,9 @@ def stream_weekly_rollup(
         _rollup_rows(_latest_version(spark, state_path)).coalesce(1).write.mode(
             "overwrite"
         ).parquet(f"{out}/weekly")
+        if (batch_id + 1) % compact_every == 0:
+            everything = read_compacted(spark, contributions_path, CONTRIBUTION_SCHEMA, before=batch_id + 1)
+            write_snapshot(latest_per_key(everything, ["activity_id", FILE]), contributions_path, batch_id)
 
     stream = _arrivals(spark, landing, acts_pattern, samples_pattern, max_files_per_trigger)
     return _run(stream, checkpoint, handle, available_now)
