@@ -182,3 +182,35 @@ def test_stopped_replace_is_finished_by_the_next_run(spark, scratch_dir):
     ids = sorted(r.id for r in scan_activities(spark, tables.table_path(scratch_dir, "activities")).collect())
     assert ids == [1, 2, 3]
     assert not finish_pending_replace(spark, scratch_dir)
+
+
+def test_missed_late_uploads_and_cursor_listing(spark):
+    import datetime as dt
+
+    from wattweek.plans.ingest import activities_after, missed_late_uploads
+
+    acts = fixtures.activities(spark)
+    t = dt.datetime(2024, 1, 20, 12, 0)
+    feed = feed_rows(spark, [
+        (t, 7, record(40, start="2024-01-10T12:00:00Z")),
+        (t, 7, record(41, start="2024-01-18T12:00:00Z")),
+        (t, 7, record(2)),
+    ])
+    late = {r.id: r.lag_hours for r in missed_late_uploads(acts, feed).collect()}
+    assert late == {40: 240.0}
+    # Stored ids are not excluded from the listing: id 2 is relisted with a
+    # start after the cursor.
+    after = sorted(r.id for r in activities_after(acts, feed).collect())
+    assert after == [2, 41]
+
+
+def test_energy_reconciliation_ratio(spark):
+    from wattweek.operators.quality import energy_reconciliation
+
+    acts = fixtures.activities(spark).withColumn(
+        "kilojoules", F.when(F.col("id") == 3, F.lit(0.0)).otherwise(F.col("kilojoules"))
+    )
+    got = {r.id: (r.sample_kj, r.ratio) for r in energy_reconciliation(fixtures.samples(spark), acts).collect()}
+    assert got[1] == (0.2, 0.2 / 50.0)
+    assert got[3] == (0.2, None)
+    assert 4 not in got

@@ -150,3 +150,16 @@ def test_all_history_keyed_zones_match_lookback_path(spark):
     wide = reports.weekly_power_zones_by_athlete(s, a, fixtures.AS_OF, 52).collect()
     all_history = reports.weekly_power_zones_by_athlete(s, a, None, None).collect()
     assert sorted(map(tuple, wide)) == sorted(map(tuple, all_history))
+
+
+def test_week_distributions_for_a_chosen_week(spark):
+    out = reports.week_distributions_for_week(
+        fixtures.samples(spark), fixtures.activities(spark), "2024-01-15"
+    )
+    got = sorted(((r.series, r.zone_index, r.value) for r in out.collect()), key=repr)
+    # Activity 4 starts that week without energy; activity 3's second sample
+    # and activity 4's sample fall in it.
+    assert ("energy", None, None) in got
+    hr = sorted((z, round(v * 3600)) for s, z, v in got if s == "heartrate")
+    assert hr == [(2, 1), (3, 1)]
+    assert [g for g in got if g[0] == "power"] == []
