@@ -214,3 +214,29 @@ def test_energy_reconciliation_ratio(spark):
     assert got[1] == (0.2, 0.2 / 50.0)
     assert got[3] == (0.2, None)
     assert 4 not in got
+
+
+def test_failed_sync_leaves_reports_untouched(spark, scratch_dir):
+    import datetime as dt
+
+    import pytest
+
+    from wattweek.plans.stages import daily_refresh
+
+    _store(spark, scratch_dir)
+    t = dt.datetime(2024, 2, 2)
+    feed = feed_rows(spark, [(t, 7, record(20, start="2024-01-20T10:00:00Z"))])
+    payloads = spark.createDataFrame(
+        [(20, t, payload(time=[0, 1], watts=[150, 200]))],
+        "activity_id bigint, received_at timestamp, payload string",
+    )
+    reports_dir = scratch_dir + "/reports"
+    daily_refresh(spark, scratch_dir, feed, payloads, reports_dir).collect()
+    before = {n: sorted(spark.read.parquet(f"{reports_dir}/{n}").inputFiles())
+              for n in ("weekly_energy", "weekly_distributions", "latest_week")}
+    # A landed listing that fails while it is read, made up for the test.
+    broken = feed.withColumn("record", F.raise_error(F.lit("listing unreadable")).cast("string"))
+    with pytest.raises(Exception):
+        daily_refresh(spark, scratch_dir, broken, payloads, reports_dir)
+    after = {n: sorted(spark.read.parquet(f"{reports_dir}/{n}").inputFiles()) for n in before}
+    assert after == before
