@@ -61,3 +61,15 @@ def test_activity_store_json_round_trip_keeps_nulls(spark, scratch_dir):
     back = scan_activities(spark, scratch_dir + "/acts", "json")
     assert back.schema.simpleString() == acts.schema.simpleString()
     assert sorted(back.collect(), key=lambda r: r.id) == sorted(acts.collect(), key=lambda r: r.id)
+
+
+def test_relayout_merges_into_existing_week(spark, scratch_dir):
+    s, a = fixtures.samples(spark), fixtures.activities(spark)
+    target = scratch_dir + "/by_week"
+    relayout_samples_by_week(spark, s.where("activity_id = 2"), a, target)
+    out = {
+        (r.start_week.isoformat(), r.activity_id): r.rows
+        for r in relayout_samples_by_week(spark, s.where("activity_id = 3"), a, target).collect()
+    }
+    # Activities 2 and 3 both start in the week of 2024-01-08.
+    assert out == {("2024-01-08", 2): 5, ("2024-01-08", 3): 2}
