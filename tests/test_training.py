@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures
@@ -13,17 +14,21 @@ from wattweek.operators.enrich import enrich
 from wattweek.plans import jobs, reports, tables, training
 
 
-def test_weekly_quantiles_are_within_rank_tolerance(spark):
+@pytest.mark.parametrize(
+    "job, column",
+    [("weekly_power_quantiles_approx", "watts"), ("weekly_hr_quantiles_approx", "heartrate")],
+)
+def test_weekly_quantiles_are_within_rank_tolerance(spark, job, column):
     root = os.path.join(data_root(), "sf0.01")
-    got = {r.week_start: r for r in jobs.weekly_power_quantiles_approx(spark, root).collect()}
+    got = {r.week_start: r for r in getattr(jobs, job)(spark, root).collect()}
     acts = tables.activities(spark, root)
     rows = enrich(tables.samples(spark, root), acts, reports.newest_start(acts), 12)
-    exact = rows.where(F.col("watts").isNotNull()).select(
-        week_start("ts").alias("week_start"), "watts"
+    exact = rows.where(F.col(column).isNotNull()).select(
+        week_start("ts").alias("week_start"), column
     ).toPandas()
     assert set(got) == set(exact["week_start"])
     for week, grp in exact.groupby("week_start"):
-        values = np.sort(grp["watts"].to_numpy())
+        values = np.sort(grp[column].to_numpy())
         n = len(values)
         row = got[week]
         assert row.n == n
