@@ -63,6 +63,12 @@ def test_enriched_stream_waits_for_record(spark, scratch_dir):
     jobs.stream_enriched_samples(spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet")
     jobs.stream_enriched_samples(spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet")
     assert jobs.enriched_stream_result(spark, out).count() == 10
+    # A later samples file of an activity whose record is already there.
+    land(fixtures.samples(spark, [(3, 2, 500, 100)]), landing + "/samples-2.parquet")
+    jobs.stream_enriched_samples(spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet")
+    result = jobs.enriched_stream_result(spark, out)
+    assert result.count() == 11
+    assert result.where("activity_id = 3 and time = 2").first().power_zone_index == 7
 
 
 def test_rollup_counts_a_file_once_when_a_recompute_sees_it_early(spark, scratch_dir):
