@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -128,26 +128,6 @@ def _loaded(content: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(parse_ranks(content), pattern)
 
 
-def _encode_batches(batches: Iterator[pd.DataFrame], ranks: bytes, pattern: str) -> Iterator[pd.DataFrame]:
-    bpe = _loaded(ranks, pattern)
-    for batch in batches:
-        ids = [bpe.encode(text or "") for text in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
-
-
-def _digest_batches(batches: Iterator[pd.DataFrame], ranks: bytes, pattern: str) -> Iterator[pd.DataFrame]:
-    bpe = _loaded(ranks, pattern)
-    for batch in batches:
-        yield pd.DataFrame(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": [len(ids) // 4 for ids in batch["ids"]],
-                "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in batch["ids"]],
-                "decoded_sha256": [hashlib.sha256(bpe.decode(ids)).hexdigest() for ids in batch["ids"]],
-            }
-        )
-
-
 def encode_documents(documents: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
     """(doc_id, ids) for every row of ``documents`` (doc_id, text).
 
@@ -155,16 +135,25 @@ def encode_documents(documents: DataFrame, ranks: bytes, pattern: str = PATTERN)
     little-endian unsigned 32-bit integers, without special tokens. A null or empty
     text has no ids. Repeated rows and null ids are kept; other columns are ignored.
     """
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids binary"
-    return documents.select("doc_id", "text").mapInPandas(
-        partial(_encode_batches, ranks=ranks, pattern=pattern), schema
-    )
+
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        bpe = _loaded(ranks, pattern)
+        return pd.Series([bpe.encode(text or "") for text in texts], dtype=object)
+
+    return documents.select("doc_id", encode("text").alias("ids"))
 
 
 def digest_encoded(encoded: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of rows (doc_id, ids): decodes every row."""
-    schema = (
-        f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, "
-        "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
-    return encoded.mapInPandas(partial(_digest_batches, ranks=ranks, pattern=pattern), schema)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(column: pd.Series) -> pd.DataFrame:
+        bpe = _loaded(ranks, pattern)
+        rows = [
+            (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest())
+            for ids in column
+        ]
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encoded.select("doc_id", digest("ids").alias("digest")).select("doc_id", "digest.*")

@@ -12,8 +12,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattweek.llm import byte_bpe, licenses, mixing, token_counts, url_filter
-from wattweek.llm.storage import read_table
+from wattweek.llm import (
+    byte_bpe,
+    embedding_join,
+    language_id,
+    licenses,
+    mixing,
+    near_duplicates,
+    nearest,
+    quality,
+    token_counts,
+    url_filter,
+)
+from wattweek.llm.storage import in_training_fold, read_table
 
 #: Sites and directories to block or allow; the longest one that covers a url decides.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -25,12 +36,40 @@ def tokenizer_file(name: str) -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's links to others with a cosine of at least 0.95, and its group."""
+    return embedding_join.link_embeddings(read_table(spark, root, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every one whose id is divisible by 100."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def filtered_urls(spark: SparkSession, root: str) -> DataFrame:
     """Every page with its host, path and the verdict of the url rules."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_filter.filter_urls(read_table(spark, root, "pages"), rules)
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score and class, and whether its fold was held out of training."""
+    documents = read_table(spark, root, "documents")
+    model = quality.fit(documents, read_table(spark, root, "labels"))
+    scored = quality.score_documents(documents, model)
+    return scored.select(
+        "doc_id", (~in_training_fold()).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, and whether its fold was held out of training."""
+    documents = read_table(spark, root, "documents")
+    found = language_id.identify_documents(documents, language_id.fit(documents))
+    return found.select("doc_id", (~in_training_fold()).alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     definition = tokenizer_file("byte_bpe_50k.json").decode()
@@ -56,6 +95,11 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies: 85 % of their three-word shingles in common."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
