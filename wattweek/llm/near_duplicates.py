@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattweek.llm.bloom import possibly_listed
 from wattweek.llm.components import Forest, connected_components
 from wattweek.llm.minhash import SIZE, shingles, superminhash
 from wattweek.llm.storage import staged
@@ -115,8 +116,9 @@ def candidate_groups(nodes: DataFrame, least: float) -> DataFrame:
     keys = [F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)]
     banded = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = shared.select("bucket", F.ceil(F.col("n") / CHUNK_NODES).alias("chunks"))
-    members = staged(_chunk_pairs(banded.join(shared, "bucket"), "chunks").join(nodes, "node"))
+    shared = staged(shared.select("bucket", F.ceil(F.col("n") / CHUNK_NODES).alias("chunks")))
+    likely = possibly_listed(banded, shared, "bucket", shared.count())
+    members = staged(_chunk_pairs(likely.join(shared, "bucket"), "chunks").join(nodes, "node"))
     tasks = max(1, members.count() // TASK_NODES)
     links = members.groupBy(F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(tasks)).alias("task")).applyInPandas(
         lambda rows: _connect_similar(rows, least), "a binary, b binary"
@@ -143,7 +145,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     nodes = staged(nodes)
     groups = staged(candidate_groups(nodes.select("node", "signature"), least))
 
-    texts = filled.join(groups, "node").groupBy("root", "node").agg(
+    likely = possibly_listed(filled.select("node", "text", "signature"), groups, "node", groups.count())
+    texts = likely.join(groups, "node").groupBy("root", "node").agg(
         F.first("text").alias("text"), F.first("signature").alias("signature")
     )
     texts = staged(texts)

@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Each block is one 64-bit word; entries share a block four by four.
-ENTRIES_PER_BLOCK = 4
-BITS_PER_ENTRY = 4
-#: At most 2^20 blocks (8 MB) are broadcast; a longer list only lets more false positives through.
-MAX_BLOCKS = 1 << 20
+from wattweek.llm.bloom import possibly_listed
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -43,27 +39,6 @@ def possible_entries(host: Column, path: Column, labels: int, directories: int)
     return F.flatten(F.transform(sites, lambda s: F.transform(starts, lambda p: F.concat(s, p))))
 
 
-def _block(entry: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(entry), F.lit(blocks))
-
-
-def _bits(entry: Column) -> Column:
-    """The entry's bits within its block."""
-    spread = F.xxhash64(entry, F.lit(1))
-    bits = F.lit(0).cast("long")
-    for i in range(BITS_PER_ENTRY):
-        place = F.shiftrightunsigned(spread, 6 * i).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return bits
-
-
-def blocked_bloom_filter(entries: DataFrame, blocks: int) -> DataFrame:
-    """(block, set_bits) of the listed entries; blocks without entries are left out."""
-    return entries.groupBy(_block(F.col("rule"), blocks).alias("block")).agg(
-        F.bit_or(_bits(F.col("rule"))).alias("set_bits")
-    )
-
-
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages`` (page_id, url).
 
@@ -86,12 +61,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     if not listed.n:
         return judged.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-    blocks = min(MAX_BLOCKS, -(-listed.n // ENTRIES_PER_BLOCK))
-    bloom = F.broadcast(blocked_bloom_filter(rules, blocks))
     entries = possible_entries(F.col("host"), F.col("path"), listed.labels, listed.directories)
     possible = judged.select("host", "path", F.explode(entries).alias("rule"))
-    hits = possible.withColumn("block", _block(F.col("rule"), blocks)).join(bloom, "block")
-    hits = hits.where(F.col("set_bits").bitwiseAND(_bits(F.col("rule"))) == _bits(F.col("rule")))
+    hits = possibly_listed(possible, rules, "rule", listed.n)
     site_length = F.length(F.substring_index("rule", "/", 1))
     decided = hits.join(rules, "rule").groupBy("host", "path").agg(
         F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), site_length)).alias("decision")
