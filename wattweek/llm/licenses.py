@@ -58,6 +58,16 @@ def word_bigrams(text: Column) -> Column:
     return _let(words, pairs)
 
 
+def telling_words(bigrams: list[str], least: float) -> set[str]:
+    """Words of which every text that matches a template has at least one.
+
+    A match shares at least the part ``least`` of the template's bigrams, so it has one
+    out of any set that is larger than the rest; the longest words make the rarest set.
+    """
+    missing = int(len(bigrams) * (1 - least) + 1e-9)
+    return set(sorted((max(b.split(" "), key=len) for b in bigrams), key=len)[-missing - 1 :])
+
+
 def scan_licenses(
     documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -81,9 +91,8 @@ def scan_licenses(
     text = F.coalesce("text", F.lit(""))
     lines = F.split(text, r"\r?\n")
     paragraphs = F.filter(F.split(text, r"\r?\n[ \t]*\r?\n"), lambda p: p.contains("\n"))
-    # A word has at least one character and a bigram begins at each word but the last, so
-    # lengths alone discard what is too short, and counts of spaces most of what is too long.
-    passages = F.filter(F.concat(lines, paragraphs), lambda p: F.length(p) >= shortest)
+    telling = "|".join(sorted(set().union(*(telling_words(b, least) for _, _, b in known))))
+    passages = F.filter(F.concat(lines, paragraphs), lambda p: F.lower(p).rlike(telling))
 
     def matches(passage: Column) -> Column:
         def against(bigrams: Column) -> Column:

@@ -19,7 +19,7 @@ def usable(embedding: str = "embedding") -> Column:
 
 def matrix(column) -> np.ndarray:
     """Rows of a pandas column of arrays, in double precision."""
-    return np.array(column.tolist(), np.float64).reshape(len(column), -1)
+    return np.array(column.tolist(), np.float64) if len(column) else np.zeros((0, 1))
 
 
 def sample(vectors: DataFrame, key: str) -> np.ndarray:
