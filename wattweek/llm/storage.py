@@ -42,6 +42,11 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str = "row_no") -> DataFrame:
+    """``df`` staged with a number for each row: ids may be null or repeated."""
+    return staged(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def in_training_fold(doc_id: str = "doc_id"):
     """True for the two thirds of the documents that models may learn from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 != 1

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattweek.llm.storage import staged
+from wattweek.llm.storage import numbered
 
 #: The split pattern of byte-level BPE tokenizers with ``use_regex``.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -32,7 +32,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 UNSETTLED = re.compile("[^\u0000-ԯ -⁯　-鿿가-힣]")
 
 FREQUENT_PIECES = 1 << 17
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 20_000  # about
 
 
 class PieceCounter:
@@ -111,12 +111,12 @@ def _encode_distinct(batches: Iterator[pa.RecordBatch], definition: str) -> Iter
 
 def frequent_pieces(documents: DataFrame, definition: str) -> dict[str, int]:
     """Token counts of the most frequent pre-tokens in a sample of the documents."""
-    counter, seen = PieceCounter(definition), Counter()
-    rows = documents.select("text").where("text is not null").limit(SAMPLE_DOCUMENTS)
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
+    rows = documents.select("text").sample(share, seed=1)
     sample = rows.mapInArrow(partial(_sample_pieces, definition=definition), "piece string, n long")
     top = sample.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece")
     seen = [r.piece for r in top.limit(FREQUENT_PIECES).collect()]
-    return dict(zip(seen, counter.count(seen), strict=True))
+    return dict(zip(seen, PieceCounter(definition).count(seen), strict=True))
 
 
 def _sample_pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
@@ -124,7 +124,7 @@ def _sample_pieces(batches: Iterator[pa.RecordBatch], definition: str) -> Iterat
     for batch in batches:
         seen: Counter[str] = Counter()
         for text in batch.column("text").to_pylist():
-            seen.update(set(counter.split(text)[0]))
+            seen.update(set(counter.split(text or "")[0]))
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], names=["piece", "n"]
         )
@@ -141,19 +141,19 @@ def count_tokens(documents: DataFrame, definition: str, frequent: dict[str, int]
     """
     if frequent is None:
         frequent = frequent_pieces(documents, definition)
-    rows = staged(
+    rows = numbered(
         documents.select("doc_id", "text").mapInArrow(
             partial(_frequencies, definition=definition, frequent=frequent),
             f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_bytes long, known long, "
             "pieces array<string>, counts array<int>",
         )
-    ).withColumn("row", F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
-    rare = rows.select("row", F.explode(F.arrays_zip("pieces", "counts")).alias("p"))
-    rare = rare.select("row", F.col("p.pieces").alias("piece"), F.col("p.counts").alias("n"))
+    )
+    rare = rows.select("row_no", F.explode(F.arrays_zip("pieces", "counts")).alias("p"))
+    rare = rare.select("row_no", F.col("p.pieces").alias("piece"), F.col("p.counts").alias("n"))
     tokens = rare.select("piece").distinct().mapInArrow(
         partial(_encode_distinct, definition=definition), "piece string, tokens int"
     )
-    found = rare.join(tokens, "piece").groupBy("row").agg(F.sum(F.col("n") * F.col("tokens")).alias("rare"))
-    return rows.join(found, "row", "left").select(
+    found = rare.join(tokens, "piece").groupBy("row_no").agg(F.sum(F.col("n") * F.col("tokens")).alias("rare"))
+    return rows.join(found, "row_no", "left").select(
         "doc_id", "n_bytes", (F.col("known") + F.coalesce("rare", F.lit(0))).alias("n_tokens")
     )
