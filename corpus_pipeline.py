@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from wattweek.llm import byte_bpe, language_id, mixing, near_duplicates, quality
 from wattweek.llm.jobs import tokenizer_file
-from wattweek.llm.storage import read_table, staged
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row: ids may be null or repeated."""
-    return staged(docs.withColumn("row_no", F.monotonically_increasing_id()))
+from wattweek.llm.storage import numbered, read_table, staged
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +28,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    rows = _numbered(docs)
+    rows = numbered(docs)
     found = near_duplicates.near_duplicates(rows.select(F.col("row_no").alias("doc_id"), "text"))
     kept = found.where("kept").select(F.col("doc_id").alias("row_no"))
     return rows.join(kept, "row_no", "left_semi").select(docs.columns)
@@ -41,7 +36,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the source mix takes them, to the nearest whole number of times."""
-    rows = _numbered(docs)
+    rows = numbered(docs)
     parts = mixing.mix_sources(rows.select(F.col("row_no").alias("doc_id"), "text", "source"))[0]
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     taken = parts.where("size > 0").select(F.col("doc_id").alias("row_no"), times.alias("times")).where("times > 0")

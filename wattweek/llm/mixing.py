@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattweek.llm.storage import staged
+from wattweek.llm.storage import numbered, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -62,7 +62,8 @@ def _running_sum(df: DataFrame, stretch: Column, order: list, value: str, total:
     """``df`` with ``total``, the sum of ``value`` over the same source's earlier rows.
 
     Rows are ordered by stretch and then by ``order``; only single stretches are
-    sorted in one group, so a source of any size is spread over many tasks.
+    sorted in one group, so a source of any size is spread over many tasks. Spark takes
+    exploded rows for as few as they came from, so the joins here must not be broadcast.
     """
     df = df.withColumn("stretch", stretch)
     sums = df.groupBy("source_no", "stretch").agg(F.sum(value).alias("within"))
@@ -70,7 +71,7 @@ def _running_sum(df: DataFrame, stretch: Column, order: list, value: str, total:
     starts = sums.select("source_no", "stretch", F.coalesce(F.sum("within").over(earlier), F.lit(0)).alias("start"))
     inside = Window.partitionBy("source_no", "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = df.withColumn("inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-    return placed.join(starts, ["source_no", "stretch"]).withColumn(total, F.col("start") + F.col("inside")).drop(
+    return placed.join(starts.hint("merge"), ["source_no", "stretch"]).withColumn(total, F.col("start") + F.col("inside")).drop(
         "stretch", "inside", "start"
     )
 
@@ -107,9 +108,9 @@ def mix_sources(
     source of its own. Repeated rows and null ids are kept, other columns ignored. An
     empty table gives empty results. Runs over the same rows agree.
     """
-    sizes = staged(
+    sizes = numbered(
         documents.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("shuffle"))
-    ).withColumn("row", F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
+    )
     totals = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("words"), F.count_if(F.col("size") > 0).alias("documents")).first()
     log2_slots = (max(1, totals.documents) * SLOTS_PER_DOCUMENT - 1).bit_length()
     block = max(totals.words, 1) / (1 << log2_slots)
@@ -119,22 +120,22 @@ def mix_sources(
     schedule = slot_schedule(targets.where("target > 0"), log2_slots)
     held = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     laid = _running_sum(
-        held.where("size > 0"), F.pmod("shuffle", F.lit(stretches)), ["shuffle", "doc_id", "size", "row"], "size", "offset"
+        held.where("size > 0"), F.pmod("shuffle", F.lit(stretches)), ["shuffle", "doc_id", "size", "row_no"], "size", "offset"
     )
     copies = laid.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     begin = F.col("epoch") * F.col("source_size") + F.col("offset")
-    copies = copies.select("source_no", "row", "doc_id", "size", begin.alias("begin"))
+    copies = copies.select("source_no", "row_no", "doc_id", "size", begin.alias("begin"))
     first = F.floor(F.col("begin") / block)
     last = F.floor((F.col("begin") + F.col("size")) / block)
     pieces = copies.withColumn("rank", F.explode(F.sequence(first, last)))
     start = F.greatest("begin", F.floor(F.col("rank") * F.lit(block)))
     stop = F.least(F.col("begin") + F.col("size"), F.floor((F.col("rank") + 1) * F.lit(block)))
     pieces = pieces.select(
-        "source_no", "rank", "row", "doc_id", (start - F.col("begin")).alias("first_word"), (stop - start).alias("words")
+        "source_no", "rank", "row_no", "doc_id", (start - F.col("begin")).alias("first_word"), (stop - start).alias("words")
     ).where("words > 0")
-    order = pieces.join(schedule, ["source_no", "rank"])
-    taken = order.groupBy("row").agg(F.sum("words").alias("taken"))
-    parts = held.join(taken, "row", "left").select(
+    order = pieces.join(schedule.hint("merge"), ["source_no", "rank"])
+    taken = order.groupBy("row_no").agg(F.sum("words").alias("taken"))
+    parts = held.join(taken, "row_no", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
     return parts, order.select("slot", "doc_id", "first_word", "words")
