@@ -240,3 +240,70 @@ def test_failed_sync_leaves_reports_untouched(spark, scratch_dir):
         daily_refresh(spark, scratch_dir, broken, payloads, reports_dir)
     after = {n: sorted(spark.read.parquet(f"{reports_dir}/{n}").inputFiles()) for n in before}
     assert after == before
+
+
+def test_sync_clears_stale_samples_and_quarantines_once(spark, scratch_dir):
+    import datetime as dt
+
+    _store(spark, scratch_dir)
+    t = dt.datetime(2024, 2, 2)
+    feed = feed_rows(spark, [(t, 7, record(i, start=f"2024-01-{i}T10:00:00Z")) for i in (20, 21)])
+    payloads = spark.createDataFrame(
+        [(20, t, "{}"), (21, t, payload(time=[0, 1], watts=[1]))],
+        "activity_id bigint, received_at timestamp, payload string",
+    )
+    # A stopped earlier run left samples of an activity whose payload is now empty.
+    write_samples(fixtures.samples(spark, [(20, 9, 9, 9)]), tables.table_path(scratch_dir, "samples"))
+    for _ in range(2):
+        ingest.incremental_sync(spark, scratch_dir, feed, payloads)
+    samples = scan_samples(spark, tables.table_path(scratch_dir, "samples"))
+    assert samples.where("activity_id = 20").count() == 0
+    assert samples.count() == len(fixtures.SAMPLE_ROWS)
+    assert spark.read.parquet(scratch_dir + "/_quarantine/payloads").count() == 1
+
+
+def test_sync_settles_a_stopped_replace_first(spark, scratch_dir):
+    import datetime as dt
+
+    _store(spark, scratch_dir)
+    staged = scratch_dir + "/staged"
+    fixtures.activities(spark).write.parquet(staged)
+    ingest._write_journal(spark, scratch_dir, staged, "pending")
+    t = dt.datetime(2024, 2, 2)
+    feed = feed_rows(spark, [(t, 7, record(22, start="2024-01-22T10:00:00Z"))])
+    payloads = spark.createDataFrame([], "activity_id bigint, received_at timestamp, payload string")
+    assert ingest.incremental_sync(spark, scratch_dir, feed, payloads).count() == 1
+    assert 22 in {r.id for r in ingest.upsert_activity_records(spark, scratch_dir, feed).collect()}
+
+
+def test_missing_landed_tables_raise(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    for read in (tables.feed, tables.payloads):
+        with pytest.raises(AnalysisException):
+            read(spark, scratch_dir)
+
+
+def test_refresh_reruns_reports_for_another_instant(spark, scratch_dir):
+    from wattweek.plans.stages import daily_refresh
+
+    _store(spark, scratch_dir)
+    feed = spark.createDataFrame([], "received_at timestamp, athlete_id bigint, record string")
+    payloads = spark.createDataFrame([], "activity_id bigint, received_at timestamp, payload string")
+    out = scratch_dir + "/reports"
+    first = dict(daily_refresh(spark, scratch_dir, feed, payloads, out, "2024-02-01T00:00:00Z").collect())
+    later = dict(daily_refresh(spark, scratch_dir, feed, payloads, out, "2030-01-01T00:00:00Z").collect())
+    assert first["weekly_distributions"] > 0 and first["latest_week"] > 0
+    assert later["weekly_distributions"] == later["latest_week"] == 0
+
+
+def test_relayout_moves_an_orphan_whose_record_arrives(spark, scratch_dir):
+    from wattweek.plans.stages import relayout_samples_by_week
+    from wattweek.sources.store import scan_samples_by_week
+
+    samples, activities = fixtures.samples(spark).where("activity_id in (1, 2)"), fixtures.activities(spark)
+    for known in ("id = 1", "id in (1, 2)", "id in (1, 2)"):
+        relayout_samples_by_week(spark, samples, activities.where(known), scratch_dir + "/weeks")
+        assert scan_samples_by_week(spark, scratch_dir + "/weeks").count() == samples.count()
+    assert scan_samples_by_week(spark, scratch_dir + "/weeks").where("start_week is null").count() == 0

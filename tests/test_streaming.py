@@ -177,3 +177,67 @@ def test_rollup_over_many_small_batches_equals_batch(spark, scratch_dir):
     state_versions = spark.read.parquet(out + "/weekly_state").select("batch_id").distinct().count()
     assert state_versions >= 3
     assert spark.read.parquet(out + "/contributions_snapshot").select("batch_id").distinct().count() >= 1
+
+
+def test_streams_pick_up_what_lands_after_their_start(spark, scratch_dir):
+    landing = scratch_dir + "/landing"
+    patterns = ("activities-*.parquet", "samples-*.parquet")
+    samples, activities = fixtures.samples(spark), fixtures.activities(spark)
+    land(activities.where("id < 3"), landing + "/activities-1.parquet")
+    land(samples.where("activity_id < 3"), landing + "/samples-1.parquet")
+    names = {"rollup": jobs.stream_weekly_rollup, "enriched": jobs.stream_enriched_samples}
+
+    def run(late):
+        queries = [
+            job(spark, landing, f"{scratch_dir}/{n}", f"{scratch_dir}/ckpt-{n}", *patterns, available_now=False, max_files_per_trigger=1)
+            for n, job in names.items()
+        ]
+        for query in queries:
+            query.processAllAvailable()
+        for df, name in late:
+            land(df, f"{landing}/{name}.parquet")
+            for query in queries:
+                query.processAllAvailable()
+        for query in queries:
+            query.stop()
+
+    run([(samples.where("activity_id = 3"), "samples-2"), (activities.where("id = 3"), "activities-2")])
+    run([(activities.where("id > 3"), "activities-3"), (samples.where("activity_id > 3"), "samples-3")])
+    assert rows_of_spark(jobs.weekly_rollup_result(spark, scratch_dir + "/rollup")) == batch_rollup(spark, samples)
+    written = spark.read.parquet(scratch_dir + "/enriched/enriched").select("activity_id", "time", "watts")
+    want = samples.join(activities.selectExpr("id as activity_id"), "activity_id").select("activity_id", "time", "watts")
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_ingest_stream_commits_what_lands_after_its_start(spark, scratch_dir):
+    import datetime as dt
+
+    from tests.test_ingest import payload, record
+
+    landing, out, ckpt = scratch_dir + "/landing", scratch_dir + "/out", scratch_dir + "/ckpt"
+    t = dt.datetime(2024, 3, 1)
+    land(_feed_frame(spark, [(t, 7, record(30))]), landing + "/activity_feed-1.parquet")
+    land(_payload_frame(spark, [(30, t, payload(time=[0], watts=[5]))]), landing + "/stream_payloads-1.parquet")
+    query = jobs.stream_ingest(spark, landing, scratch_dir + "/store", out, ckpt, available_now=False)
+    query.processAllAvailable()
+    land(_payload_frame(spark, [(31, t, payload(time=[0, 1], watts=[5, 6]))]), landing + "/stream_payloads-2.parquet")
+    query.processAllAvailable()
+    land(_feed_frame(spark, [(t, 7, record(31))]), landing + "/activity_feed-2.parquet")
+    query.processAllAvailable()
+    query.stop()
+    assert sorted((r.activity_id, r.sample_rows) for r in jobs.ingest_result(spark, out).collect()) == [(30, 1), (31, 2)]
+
+
+def test_feed_validation_reads_whole_texts_and_offsets(spark, scratch_dir):
+    import datetime as dt
+
+    from tests.test_ingest import record
+
+    t = dt.datetime(2024, 2, 2)
+    # Made-up listing rows: stray text after an object, two objects, and an offset instead of Z.
+    texts = [record(10) + " x", record(11) + "," + record(11), record(12, start="2024-02-01T10:00:00+00:00"), f" {record(13)}\n"]
+    land(_feed_frame(spark, [(t, 7, r) for r in texts]), scratch_dir + "/landing/activity_feed-1.parquet")
+    jobs.stream_feed_validation(spark, scratch_dir + "/landing", scratch_dir + "/out", scratch_dir + "/ckpt")
+    got = sorted((r.status, r.id) for r in jobs.feed_validation_result(spark, scratch_dir + "/out").where("id > 11").collect())
+    assert got == [("ok", 12), ("ok", 13)]
+    assert jobs.feed_validation_result(spark, scratch_dir + "/out").where("status = 'bad_json'").count() == 2

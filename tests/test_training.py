@@ -89,3 +89,8 @@ def test_optimal_zone_mix_shares_sum_to_one(spark):
     assert abs(out["recommended_share"].sum() - 1) < 1e-9
     assert abs(out["mean_share"].sum() - 1) < 1e-9
     assert isinstance(out, pd.DataFrame)
+
+
+def test_correlation_lists_every_zone_without_power_data(spark):
+    rows = training.zone_mix_energy_correlation(fixtures.samples(spark).limit(0), fixtures.activities(spark), None, None)
+    assert sorted((r.zone_index, r.weeks, r.correlation) for r in rows.collect()) == [(z, 0, None) for z in range(9)]

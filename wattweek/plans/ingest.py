@@ -35,9 +35,9 @@ from wattweek.sources.payloads import (
     latest_payloads,
     with_status,
 )
-from wattweek.sources.schemas import ACTIVITY_FIELDS
-from wattweek.sources.sinks import append_activities, replace_table, write_samples
-from wattweek.sources.store import scan_activities, scan_samples
+from wattweek.sources.schemas import ACTIVITY_FIELDS, SAMPLE_SCHEMA
+from wattweek.sources.sinks import append_activities, clear_partition, replace_table, write_samples
+from wattweek.sources.store import read_store, scan_activities, scan_samples
 
 # The cursor of an empty store: syncing starts from this instant.
 DEFAULT_CURSOR = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
@@ -156,6 +156,7 @@ def incremental_sync(
     """
     acts_path = table_path(store, ACTIVITIES)
     samples_path = table_path(store, SAMPLES)
+    finish_pending_replace(spark, store, fmt)
     stored = scan_activities(spark, acts_path, fmt)
     stage = _staging(store, "sync", spark)
     plan_sync(stored, feed, payloads).write.parquet(stage)
@@ -163,10 +164,12 @@ def incremental_sync(
     ok = F.col("status").isNull() | F.col("status").isin(*COMMITTABLE)
     committed = planned.where(ok)
     rejected = planned.where(~ok)
+    quarantine = f"{store.rstrip('/')}/_quarantine/payloads"
+    rejected = rejected.select(F.col("id").alias("activity_id"), "received_at", "payload", "status")
+    known = read_store(spark, quarantine, rejected.schema)
+    rejected = rejected.join(known, ["activity_id", "received_at", "payload"], "left_anti")
     if not rejected.isEmpty():
-        rejected.select(
-            F.col("id").alias("activity_id"), "received_at", "payload", "status"
-        ).write.mode("append").parquet(f"{store.rstrip('/')}/_quarantine/payloads")
+        rejected.write.mode("append").parquet(quarantine)
     if not committed.isEmpty():
         bundles = (
             committed.where(F.col("status") == STATUS_OK)
@@ -174,6 +177,10 @@ def incremental_sync(
             .transform(with_status)
         )
         write_samples(explode_channels(bundles), samples_path)
+        without_rows = committed.where(F.col("sample_rows") == 0).select(F.col("id").alias("activity_id"))
+        stale = scan_samples(spark, samples_path).join(without_rows, "activity_id", "left_semi")
+        for row in stale.select("activity_id").distinct().toLocalIterator():
+            clear_partition(spark, samples_path, "activity_id", row.activity_id, SAMPLE_SCHEMA)
         append_activities(committed.select(*RECORD_FIELDS), acts_path, fmt)
     result = committed.select(F.col("id").alias("activity_id"), "start_date", "sample_rows")
     out_path = f"{stage}-result"
@@ -191,6 +198,7 @@ def write_activities(
     ``kilojoules`` and ``is_new`` (true for records this call added).
     """
     acts_path = table_path(store, ACTIVITIES)
+    finish_pending_replace(spark, store, fmt)
     stored = scan_activities(spark, acts_path, fmt)
     batch = latest_versions(valid_records(feed).join(stored.select("id"), "id", "left_anti"))
     stage = _staging(store, "append", spark)

@@ -2,7 +2,7 @@
 
 Each report stage reads the store, writes its result table (replacing the
 previous output, null values kept) and returns the table read back. A stage
-is skipped when the files of its inputs are the same as at its last run; its
+is skipped when its parameters and the files of its inputs are the same as at its last run; its
 output is then exactly what a rerun would write. The input fingerprint is a
 hash of the input file listing, which Spark already knows from planning the
 scan, so deciding to skip reads no data.
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from wattweek.plans import reports, tables
 from wattweek.plans.ingest import _remove_own, _staging, incremental_sync
-from wattweek.sources.sinks import with_start_week, write_series, write_weeked_samples
+from wattweek.sources.schemas import SAMPLE_SCHEMA
+from wattweek.sources.sinks import clear_partition, with_start_week, write_series, write_weeked_samples
 from wattweek.sources.store import scan_samples_by_week
 
 DAILY_LOOKBACK_WEEKS = 24
@@ -52,9 +53,9 @@ def latest_week_report(spark: SparkSession, store: str, out: str, as_of=None) ->
     return spark.read.parquet(out)
 
 
-def input_fingerprint(*frames: DataFrame) -> str:
-    """A hash of the files behind the given scans."""
-    digest = hashlib.sha256()
+def input_fingerprint(*frames: DataFrame, parameters: tuple = ()) -> str:
+    """A hash of the files behind the given scans and of the report's parameters."""
+    digest = hashlib.sha256(repr(parameters).encode())
     for df in frames:
         for name in sorted(df.inputFiles()):
             digest.update(name.encode())
@@ -71,10 +72,10 @@ def _previous_fingerprint(spark: SparkSession, path: str) -> str | None:
     return rows[0][0] if rows else None
 
 
-def _run_stage(spark: SparkSession, name: str, out_root: str, inputs, build) -> int:
+def _run_stage(spark: SparkSession, name: str, out_root: str, inputs, build, parameters=()) -> int:
     out = f"{out_root.rstrip('/')}/{name}"
     marker = f"{out_root.rstrip('/')}/_fingerprints/{name}"
-    fingerprint = input_fingerprint(*inputs)
+    fingerprint = input_fingerprint(*inputs, parameters=parameters)
     if _previous_fingerprint(spark, marker) == fingerprint:
         return spark.read.parquet(out).count()
     rows = build(out).count()
@@ -112,14 +113,16 @@ def daily_refresh(
         (
             "weekly_distributions",
             _run_stage(spark, "weekly_distributions", out_root, [acts, samples],
-                       lambda out: weekly_distributions_report(spark, store, out, as_of)),
+                       lambda out: weekly_distributions_report(spark, store, out, as_of),
+                       (str(as_of), DAILY_LOOKBACK_WEEKS)),
         )
     )
     counts.append(
         (
             "latest_week",
             _run_stage(spark, "latest_week", out_root, [acts, samples],
-                       lambda out: latest_week_report(spark, store, out, as_of)),
+                       lambda out: latest_week_report(spark, store, out, as_of),
+                       (str(as_of),)),
         )
     )
     return spark.createDataFrame(counts, "stage string, rows bigint")
@@ -142,14 +145,21 @@ def relayout_samples_by_week(
     if existing.isEmpty():
         write_weeked_samples(incoming, target)
     else:
-        touched = incoming.select("start_week").distinct()
         replaced = incoming.select("activity_id").distinct()
+        # An activity may have moved: its record landed late, or its start was corrected.
+        left = existing.join(replaced, "activity_id", "left_semi").select("start_week").distinct()
+        touched = incoming.select("start_week").unionByName(left).distinct()
         kept = existing.join(touched, existing.start_week.eqNullSafe(touched.start_week), "left_semi")
         kept = kept.join(replaced, "activity_id", "left_anti")
         merged = incoming.unionByName(kept.select(*incoming.columns))
         stage = _staging(target, "relayout", spark)
         merged.write.parquet(stage)
-        write_weeked_samples(spark.read.parquet(stage), target)
+        merged = spark.read.parquet(stage)
+        filled = merged.select("start_week").distinct()
+        emptied = left.join(filled, left.start_week.eqNullSafe(filled.start_week), "left_anti").collect()
+        write_weeked_samples(merged, target)
+        for row in emptied:
+            clear_partition(spark, target, "start_week", row.start_week, SAMPLE_SCHEMA)
         _remove_own(spark, stage)
     after = scan_samples_by_week(spark, target)
     return after.groupBy("start_week", "activity_id").agg(F.count(F.lit(1)).alias("rows"))

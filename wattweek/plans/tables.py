@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattweek.sources.schemas import FEED_SCHEMA, PAYLOADS_SCHEMA
-from wattweek.sources.store import read_store, scan_activities, scan_samples
+from wattweek.sources.store import scan_activities, scan_samples
 
 ACTIVITIES = "activities"
 SAMPLES = "samples"
@@ -32,8 +32,10 @@ def samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_store(spark, table_path(root, FEED), FEED_SCHEMA)
+    """The landed listing; unlike the stores, it must exist."""
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(root, FEED))
 
 
 def payloads(spark: SparkSession, root: str) -> DataFrame:
-    return read_store(spark, table_path(root, PAYLOADS), PAYLOADS_SCHEMA)
+    """The landed payloads; without them a sync would commit activities as having no samples."""
+    return spark.read.schema(PAYLOADS_SCHEMA).parquet(table_path(root, PAYLOADS))

@@ -200,9 +200,10 @@ def zone_mix_energy_correlation(
     )
     ok = (F.col("weeks") >= 2) & (F.col("vs") > 0) & (F.col("ve") > 0)
     r = F.try_divide(F.col("cov"), F.sqrt(F.col("vs") * F.col("ve")))
-    return stats.select(
+    zones = samples.sparkSession.range(len(POWER_BREAKS) + 1).withColumnRenamed("id", "zone_index")
+    return zones.join(stats, "zone_index", "left").select(
         F.col("zone_index").cast("int").alias("zone_index"),
-        "weeks",
+        F.coalesce("weeks", F.lit(0)).alias("weeks"),
         F.when(ok, r).alias("correlation"),
     )
 

@@ -16,6 +16,7 @@ from wattweek.sources.schemas import ACTIVITY_FIELDS, FEED_RECORD_SCHEMA
 
 # ISO-8601 instant in UTC with an optional fraction of up to six digits.
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 STATUS_OK = "ok"
@@ -25,36 +26,42 @@ STATUS_MISSING_START = "missing_start_date"
 STATUS_DUPLICATE = "duplicate"
 
 
-def parse_instant(text: Column) -> Column:
-    """An ISO-8601 UTC text as an instant; null unless it matches the format."""
+def parse_instant(text: Column, any_offset: bool = False) -> Column:
+    """An ISO-8601 text as an instant; null unless it ends in ``Z`` or, if allowed, in an offset."""
     return F.when(
-        text.rlike(ISO_UTC_PATTERN), F.try_to_timestamp(text, F.lit(ISO_UTC_FORMAT))
+        text.rlike(ISO_PATTERN if any_offset else ISO_UTC_PATTERN), F.try_to_timestamp(text, F.lit(ISO_UTC_FORMAT))
     )
 
 
-def with_parsed_record(feed: DataFrame, column: str = "record") -> DataFrame:
+def is_one_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object; JSON functions ignore what follows the first value."""
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<id: string>>")
+    return F.json_object_keys(text).isNotNull() & (F.size(whole) == 1)
+
+
+def with_parsed_record(feed: DataFrame, column: str = "record", any_offset: bool = False) -> DataFrame:
     """Add ``rec`` (the record parsed under the declared schema), ``start`` and ``status``.
 
     ``status`` is ``bad_json`` when the text is not a JSON object,
     ``missing_id`` when ``id`` is absent, null or not an integer,
     ``missing_start_date`` when ``start_date`` is absent, null or not an ISO
-    UTC instant, and ``ok`` otherwise.
+    UTC instant (or one with another offset, if ``any_offset``), and ``ok`` otherwise.
     """
     text = F.col(column)
     rec = F.from_json(text, FEED_RECORD_SCHEMA)
     out = feed.withColumns(
         {
-            "_keys": F.json_object_keys(text),
+            "_whole": F.coalesce(is_one_object(text), F.lit(False)),
             "rec": rec,
         }
-    ).withColumn("start", parse_instant(F.col("rec.start_date")))
+    ).withColumn("start", parse_instant(F.col("rec.start_date"), any_offset))
     status = (
-        F.when(F.col("_keys").isNull(), F.lit(STATUS_BAD_JSON))
+        F.when(~F.col("_whole"), F.lit(STATUS_BAD_JSON))
         .when(F.col("rec.id").isNull(), F.lit(STATUS_MISSING_ID))
         .when(F.col("start").isNull(), F.lit(STATUS_MISSING_START))
         .otherwise(F.lit(STATUS_OK))
     )
-    return out.withColumn("status", status).drop("_keys")
+    return out.withColumn("status", status).drop("_whole")
 
 
 def record_columns() -> list[Column]:

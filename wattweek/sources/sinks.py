@@ -15,8 +15,9 @@ week-bounded reports prune folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattweek.functions.weeks import week_start
 from wattweek.sources.schemas import ACTIVITY_SCHEMA, CHANNEL_FIELDS
@@ -58,6 +59,13 @@ def write_samples(samples: DataFrame, path: str) -> None:
     )
 
 
+def clear_partition(spark: SparkSession, path: str, column: str, value, schema: T.StructType) -> None:
+    """Overwrite one partition of a table with no rows; dynamic overwrite cannot write an empty one."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    fields = [f for f in schema.fields if f.name != column]
+    spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+
+
 def append_activities(records: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append whole activity records to the store, null fields written out."""
     writer = conform_activities(records).write.mode("append")

@@ -90,7 +90,7 @@ def stream_feed_validation(
     status_path = f"{out}/status"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_record(batch).select(
+        parsed = with_parsed_record(batch, any_offset=True).select(
             "received_at",
             "athlete_id",
             F.when(F.col("status") != "bad_json", F.col("rec.id")).alias("id"),
@@ -190,10 +190,6 @@ def stream_ingest(
     """
     acts_path = table_path(store, ACTIVITIES)
     samples_path = table_path(store, SAMPLES)
-    feed_all = spark.read.schema(FEED_SCHEMA).option("pathGlobFilter", feed_pattern).parquet(landing)
-    payloads_all = (
-        spark.read.schema(PAYLOADS_SCHEMA).option("pathGlobFilter", payload_pattern).parquet(landing)
-    )
     feed_stream = read_landing(spark, landing, FEED_SCHEMA, feed_pattern)
     payload_stream = read_landing(spark, landing, PAYLOADS_SCHEMA, payload_pattern)
     arrivals = _feed_arrivals(feed_stream).unionByName(
@@ -211,6 +207,10 @@ def stream_ingest(
             stored.write.mode("overwrite").parquet(initial_path)
             return spark.read.parquet(initial_path)
 
+    def landed(schema: T.StructType, pattern: str) -> DataFrame:
+        """Everything landed by now; read anew in each batch."""
+        return spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(landing)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(
             batch.where(F.col("status").isNotNull() & (F.col("status") != STATUS_OK)).select(
@@ -226,10 +226,12 @@ def stream_ingest(
         candidates = touched.join(initial_ids(), "activity_id", "left_anti")
         wanted = candidates.withColumnRenamed("activity_id", "id")
         records = latest_versions(
-            valid_records(feed_all).join(wanted, "id", "left_semi")
+            valid_records(landed(FEED_SCHEMA, feed_pattern)).join(wanted, "id", "left_semi")
         ).withColumnRenamed("id", "activity_id")
         chosen = with_status(
-            latest_payloads(payloads_all.join(candidates, "activity_id", "left_semi"))
+            latest_payloads(
+                landed(PAYLOADS_SCHEMA, payload_pattern).join(candidates, "activity_id", "left_semi")
+            )
         )
         ready = records.join(
             chosen.select("activity_id", "payload", "status", "time_length"), "activity_id"
@@ -330,6 +332,7 @@ def _arrivals(
 
 
 def _landed(spark: SparkSession, landing: str, acts_pattern: str, samples_pattern: str):
+    """Everything landed by now; read anew in each batch, as a table keeps the file list it started with."""
     acts = spark.read.schema(ACTIVITY_SCHEMA).option("pathGlobFilter", acts_pattern).parquet(landing)
     samples = (
         spark.read.schema(SAMPLE_SCHEMA)
@@ -395,10 +398,6 @@ def rollup_from_contributions(contributions: DataFrame) -> DataFrame:
     )
 
 
-def _current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return latest_per_key(read_batches(spark, path, schema), ["activity_id", FILE])
-
-
 _ROLLUP_KEYS = ["series", "week_start", "zone_index"]
 _DEC = "decimal(38,6)"
 
@@ -481,13 +480,13 @@ def stream_weekly_rollup(
     a snapshot, so finding superseded rows reads the snapshot and the batches
     after it instead of every batch.
     """
-    acts_all, samples_all = _landed(spark, landing, acts_pattern, samples_pattern)
     contributions_path = f"{out}/contributions"
     state_path = f"{out}/weekly_state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        full_s, full_a, delta_s, delta_a = _split_batch(batch, acts_all, samples_all)
+        landed = _landed(spark, landing, acts_pattern, samples_pattern)
+        full_s, full_a, delta_s, delta_a = _split_batch(batch, *landed)
         changed = file_contributions(full_s, full_a, True).unionByName(
             file_contributions(delta_s, delta_a, False)
         )
@@ -548,6 +547,11 @@ ENRICHED_STREAM_SCHEMA = T.StructType(
 )
 
 
+WRITTEN_FILE_SCHEMA = T.StructType(
+    [T.StructField("activity_id", T.LongType()), T.StructField(FILE, T.StringType())]
+)
+
+
 def stream_enriched_samples(
     spark: SparkSession,
     landing: str,
@@ -558,14 +562,25 @@ def stream_enriched_samples(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Append enriched samples to ``<out>/enriched`` once their activity record has landed."""
-    acts_all, samples_all = _landed(spark, landing, acts_pattern, samples_pattern)
+    """Append enriched samples to ``<out>/enriched`` once their activity record has landed.
+
+    ``<out>/enriched_files`` lists the landed files of each activity that are already in,
+    so a file that two batches see is appended by the first only.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        full_s, full_a, delta_s, delta_a = _split_batch(batch, acts_all, samples_all)
+        landed = _landed(spark, landing, acts_pattern, samples_pattern)
+        full_s, full_a, delta_s, delta_a = _split_batch(batch, *landed)
         rows = enrich(full_s, full_a, None, None).unionByName(enrich(delta_s, delta_a, None, None))
+        # A record that lands late also finds files that the stream delivers again afterwards.
+        earlier = read_batches(spark, f"{out}/enriched_files", WRITTEN_FILE_SCHEMA)
+        earlier = earlier.where(F.col("batch_id") < batch_id).select("activity_id", FILE)
+        rows = rows.join(earlier, ["activity_id", FILE], "left_anti")
         write_batch(rows.select(*ENRICHED_STREAM_COLUMNS, FILE), f"{out}/enriched", batch_id)
+        written = read_batches(spark, f"{out}/enriched", ENRICHED_STREAM_SCHEMA)
+        written = written.where(F.col("batch_id") == batch_id).select("activity_id", FILE)
+        write_batch(written.distinct(), f"{out}/enriched_files", batch_id)
         batch.unpersist()
 
     stream = _arrivals(spark, landing, acts_pattern, samples_pattern, max_files_per_trigger)
@@ -573,5 +588,5 @@ def stream_enriched_samples(
 
 
 def enriched_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = _current(spark, f"{out}/enriched", ENRICHED_STREAM_SCHEMA)
+    rows = read_batches(spark, f"{out}/enriched", ENRICHED_STREAM_SCHEMA)
     return rows.select(*ENRICHED_STREAM_COLUMNS)
