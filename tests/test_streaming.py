@@ -241,3 +241,39 @@ def test_feed_validation_reads_whole_texts_and_offsets(spark, scratch_dir):
     got = sorted((r.status, r.id) for r in jobs.feed_validation_result(spark, scratch_dir + "/out").where("id > 11").collect())
     assert got == [("ok", 12), ("ok", 13)]
     assert jobs.feed_validation_result(spark, scratch_dir + "/out").where("status = 'bad_json'").count() == 2
+
+
+def test_ingest_stream_follows_the_latest_record_and_payload(spark, scratch_dir):
+    import datetime as dt
+
+    from tests.test_ingest import payload, record
+    from wattweek.plans import tables
+
+    store, landing = scratch_dir + "/store", scratch_dir + "/landing"
+    out, ckpt = scratch_dir + "/out", scratch_dir + "/ckpt"
+    fixtures.activities(spark).write.parquet(tables.table_path(store, "activities"))
+    first, later = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+    # Made-up records and payloads: 2 is stored before the stream starts, the others are new.
+    ids = (2, 30, 31, 32)
+    land(_feed_frame(spark, [(first, 7, record(i)) for i in ids]), landing + "/activity_feed-1.parquet")
+    two = payload(time=[0, 1], watts=[5, 6])
+    land(_payload_frame(spark, [(i, first, two) for i in ids]), landing + "/stream_payloads-1.parquet")
+    jobs.stream_ingest(spark, landing, store, out, ckpt)
+
+    def stored():
+        names = {r.id: r.name for r in tables.activities(spark, store).collect()}
+        rows = {r.activity_id: r["count"] for r in tables.samples(spark, store).groupBy("activity_id").count().collect()}
+        return {i: names[i] for i in names if i > 4}, rows, names[2]
+
+    assert stored() == ({30: "Ride", 31: "Ride", 32: "Ride"}, {30: 2, 31: 2, 32: 2}, None)
+    land(_feed_frame(spark, [(later, 7, record(i, name="Renamed")) for i in (2, 30)]), landing + "/activity_feed-2.parquet")
+    unequal = payload(time=[0, 1], watts=[5])
+    land(_payload_frame(spark, [(31, later, unequal), (32, later, "{}")]), landing + "/stream_payloads-2.parquet")
+    jobs.stream_ingest(spark, landing, store, out, ckpt)
+    assert stored() == ({30: "Renamed", 32: "Ride"}, {30: 2}, None)
+    got = sorted((r.activity_id, r.sample_rows) for r in jobs.ingest_result(spark, out).collect())
+    assert got == [(30, 2), (32, 0)]
+    # A withdrawn activity comes back with a usable payload.
+    land(_payload_frame(spark, [(31, dt.datetime(2024, 3, 3), two)]), landing + "/stream_payloads-3.parquet")
+    jobs.stream_ingest(spark, landing, store, out, ckpt)
+    assert stored() == ({30: "Renamed", 31: "Ride", 32: "Ride"}, {30: 2, 31: 2}, None)

@@ -140,6 +140,14 @@ def plan_sync(activities: DataFrame, feed: DataFrame, payloads: DataFrame) -> Da
 COMMITTABLE = (STATUS_OK, STATUS_EMPTY, STATUS_NO_TIME)
 
 
+def clear_stale_samples(spark: SparkSession, samples_path: str, without_rows: DataFrame) -> None:
+    """Empty the sample partitions of ids (``activity_id``) that should have no samples but do."""
+    ids = without_rows.select("activity_id")
+    stale = scan_samples(spark, samples_path).join(ids, "activity_id", "left_semi")
+    for row in stale.select("activity_id").distinct().toLocalIterator():
+        clear_partition(spark, samples_path, "activity_id", row.activity_id, SAMPLE_SCHEMA)
+
+
 def incremental_sync(
     spark: SparkSession,
     store: str,
@@ -177,10 +185,8 @@ def incremental_sync(
             .transform(with_status)
         )
         write_samples(explode_channels(bundles), samples_path)
-        without_rows = committed.where(F.col("sample_rows") == 0).select(F.col("id").alias("activity_id"))
-        stale = scan_samples(spark, samples_path).join(without_rows, "activity_id", "left_semi")
-        for row in stale.select("activity_id").distinct().toLocalIterator():
-            clear_partition(spark, samples_path, "activity_id", row.activity_id, SAMPLE_SCHEMA)
+        without_rows = committed.where(F.col("sample_rows") == 0)
+        clear_stale_samples(spark, samples_path, without_rows.withColumnRenamed("id", "activity_id"))
         append_activities(committed.select(*RECORD_FIELDS), acts_path, fmt)
     result = committed.select(F.col("id").alias("activity_id"), "start_date", "sample_rows")
     out_path = f"{stage}-result"
@@ -206,8 +212,11 @@ def write_activities(
     staged = spark.read.parquet(stage)
     if not staged.isEmpty():
         append_activities(staged, acts_path, fmt)
+    added = f"{stage}-ids"
+    staged.select("id").write.parquet(added)
+    _remove_own(spark, stage)
     after = scan_activities(spark, acts_path, fmt)
-    new_ids = staged.select("id", F.lit(True).alias("is_new"))
+    new_ids = spark.read.parquet(added).withColumn("is_new", F.lit(True))
     return after.join(new_ids, "id", "left").select(
         "id",
         "start_date",
@@ -227,6 +236,10 @@ def _write_journal(spark: SparkSession, store: str, staged: str, state: str) ->
     ).parquet(_journal_path(store))
 
 
+def _staged_records(spark: SparkSession, staged: str) -> DataFrame:
+    return spark.read.parquet(staged).select(*RECORD_FIELDS)
+
+
 def finish_pending_replace(spark: SparkSession, store: str, fmt: str = "parquet") -> bool:
     """Complete an activity-table replace that a stopped run left half done.
 
@@ -242,7 +255,7 @@ def finish_pending_replace(spark: SparkSession, store: str, fmt: str = "parquet"
     pending = [r.staged for r in rows if r.state == "pending"]
     if not pending:
         return False
-    replace_table(spark.read.parquet(pending[0]), table_path(store, ACTIVITIES), fmt)
+    replace_table(_staged_records(spark, pending[0]), table_path(store, ACTIVITIES), fmt)
     _write_journal(spark, store, pending[0], "done")
     return True
 
@@ -250,10 +263,37 @@ def finish_pending_replace(spark: SparkSession, store: str, fmt: str = "parquet"
 def replace_activities(spark: SparkSession, store: str, staged: str, fmt: str = "parquet") -> None:
     """Replace the activity table with the staged copy at ``staged``, crash-safe."""
     _write_journal(spark, store, staged, "pending")
-    replace_table(spark.read.parquet(staged), table_path(store, ACTIVITIES), fmt)
+    replace_table(_staged_records(spark, staged), table_path(store, ACTIVITIES), fmt)
     _write_journal(spark, store, staged, "done")
 
 
+def commit_records(
+    spark: SparkSession, store: str, records: DataFrame, withdrawn: DataFrame, fmt: str = "parquet"
+) -> None:
+    """Make ``records`` the only stored ones of their ids, and remove the ids of ``withdrawn``.
+
+    New ids are appended. The table is replaced only when a stored record changes
+    or goes, so doing the same again changes nothing.
+    """
+    acts_path = table_path(store, ACTIVITIES)
+    stored = scan_activities(spark, acts_path, fmt)
+    whole = F.struct(*[F.col(n) for n in RECORD_FIELDS])
+    decided = records.select("id", whole.alias("_new")).unionByName(
+        withdrawn.select("id"), allowMissingColumns=True
+    )
+    outdated = stored.join(decided, "id").where(~whole.eqNullSafe(F.col("_new")))
+    if outdated.isEmpty():
+        added = records.join(stored.select("id"), "id", "left_anti")
+        if not added.isEmpty():
+            append_activities(added, acts_path, fmt)
+        return
+    stage = _staging(store, "commit", spark)
+    others = stored.join(decided.select("id"), "id", "left_anti")
+    others.select(*RECORD_FIELDS).unionByName(records.select(*RECORD_FIELDS)).write.parquet(stage)
+    replace_activities(spark, store, stage, fmt)
+    _remove_own(spark, stage)
+
+
 def upsert_activity_records(
     spark: SparkSession, store: str, feed: DataFrame, fmt: str = "parquet"
 ) -> DataFrame:
@@ -284,11 +324,12 @@ def upsert_activity_records(
     stage = _staging(store, "upsert", spark)
     merged.write.parquet(stage)
     staged = spark.read.parquet(stage)
+    result = f"{stage}-result"
+    staged.select("id", "start_date", "name", "kilojoules", "private", "changed").write.parquet(result)
     if not staged.where("changed").isEmpty():
-        records = f"{stage}-records"
-        staged.select(*RECORD_FIELDS).write.parquet(records)
-        replace_activities(spark, store, records, fmt)
-    return staged.select("id", "start_date", "name", "kilojoules", "private", "changed")
+        replace_activities(spark, store, stage, fmt)
+    _remove_own(spark, stage)
+    return spark.read.parquet(result)
 
 
 def write_sample_batch(spark: SparkSession, store: str, samples: DataFrame) -> DataFrame:

@@ -21,7 +21,15 @@ from pyspark.sql import types as T
 from wattweek.functions.weeks import epoch_day, week_start
 from wattweek.operators.enrich import enrich
 from wattweek.operators.rollups import exact_sum
-from wattweek.plans.ingest import COMMITTABLE, RECORD_FIELDS
+from wattweek.plans.ingest import (
+    COMMITTABLE,
+    RECORD_FIELDS,
+    _remove_own,
+    _staging,
+    clear_stale_samples,
+    commit_records,
+    finish_pending_replace,
+)
 from wattweek.plans.tables import ACTIVITIES, SAMPLES, table_path
 from wattweek.plans.reports import SERIES_ENERGY, SERIES_HR, SERIES_POWER
 from wattweek.sources.feed import (
@@ -33,7 +41,7 @@ from wattweek.sources.feed import (
 )
 from wattweek.sources.payloads import explode_channels, latest_payloads, with_status
 from wattweek.sources.schemas import ACTIVITY_SCHEMA, FEED_SCHEMA, PAYLOADS_SCHEMA, SAMPLE_SCHEMA
-from wattweek.sources.sinks import append_activities, write_samples
+from wattweek.sources.sinks import write_samples
 from wattweek.sources.store import scan_activities
 from wattweek.streaming.landing import (
     latest_per_key,
@@ -143,7 +151,18 @@ def feed_validation_result(spark: SparkSession, out: str) -> DataFrame:
 # Ingest
 # ---------------------------------------------------------------------------
 
-ARRIVAL_SCHEMA = T.StructType([T.StructField("activity_id", T.LongType())])
+# Arrivals are kept by a hash of their activity id, so a batch reads only the buckets it touches.
+ARRIVAL_BUCKETS = 64
+ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("activity_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("athlete_id", T.LongType()),
+        T.StructField("record", T.StringType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
 INGEST_RESULT_SCHEMA = T.StructType(
     [
         T.StructField("activity_id", T.LongType()),
@@ -181,19 +200,23 @@ def stream_ingest(
     An id is committed once it has a valid record and a payload, whatever
     its start time, so late uploads are included. Ids stored before the
     stream first started are left alone (the set is fixed in
-    ``<out>/initial_ids``); ids this stream committed are recomputed when news
-    of them lands, their samples replaced and their record appended only
-    once. Samples are written before the record; an id whose payload has
-    unequal channel lengths goes to ``<out>/quarantine`` instead, and feed
-    rows that cannot be used go to ``<out>/quarantine_records`` with a reason.
-    Committed ids are listed in ``<out>/committed``.
+    ``<out>/initial_ids``). Ids this stream committed follow their latest record
+    and payload: both are replaced when newer ones land, and an id whose latest
+    payload cannot be used is withdrawn from the store. Samples are written
+    before the record. Unusable payloads go to ``<out>/quarantine`` and unusable
+    feed rows to ``<out>/quarantine_records`` with a reason. Decisions are listed
+    in ``<out>/committed``.
+
+    Every arrival is kept once in ``<out>/arrivals``, by a hash of its activity id,
+    so a batch never reads the landing folder's history.
     """
     acts_path = table_path(store, ACTIVITIES)
     samples_path = table_path(store, SAMPLES)
+    arrivals_path = f"{out}/arrivals"
     feed_stream = read_landing(spark, landing, FEED_SCHEMA, feed_pattern)
     payload_stream = read_landing(spark, landing, PAYLOADS_SCHEMA, payload_pattern)
     arrivals = _feed_arrivals(feed_stream).unionByName(
-        payload_stream.select("activity_id"), allowMissingColumns=True
+        payload_stream.select("activity_id", "received_at", "payload"), allowMissingColumns=True
     )
 
     initial_path = f"{out}/initial_ids"
@@ -207,11 +230,8 @@ def stream_ingest(
             stored.write.mode("overwrite").parquet(initial_path)
             return spark.read.parquet(initial_path)
 
-    def landed(schema: T.StructType, pattern: str) -> DataFrame:
-        """Everything landed by now; read anew in each batch."""
-        return spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(landing)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
+        finish_pending_replace(spark, store)
         write_batch(
             batch.where(F.col("status").isNotNull() & (F.col("status") != STATUS_OK)).select(
                 "received_at", "athlete_id", "record", F.col("status").alias("reason")
@@ -219,25 +239,25 @@ def stream_ingest(
             f"{out}/quarantine_records",
             batch_id,
         )
-        touched = batch.where(F.col("activity_id").isNotNull()).select("activity_id").distinct()
-        # Ids stored before the stream started are left alone; ids this stream
-        # committed are recomputed, so a replayed batch or a newer payload
-        # gives the same rows as one clean pass.
-        candidates = touched.join(initial_ids(), "activity_id", "left_anti")
-        wanted = candidates.withColumnRenamed("activity_id", "id")
-        records = latest_versions(
-            valid_records(landed(FEED_SCHEMA, feed_pattern)).join(wanted, "id", "left_semi")
-        ).withColumnRenamed("id", "activity_id")
-        chosen = with_status(
-            latest_payloads(
-                landed(PAYLOADS_SCHEMA, payload_pattern).join(candidates, "activity_id", "left_semi")
-            )
+        bucket = F.pmod(F.hash("activity_id"), F.lit(ARRIVAL_BUCKETS)).alias("bucket")
+        usable = batch.where(F.col("activity_id").isNotNull()).select(
+            *ARRIVAL_SCHEMA.fieldNames()[:-1], bucket
         )
-        ready = records.join(
-            chosen.select("activity_id", "payload", "status", "time_length"), "activity_id"
+        write_batch(usable.hint("rebalance", "bucket"), arrivals_path, batch_id, by=("bucket",))
+        kept = read_batches(spark, arrivals_path, ARRIVAL_SCHEMA)
+        touched = kept.where(F.col("batch_id") == batch_id)
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        candidates = touched.select("activity_id").distinct().join(initial_ids(), "activity_id", "left_anti")
+        # Partition filters on the buckets come first; the ids then pick their own rows.
+        history = kept.where(F.col("bucket").isin(buckets)).join(candidates, "activity_id", "left_semi")
+        feed = history.where(F.col("record").isNotNull())
+        records = latest_versions(valid_records(feed)).withColumnRenamed("id", "activity_id")
+        payloads = history.where(F.col("record").isNull()).select("activity_id", "received_at", "payload")
+        chosen = with_status(latest_payloads(payloads)).select(
+            "activity_id", "payload", "status", F.coalesce("time_length", F.lit(0)).cast("bigint").alias("sample_rows")
         )
-        stage = f"{out}/_staging/batch_id={batch_id}"
-        ready.write.mode("overwrite").parquet(stage)
+        stage = _staging(out, "ingest", spark)
+        records.join(chosen, "activity_id").write.parquet(stage)
         staged = spark.read.parquet(stage)
         ok = F.col("status").isin(*COMMITTABLE)
         write_batch(
@@ -245,29 +265,17 @@ def stream_ingest(
             f"{out}/quarantine",
             batch_id,
         )
-        commit = staged.where(ok)
-        bundles = (
-            commit.where(F.col("status") == STATUS_OK)
-            .select("activity_id", "payload")
-            .transform(with_status)
-        )
-        write_samples(explode_channels(bundles), samples_path)
-        stored_now = scan_activities(spark, acts_path).select(F.col("id").alias("activity_id"))
-        first_time = commit.join(stored_now, "activity_id", "left_anti")
-        if not first_time.isEmpty():
-            append_activities(
-                first_time.withColumnRenamed("activity_id", "id").select(*RECORD_FIELDS), acts_path
-            )
+        bundles = staged.where(F.col("status") == STATUS_OK).select("activity_id", "payload")
+        write_samples(explode_channels(with_status(bundles)), samples_path)
+        clear_stale_samples(spark, samples_path, staged.where(~ok | (F.col("sample_rows") == 0)))
+        decided = staged.withColumnRenamed("activity_id", "id")
+        commit_records(spark, store, decided.where(ok).select(*RECORD_FIELDS), decided.where(~ok).select("id"))
         write_batch(
-            staged.select(
-                "activity_id",
-                "start_date",
-                F.coalesce(F.col("time_length"), F.lit(0)).cast("bigint").alias("sample_rows"),
-                ok.alias("committed"),
-            ),
+            staged.select("activity_id", "start_date", "sample_rows", ok.alias("committed")),
             f"{out}/committed",
             batch_id,
         )
+        _remove_own(spark, stage)
 
     return _run(arrivals, checkpoint, handle, available_now)
 
