@@ -307,3 +307,24 @@ def test_relayout_moves_an_orphan_whose_record_arrives(spark, scratch_dir):
         relayout_samples_by_week(spark, samples, activities.where(known), scratch_dir + "/weeks")
         assert scan_samples_by_week(spark, scratch_dir + "/weeks").count() == samples.count()
     assert scan_samples_by_week(spark, scratch_dir + "/weeks").where("start_week is null").count() == 0
+
+
+def test_jobs_write_what_they_set_aside(spark, scratch_dir):
+    import datetime as dt
+
+    from wattweek.plans import jobs
+
+    t = dt.datetime(2024, 2, 2)
+    # Made-up landed rows, one of each table unusable.
+    feed_rows(spark, [(t, 7, record(10)), (t, 7, "{broken")]).write.parquet(tables.table_path(scratch_dir, tables.FEED))
+    rows = [(10, t, payload(time=[0, 1], watts=[5, 6])), (11, t, payload(time=[0, 1], watts=[5]))]
+    landed = spark.createDataFrame(rows, "activity_id bigint, received_at timestamp, payload string")
+    landed.write.parquet(tables.table_path(scratch_dir, tables.PAYLOADS))
+    aside = {name: f"{scratch_dir}/aside/{name}" for name in ("feed", "channels", "payloads")}
+    assert jobs.parse_activity_feed(spark, scratch_dir, aside["feed"]).count() == 1
+    assert jobs.channels_to_samples(spark, scratch_dir, aside["channels"]).count() == 2
+    assert jobs.validate_channel_payloads(spark, scratch_dir, aside["payloads"]).count() == 2
+    read = {name: spark.read.parquet(path).collect() for name, path in aside.items()}
+    assert [(r.record, r.reason) for r in read["feed"]] == [("{broken", "bad_json")]
+    assert [(r.activity_id, r.status, r.time_length) for r in read["channels"]] == [(11, "unequal_lengths", 2)]
+    assert [(r.activity_id, r.payload, r.status) for r in read["payloads"]] == [(11, rows[1][2], "unequal_lengths")]

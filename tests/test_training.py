@@ -1,5 +1,6 @@
 """Approximate and fitted training analytics against exact brute-force answers."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -94,3 +95,18 @@ def test_optimal_zone_mix_shares_sum_to_one(spark):
 def test_correlation_lists_every_zone_without_power_data(spark):
     rows = training.zone_mix_energy_correlation(fixtures.samples(spark).limit(0), fixtures.activities(spark), None, None)
     assert sorted((r.zone_index, r.weeks, r.correlation) for r in rows.collect()) == [(z, 0, None) for z in range(9)]
+
+
+def test_optimal_zone_mix_ranks_each_athletes_own_weeks(spark):
+    monday = [dt.datetime(2024, 1, d, 9, tzinfo=dt.timezone.utc) for d in (1, 8)]
+    activities = fixtures.activities(
+        spark, [(1, monday[0], 100.0, 7, "Ride"), (2, monday[1], 50.0, 7, "Ride"), (3, monday[1], 10.0, 8, "Ride")]
+    )
+    watts = {1: (150, 150), 2: (500, 500), 3: (150, 500)}
+    samples = fixtures.samples(spark, [(i, t, w, None) for i, pair in watts.items() for t, w in enumerate(pair)])
+    rows = {r.zone: r for r in training.optimal_zone_mix(samples, activities).collect()}
+    assert len(rows) == 9
+    assert {(r.top_weeks, r.weeks) for r in rows.values()} == {(2, 3)}
+    used = {z: (r.recommended_share, r.mean_share) for z, r in rows.items() if r.mean_share}
+    assert used.pop("(138, 188]") == (0.75, 0.5)
+    assert list(used.values()) == [(0.25, 0.5)]

@@ -8,6 +8,8 @@ for a given store. Lookbacks use the report defaults unless stated.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattweek.functions.weeks import as_of_column, week_start
@@ -15,7 +17,7 @@ from wattweek.operators import enrich as enrich_ops
 from wattweek.operators import quality
 from wattweek.operators import union as union_ops
 from wattweek.plans import ingest, reports, tables, training
-from wattweek.session import configure
+from wattweek.session import configure, scratch_root
 from wattweek.sources import feed as feed_ops
 from wattweek.sources import payloads as payload_ops
 
@@ -31,6 +33,15 @@ def _stores(spark: SparkSession, root: str):
     return tables.samples(spark, root), acts, reports.newest_start(acts)
 
 
+def _set_aside(spark: SparkSession, rows: DataFrame, kind: str, folder: str | None) -> None:
+    """Write rows that a job cannot use to the new folder ``folder``.
+
+    Without one they go to ``wattweek-quarantine`` under the session's checkpoint folder.
+    """
+    path = folder or f"{scratch_root(spark).rstrip('/')}/wattweek-quarantine/{kind}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+
+
 def enriched_samples(spark: SparkSession, root: str) -> DataFrame:
     """Samples of the last 52 weeks with absolute time and zones, ascending by time."""
     s, a, as_of = _stores(spark, root)
@@ -270,9 +281,9 @@ def zone_mix_energy_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def optimal_zone_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Zone mix of the top-energy quarter of all weeks with power data."""
-    s, a, _ = _stores(spark, root)
-    return training.optimal_zone_mix(s, a)
+    """Zone mix of every athlete's top-energy quarter of weeks with power data."""
+    configure(spark)
+    return training.optimal_zone_mix(tables.samples(spark, root), tables.activities(spark, root))
 
 
 # ---------------------------------------------------------------------------
@@ -304,10 +315,12 @@ def high_water_mark_by_athlete(spark: SparkSession, root: str) -> DataFrame:
     return ingest.high_water_mark_by_athlete(tables.activities(spark, root))
 
 
-def parse_activity_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Usable feed rows as typed records (the quarantine is the second output)."""
+def parse_activity_feed(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Usable feed rows as typed records; the others are set aside with their text and a reason."""
     configure(spark)
-    return feed_ops.parse_activity_feed(tables.feed(spark, root))[0]
+    records, unusable = feed_ops.parse_activity_feed(tables.feed(spark, root))
+    _set_aside(spark, unusable, "feed", quarantine)
+    return records
 
 
 def dedupe_activity_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -335,16 +348,23 @@ def activity_channels(spark: SparkSession, root: str) -> DataFrame:
     return payload_ops.activity_channels(tables.payloads(spark, root), after)
 
 
-def channels_to_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Sample rows decoded from the latest payload of every activity."""
+def channels_to_samples(spark: SparkSession, root: str, errors: str | None = None) -> DataFrame:
+    """Sample rows decoded from the latest payload of every activity.
+
+    Activities whose channels differ in length are set aside as errors.
+    """
     configure(spark)
-    return payload_ops.channels_to_samples(tables.payloads(spark, root))
+    samples, unequal = payload_ops.decode_payloads(tables.payloads(spark, root))
+    _set_aside(spark, unequal, "channels", errors)
+    return samples
 
 
-def validate_channel_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """The status of every landed channel payload."""
+def validate_channel_payloads(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """The status of every landed channel payload; those that are not ok are set aside with their text."""
     configure(spark)
-    return payload_ops.validate_channel_payloads(tables.payloads(spark, root))
+    payloads = tables.payloads(spark, root)
+    _set_aside(spark, payload_ops.quarantined_payloads(payloads), "payloads", quarantine)
+    return payload_ops.validate_channel_payloads(payloads)
 
 
 def merge_channel_sets(spark: SparkSession, root: str) -> DataFrame:

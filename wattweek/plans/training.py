@@ -16,7 +16,7 @@ from wattweek.functions.zones import POWER_BREAKS, zone_label
 from wattweek.operators import bucketed
 from wattweek.operators.enrich import athlete_id, enrich
 from wattweek.operators.rollups import exact_sum
-from wattweek.plans.reports import weekly_energy_lookback, weekly_power_zones
+from wattweek.plans.reports import weekly_energy_by_athlete, weekly_energy_lookback, weekly_power_zones
 
 QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
 # Relative accuracy of percentile_approx: rank error at most n / 10000.
@@ -208,34 +208,35 @@ def zone_mix_energy_correlation(
     )
 
 
-def optimal_zone_mix(
-    samples: DataFrame,
-    activities: DataFrame,
-    as_of=None,
-    weeks: int | None = None,
-    top_fraction: float = 0.25,
-) -> DataFrame:
-    """Recommend a weekly power-zone mix from the weeks that spent the most energy.
+def optimal_zone_mix(samples: DataFrame, activities: DataFrame, top_fraction: float = 0.25) -> DataFrame:
+    """Recommend a weekly power-zone mix from the weeks in which athletes spent the most energy.
 
-    Weeks with energy and power data are ranked by energy; the recommended
-    share of each zone is its mean share over the top ``top_fraction`` of
-    weeks, set against its mean share over all weeks. The ranking is a window
-    over one row per week, which the calendar bounds.
+    Each athlete's weeks with energy and power data are ranked by energy, so an
+    athlete is compared only with themselves. The recommended share of a zone is its
+    mean share over the top ``top_fraction`` of those weeks, set against its mean
+    share over all of them. An athlete's ranking covers one row per calendar week.
     """
-    grid = _weekly_zone_shares_grid(samples, activities, as_of, weeks)
-    week_energy = grid.select("week_start", "energy").distinct()
-    rank = F.percent_rank().over(Window.orderBy(F.desc("energy"), F.desc("week_start")))
-    top = week_energy.select("week_start", (rank < F.lit(top_fraction)).alias("top"))
-    ranked = grid.join(top, "week_start")
-    out = ranked.groupBy("zone_index").agg(
+    week = ["athlete_id", "week_start"]
+    power = bucketed.weekly_zone_seconds(
+        samples, activities, keys=[athlete_id().alias("athlete_id")], series=[bucketed.SERIES_POWER]
+    )
+    in_zone = [F.sum(F.when(F.col("zone_index") == z, F.col("seconds")).otherwise(0)) for z in range(len(POWER_BREAKS) + 1)]
+    mixes = power.groupBy(*week).agg(F.sum("seconds").alias("total"), F.array(*in_zone).alias("zones"))
+    energy = weekly_energy_by_athlete(activities).where(F.col("energy").isNotNull())
+    by_energy = Window.partitionBy("athlete_id").orderBy(F.desc("energy"), F.desc("week_start"))
+    ranked = mixes.join(energy, week).withColumn("top", F.percent_rank().over(by_energy) < F.lit(top_fraction))
+    shares = ranked.select("top", "total", F.posexplode("zones").alias("zone_index", "seconds")).withColumn(
+        "share", F.col("seconds") / F.col("total")
+    )
+    out = shares.groupBy("zone_index").agg(
         F.avg(F.when(F.col("top"), F.col("share"))).alias("recommended_share"),
         F.avg("share").alias("mean_share"),
         F.count(F.when(F.col("top"), 1)).alias("top_weeks"),
         F.count(F.lit(1)).alias("weeks"),
     )
     return out.select(
-        F.col("zone_index").cast("int").alias("zone_index"),
-        zone_label(F.col("zone_index").cast("int"), POWER_BREAKS).alias("zone"),
+        "zone_index",
+        zone_label("zone_index", POWER_BREAKS).alias("zone"),
         "recommended_share",
         "mean_share",
         "top_weeks",

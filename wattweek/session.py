@@ -10,6 +10,8 @@ and coalescing of small shuffle partitions.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RUNTIME_SETTINGS = {
@@ -50,3 +52,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The checkpoint folder, for tables that a job keeps beside its result.
+
+    Only a local session takes a temporary folder when none is set: on a cluster
+    every machine would write to a disk of its own.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="wattweek-")
+        spark.sparkContext.setCheckpointDir(root)
+    return root
