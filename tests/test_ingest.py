@@ -328,3 +328,28 @@ def test_jobs_write_what_they_set_aside(spark, scratch_dir):
     assert [(r.record, r.reason) for r in read["feed"]] == [("{broken", "bad_json")]
     assert [(r.activity_id, r.status, r.time_length) for r in read["channels"]] == [(11, "unequal_lengths", 2)]
     assert [(r.activity_id, r.payload, r.status) for r in read["payloads"]] == [(11, rows[1][2], "unequal_lengths")]
+
+
+def test_a_json_activity_store_serves_reports_and_ingest(spark, scratch_dir):
+    import datetime as dt
+
+    from wattweek.plans import jobs
+    from wattweek.sources.sinks import append_activities
+
+    stores = {fmt: f"{scratch_dir}/{fmt}" for fmt in ("parquet", "json")}
+    t = dt.datetime(2024, 3, 1)
+    # Made-up listing: an edit of a stored activity and a new one with a payload.
+    feed = feed_rows(spark, [(t, 7, record(2, name="Renamed")), (t, 7, record(50, start="2024-02-05T08:00:00.123456Z"))])
+    landed = spark.createDataFrame([(50, t, payload(time=[0], watts=[5]))], "activity_id bigint, received_at timestamp, payload string")
+    found = {}
+    for fmt, store in stores.items():
+        for one in range(1, 5):  # one file per activity
+            append_activities(fixtures.activities(spark).where(F.col("id") == one).coalesce(1), f"{store}/activities.{fmt}", fmt)
+        write_samples(fixtures.samples(spark), tables.table_path(store, tables.SAMPLES))
+        assert ingest.incremental_sync(spark, store, feed, landed).count() == 1
+        ingest.upsert_activity_records(spark, store, feed)
+        records = tables.activities(spark, store).select("id", "name", "start_date").collect()
+        found[fmt] = sorted(map(tuple, records)), sorted(jobs.weekly_distributions(spark, store).collect(), key=repr)
+    assert found["json"] == found["parquet"]
+    assert (2, "Renamed") in {r[:2] for r in found["json"][0]}
+    assert tables.activity_store(spark, stores["json"])[1] == "json"

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweek.functions.weeks import as_instant
-from wattweek.plans.tables import ACTIVITIES, SAMPLES, table_path
+from wattweek.plans.tables import ACTIVITIES, SAMPLES, activity_store, table_path
 from wattweek.session import checkpoint_root
 from wattweek.sources.feed import current_records, latest_versions, valid_records
 from wattweek.sources.payloads import (
@@ -153,7 +153,6 @@ def incremental_sync(
     store: str,
     feed: DataFrame,
     payloads: DataFrame,
-    fmt: str = "parquet",
 ) -> DataFrame:
     """Sync new activities into the store at ``store`` and return what was committed.
 
@@ -162,9 +161,9 @@ def incremental_sync(
     not JSON are not committed; they are written to ``_quarantine/payloads``
     under the store with their status. Running twice equals running once.
     """
-    acts_path = table_path(store, ACTIVITIES)
+    finish_pending_replace(spark, store)
+    acts_path, fmt = activity_store(spark, store)
     samples_path = table_path(store, SAMPLES)
-    finish_pending_replace(spark, store, fmt)
     stored = scan_activities(spark, acts_path, fmt)
     stage = _staging(store, "sync", spark)
     plan_sync(stored, feed, payloads).write.parquet(stage)
@@ -196,15 +195,15 @@ def incremental_sync(
 
 
 def write_activities(
-    spark: SparkSession, store: str, feed: DataFrame, fmt: str = "parquet"
+    spark: SparkSession, store: str, feed: DataFrame
 ) -> DataFrame:
     """Append the current version of every listed id not yet stored.
 
     Returns the store read back: ``id``, ``start_date``, ``name``,
     ``kilojoules`` and ``is_new`` (true for records this call added).
     """
-    acts_path = table_path(store, ACTIVITIES)
-    finish_pending_replace(spark, store, fmt)
+    finish_pending_replace(spark, store)
+    acts_path, fmt = activity_store(spark, store)
     stored = scan_activities(spark, acts_path, fmt)
     batch = latest_versions(valid_records(feed).join(stored.select("id"), "id", "left_anti"))
     stage = _staging(store, "append", spark)
@@ -230,8 +229,11 @@ def _journal_path(store: str) -> str:
     return f"{store.rstrip('/')}/_journal/activities"
 
 
-def _write_journal(spark: SparkSession, store: str, staged: str, state: str) -> None:
-    spark.createDataFrame([(staged, state)], "staged string, state string").coalesce(1).write.mode(
+JOURNAL_SCHEMA = "staged string, state string, format string"
+
+
+def _write_journal(spark: SparkSession, store: str, staged: str, state: str, fmt: str = "parquet") -> None:
+    spark.createDataFrame([(staged, state, fmt)], JOURNAL_SCHEMA).coalesce(1).write.mode(
         "overwrite"
     ).parquet(_journal_path(store))
 
@@ -240,7 +242,7 @@ def _staged_records(spark: SparkSession, staged: str) -> DataFrame:
     return spark.read.parquet(staged).select(*RECORD_FIELDS)
 
 
-def finish_pending_replace(spark: SparkSession, store: str, fmt: str = "parquet") -> bool:
+def finish_pending_replace(spark: SparkSession, store: str) -> bool:
     """Complete an activity-table replace that a stopped run left half done.
 
     A replace first records the staged copy in the store's journal, then
@@ -249,33 +251,35 @@ def finish_pending_replace(spark: SparkSession, store: str, fmt: str = "parquet"
     the staged copy. Returns whether a replace was finished.
     """
     try:
-        rows = spark.read.parquet(_journal_path(store)).collect()
+        rows = spark.read.schema(JOURNAL_SCHEMA).parquet(_journal_path(store)).collect()
     except AnalysisException:
         return False
-    pending = [r.staged for r in rows if r.state == "pending"]
+    pending = [(r.staged, r.format) for r in rows if r.state == "pending"]
     if not pending:
         return False
-    replace_table(_staged_records(spark, pending[0]), table_path(store, ACTIVITIES), fmt)
-    _write_journal(spark, store, pending[0], "done")
+    staged, fmt = pending[0]
+    replace_table(_staged_records(spark, staged), f"{store.rstrip('/')}/{ACTIVITIES}.{fmt}", fmt)
+    _write_journal(spark, store, staged, "done", fmt)
     return True
 
 
-def replace_activities(spark: SparkSession, store: str, staged: str, fmt: str = "parquet") -> None:
+def replace_activities(spark: SparkSession, store: str, staged: str) -> None:
     """Replace the activity table with the staged copy at ``staged``, crash-safe."""
-    _write_journal(spark, store, staged, "pending")
-    replace_table(_staged_records(spark, staged), table_path(store, ACTIVITIES), fmt)
-    _write_journal(spark, store, staged, "done")
+    acts_path, fmt = activity_store(spark, store)
+    _write_journal(spark, store, staged, "pending", fmt)
+    replace_table(_staged_records(spark, staged), acts_path, fmt)
+    _write_journal(spark, store, staged, "done", fmt)
 
 
 def commit_records(
-    spark: SparkSession, store: str, records: DataFrame, withdrawn: DataFrame, fmt: str = "parquet"
+    spark: SparkSession, store: str, records: DataFrame, withdrawn: DataFrame
 ) -> None:
     """Make ``records`` the only stored ones of their ids, and remove the ids of ``withdrawn``.
 
     New ids are appended. The table is replaced only when a stored record changes
     or goes, so doing the same again changes nothing.
     """
-    acts_path = table_path(store, ACTIVITIES)
+    acts_path, fmt = activity_store(spark, store)
     stored = scan_activities(spark, acts_path, fmt)
     whole = F.struct(*[F.col(n) for n in RECORD_FIELDS])
     decided = records.select("id", whole.alias("_new")).unionByName(
@@ -290,12 +294,12 @@ def commit_records(
     stage = _staging(store, "commit", spark)
     others = stored.join(decided.select("id"), "id", "left_anti")
     others.select(*RECORD_FIELDS).unionByName(records.select(*RECORD_FIELDS)).write.parquet(stage)
-    replace_activities(spark, store, stage, fmt)
+    replace_activities(spark, store, stage)
     _remove_own(spark, stage)
 
 
 def upsert_activity_records(
-    spark: SparkSession, store: str, feed: DataFrame, fmt: str = "parquet"
+    spark: SparkSession, store: str, feed: DataFrame
 ) -> DataFrame:
     """Replace stored records whose current feed version differs in any field.
 
@@ -304,8 +308,8 @@ def upsert_activity_records(
     ``changed``. When nothing changed the store is not rewritten, so a rerun
     is a no-op that reports ``changed = false`` everywhere.
     """
-    acts_path = table_path(store, ACTIVITIES)
-    finish_pending_replace(spark, store, fmt)
+    finish_pending_replace(spark, store)
+    acts_path, fmt = activity_store(spark, store)
     stored = scan_activities(spark, acts_path, fmt)
     current = current_records(feed).select(
         "id", F.struct(*[F.col(n) for n in RECORD_FIELDS]).alias("_new")
@@ -327,7 +331,7 @@ def upsert_activity_records(
     result = f"{stage}-result"
     staged.select("id", "start_date", "name", "kilojoules", "private", "changed").write.parquet(result)
     if not staged.where("changed").isEmpty():
-        replace_activities(spark, store, stage, fmt)
+        replace_activities(spark, store, stage)
     _remove_own(spark, stage)
     return spark.read.parquet(result)
 

@@ -22,15 +22,20 @@ from wattweek.sources import feed as feed_ops
 from wattweek.sources import payloads as payload_ops
 
 
+def _tables(spark: SparkSession, root: str):
+    """Samples and activities."""
+    configure(spark)
+    return tables.samples(spark, root), tables.activities(spark, root)
+
+
 def _stores(spark: SparkSession, root: str):
     """Samples, activities and the report instant (the newest stored start).
 
     The instant is fetched once as a single value, so lookback cutoffs fold to
     literals that Spark pushes into the Parquet scan of the activity table.
     """
-    configure(spark)
-    acts = tables.activities(spark, root)
-    return tables.samples(spark, root), acts, reports.newest_start(acts)
+    samples, acts = _tables(spark, root)
+    return samples, acts, reports.newest_start(acts)
 
 
 def _set_aside(spark: SparkSession, rows: DataFrame, kind: str, folder: str | None) -> None:
@@ -140,19 +145,19 @@ def week_distributions_for_week(spark: SparkSession, root: str) -> DataFrame:
 
 def power_weeks_desc(spark: SparkSession, root: str) -> DataFrame:
     """Every week with power data, newest first, with its position."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return reports.power_weeks_desc(s, a)
 
 
 def zone_time_totals(spark: SparkSession, root: str) -> DataFrame:
     """All-history seconds and hours in each power and heart-rate zone."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return reports.zone_time_totals(s, a)
 
 
 def activity_zone_time(spark: SparkSession, root: str) -> DataFrame:
     """Power and heart-rate zone time of every stored activity."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return reports.activity_zone_time(s, a)
 
 
@@ -170,7 +175,7 @@ def three_zone_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_zones_local_week(spark: SparkSession, root: str) -> DataFrame:
     """Weekly energy and zone seconds on each activity's local calendar."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return reports.weekly_zones_local_week(s, a)
 
 
@@ -181,13 +186,13 @@ def weekly_zones_local_week(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_samples(spark: SparkSession, root: str) -> DataFrame:
     """Stored sample sets whose activity record was never committed."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return quality.orphan_samples(s, a)
 
 
 def activities_without_samples(spark: SparkSession, root: str) -> DataFrame:
     """Stored activities with no stored samples."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return quality.activities_without_samples(a, s)
 
 
@@ -211,19 +216,19 @@ def recording_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_week_activities(spark: SparkSession, root: str) -> DataFrame:
     """Activities with samples outside the week they started in."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return quality.cross_week_activities(s, a)
 
 
 def energy_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Recorded energy against the energy summed from power samples."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return quality.energy_reconciliation(s, a)
 
 
 def activity_sample_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per activity, sample count, time span and power and heart-rate summary."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return quality.activity_sample_summary(s, a)
 
 
@@ -270,7 +275,7 @@ def weekly_active_athletes_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def power_hr_curve(spark: SparkSession, root: str) -> DataFrame:
     """Weekly least-squares power versus heart rate and temperature per athlete."""
-    s, a, _ = _stores(spark, root)
+    s, a = _tables(spark, root)
     return training.power_hr_curve(s, a)
 
 

@@ -66,22 +66,22 @@ def clear_partition(spark: SparkSession, path: str, column: str, value, schema:
     spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
 
 
+def _text_options(fmt: str) -> dict[str, str]:
+    """JSON keeps null fields and whole microseconds."""
+    if fmt != "json":
+        return {}
+    return {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+
+
 def append_activities(records: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append whole activity records to the store, null fields written out."""
     writer = conform_activities(records).write.mode("append")
-    if fmt == "json":
-        writer = writer.option("ignoreNullFields", "false").option(
-            "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-        )
-    writer.format(fmt).save(path)
+    writer.options(**_text_options(fmt)).format(fmt).save(path)
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` as the whole table at ``path``, replacing its previous content."""
-    writer = df.write.mode("overwrite")
-    if fmt == "json":
-        writer = writer.option("ignoreNullFields", "false")
-    writer.format(fmt).save(path)
+    df.write.mode("overwrite").options(**_text_options(fmt)).format(fmt).save(path)
 
 
 def write_series(report: DataFrame, path: str, fmt: str = "json") -> None:

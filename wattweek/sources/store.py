@@ -24,6 +24,17 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def holds_files(spark: SparkSession, path: str, fmt: str) -> bool:
+    """Whether there is anything at ``path``, wherever it is stored."""
+    try:
+        spark.read.schema(ACTIVITY_SCHEMA).format(fmt).load(path)
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return False
+        raise
+    return True
+
+
 def read_store(
     spark: SparkSession,
     path: str,

@@ -30,7 +30,8 @@ from wattweek.plans.ingest import (
     commit_records,
     finish_pending_replace,
 )
-from wattweek.plans.tables import ACTIVITIES, SAMPLES, table_path
+from wattweek.plans import tables
+from wattweek.plans.tables import SAMPLES, table_path
 from wattweek.plans.reports import SERIES_ENERGY, SERIES_HR, SERIES_POWER
 from wattweek.sources.feed import (
     STATUS_DUPLICATE,
@@ -42,7 +43,6 @@ from wattweek.sources.feed import (
 from wattweek.sources.payloads import explode_channels, latest_payloads, with_status
 from wattweek.sources.schemas import ACTIVITY_SCHEMA, FEED_SCHEMA, PAYLOADS_SCHEMA, SAMPLE_SCHEMA
 from wattweek.sources.sinks import write_samples
-from wattweek.sources.store import scan_activities
 from wattweek.streaming.landing import (
     latest_per_key,
     read_batches,
@@ -210,7 +210,6 @@ def stream_ingest(
     Every arrival is kept once in ``<out>/arrivals``, by a hash of its activity id,
     so a batch never reads the landing folder's history.
     """
-    acts_path = table_path(store, ACTIVITIES)
     samples_path = table_path(store, SAMPLES)
     arrivals_path = f"{out}/arrivals"
     feed_stream = read_landing(spark, landing, FEED_SCHEMA, feed_pattern)
@@ -226,7 +225,7 @@ def stream_ingest(
         try:
             return spark.read.parquet(initial_path)
         except AnalysisException:
-            stored = scan_activities(spark, acts_path).select(F.col("id").alias("activity_id"))
+            stored = tables.activities(spark, store).select(F.col("id").alias("activity_id"))
             stored.write.mode("overwrite").parquet(initial_path)
             return spark.read.parquet(initial_path)
 
