@@ -3,10 +3,10 @@
 Each job reads landed Parquet files as a stream and processes micro-batches
 with ``foreachBatch``. A micro-batch only says *which* activities have news;
 their full state (every landed record, payload or sample of those ids) is
-read from the tables as a batch query, semi-joined on the touched ids. So the
-result does not depend on arrival order (samples before or after their
-record), the stream keeps no unbounded state, and a store partitioned by
-activity lets Spark prune the read to the touched partitions.
+read from tables as a batch query, semi-joined on the touched ids. So the
+result does not depend on arrival order (samples before or after their record).
+The ingest reads its own table of arrivals, bucketed by activity; the rollup and
+the enriched samples read the landed files.
 """
 
 from __future__ import annotations
