@@ -49,3 +49,9 @@ def test_per_activity_store_is_pruned_at_run_time(spark, scratch_dir):
     text = plan_text(out)
     assert "dynamicpruning" in text
     assert "isnan" not in text
+
+
+def test_latest_week_report_reads_samples_once(spark):
+    text = plan_text(jobs.latest_week_distributions(spark, os.path.join(data_root(), "sf0.01")))
+    assert text.count("ReadSchema: struct<activity_id:bigint,time:bigint,watts:bigint,heartrate:bigint>") == 1
+    assert text.count("FileScan parquet") == 2

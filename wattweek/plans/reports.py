@@ -342,9 +342,10 @@ def latest_week_distributions(
     ``week_label`` is the date text, or the full figure caption with ``caption``.
     """
     rows = _series_rows(enrich(samples, activities, as_of, 1), [_week_of_ts()])
-    latest = rows.where(F.col("series") == SERIES_POWER).select(F.max("week_start")).scalar()
+    # Over rolled-up rows, at most one per week and zone, so the samples are read once.
+    latest = F.max(F.when(F.col("series") == SERIES_POWER, F.col("week_start"))).over(Window.partitionBy())
     label = latest_week_caption("week_start") if caption else week_label("week_start")
-    return rows.where(F.col("week_start") == latest).select(
+    return rows.withColumn("latest", latest).where(F.col("week_start") == F.col("latest")).select(
         "series",
         "week_start",
         label.alias("week_label"),
