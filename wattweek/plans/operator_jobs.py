@@ -108,9 +108,7 @@ def weekly_count_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_week(spark: SparkSession, root: str) -> DataFrame:
     """The newest week with a power reading over all history."""
-    s, a = _load(spark, root)
-    power = rollups.weekly_count_by_key(enrich_ops.enrich(s, a, None, None), "ts", "power_zone_index")
-    return rollups.latest_week(power)
+    return rollups.latest_week(weekly_count_by_key(spark, root))
 
 
 def filter_week(spark: SparkSession, root: str) -> DataFrame:
