@@ -1,6 +1,7 @@
 """Embedding links and nearest neighbours against brute force."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from wattweek.llm import embedding_join, nearest
@@ -66,6 +67,17 @@ def test_nearest_equal_brute_force(spark, monkeypatch):
     assert hits / (10 * len(got)) >= 0.95
 
 
+@pytest.mark.parametrize("dimensions", [32, 100, 384])
+def test_one_query_among_copies(dimensions):
+    random = np.random.default_rng(4)
+    rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0]
+    rows = random.normal(size=(300, dimensions))
+    rows[:60] = rows[0]
+    table = pd.DataFrame({"vec_id": range(300), "embedding": rows.tolist()})
+    found = nearest._scan(table, table[:1], rotation, 10)
+    assert found["vec_id"].tolist() == list(range(1, 11)) and not found["score"].any()
+
+
 def test_few_rows(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert link_embeddings(empty).collect() == nearest_neighbours(empty, empty).collect() == []

@@ -78,12 +78,14 @@ def _scan(rows: pd.DataFrame, queries: pd.DataFrame, rotation: np.ndarray, k: in
         # Exact distances to a first few rows give the tests a bound to start from.
         near = np.sort(((vectors[others[: 8 * k]] - query) ** 2).sum(1))
         bound = near[k - 1] if len(near) >= k else np.inf
+        # The rotation rounds a query and its copies differently, by far less than this.
+        rounding = np.finfo(float).eps * (query @ query)
         partial_sum, width = np.zeros(len(others)), 0
         for block in blocks:
             partial_sum += ((block[others] - moved[width : width + block.shape[1]]) ** 2).sum(1)
             width += block.shape[1]
             if width < turned.shape[1]:
-                limit = bound * width / turned.shape[1] * (1 + CONFIDENCE / np.sqrt(width)) ** 2
+                limit = bound * width / turned.shape[1] * (1 + CONFIDENCE / np.sqrt(width)) ** 2 + rounding
                 stays = partial_sum <= limit
                 others, partial_sum = others[stays], partial_sum[stays]
         score = np.sqrt(((vectors[others] - query) ** 2).sum(1))
