@@ -54,6 +54,17 @@ def test_languages(spark):
     assert language_id.identify_documents(odd(spark), None).where("lang_pred = 'und'").count() == 6
 
 
+def test_wrong_labels_do_not_loosen_rejection(spark):
+    documents, _ = corpus(spark)
+    rnd = random.Random(9)
+    # Made-up garbage under the labels of real languages.
+    garbage = [(5000 + i, "".join(chr(rnd.randrange(0x4E00, 0x9000)) for _ in range(200)), lang, "x") for i in range(12) for lang in LANGUAGES]
+    identifier = language_id.fit(documents.union(spark.createDataFrame(garbage, documents.schema)))
+    foreign = ["".join(rnd.choice("щжывфкпйцзхъ ") for _ in range(300)) for _ in range(20)]
+    assert all(identifier.identify(text)[2] for text in foreign)
+    assert sum(identifier.identify(r.text)[2] for r in documents.collect()) <= 3
+
+
 def test_model_chances_sum_to_one():
     grams, counts = language_id.char_ngrams("the thing that then there " * 3)
     model = language_id.LanguageModel(grams, counts)

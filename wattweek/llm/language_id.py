@@ -23,8 +23,12 @@ ORDER = 4
 UNDETERMINED = "und"
 #: Documents per language to fit to, about; the fifth of them calibrates rejection.
 SAMPLE_DOCUMENTS = 2000
-#: Rejection starts this much beyond the most surprising calibration document.
+#: Rejection starts this much beyond the surprise that this share of the calibration documents stays
+#: below; the rest may be mislabelled or garbage.
 SLACK = 3.0
+USUAL_SHARE = 0.95
+#: Standard deviation of normally distributed values over their median deviation.
+NORMAL = 1.4826
 PART_CHARS = 1 << 20
 LETTER = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
@@ -106,7 +110,7 @@ class LanguageIdentifier:
     models: list[LanguageModel]
     grams: np.ndarray = field(init=False)
     chances: np.ndarray = field(init=False)
-    #: For each language: mean cross-entropy, its variance between documents and within them, and the limit.
+    #: For each language: median cross-entropy, its variance between documents and within them, and the limit.
     usual: np.ndarray | None = None
 
     def __post_init__(self):
@@ -127,8 +131,8 @@ class LanguageIdentifier:
 
     def surprise(self, language: int, entropy: float, n: int) -> float:
         """Deviation from the language's own documents, in standard deviations for this length."""
-        mean, between, within, _ = self.usual[language]
-        return (entropy - mean) / np.sqrt(between + within / n)
+        middle, between, within, _ = self.usual[language]
+        return (entropy - middle) / np.sqrt(between + within / n)
 
     def calibrate(self, texts: dict[str, list[str]]) -> None:
         """Sets the limits of rejection from documents of each language."""
@@ -138,13 +142,14 @@ class LanguageIdentifier:
             if len(seen) < 20:
                 continue  # too few to say what is usual: nothing is rejected
             entropy, n = np.array(seen).T
-            mean = np.average(entropy, weights=n)
-            deviation = (entropy - mean) ** 2
             long = n >= np.median(n)
-            between = deviation[long].mean() + 1e-6
-            within = max(float((deviation[~long] * n[~long]).mean()) if (~long).any() else 0.0, 1.0)
-            self.usual[i] = mean, between, within, 0
-            self.usual[i, 3] = SLACK * max(self.surprise(i, *s) for s in seen)
+            middle = np.median(entropy[long])
+            deviation = np.abs(entropy - middle)
+            between = (NORMAL * np.median(deviation[long])) ** 2 + 1e-6
+            within = (NORMAL * np.median((deviation * np.sqrt(n))[~long])) ** 2 if (~long).any() else 0.0
+            self.usual[i] = middle, between, max(within, 1.0), 0
+            # At least two standard deviations: other documents may vary more than a small sample does.
+            self.usual[i, 3] = SLACK * max(2.0, np.quantile([self.surprise(i, *s) for s in seen], USUAL_SHARE))
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """(language, score, rejected)."""
