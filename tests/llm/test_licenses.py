@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from wattweek.llm.jobs import document_licenses
 from wattweek.llm.licenses import TEMPLATES, THRESHOLD, scan_licenses
 
 #: Made-up documents around real licence notices.
@@ -49,3 +50,10 @@ def test_notices_equal_a_plain_comparison(spark):
     assert sum(map(len, got.values())) >= 8
     assert scan_licenses(documents).count() == len(rows)
     assert scan_licenses(documents.limit(0)).collect() == []
+
+
+def test_document_lists_every_licence(spark, scratch_dir):
+    text = "Released under the MIT License.\nThis work is licensed under the GNU General Public License, version 3."
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    row = document_licenses(spark, scratch_dir).first()
+    assert [f.license for f in row.found] == ["MIT", "GPL-3.0"]

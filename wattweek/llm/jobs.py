@@ -83,7 +83,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its best-matching licence notice, if any, and how many notices it holds."""
+    """Every document with all its licence notices, and the best-matching one, if any."""
     found = licenses.scan_licenses(read_table(spark, root, "documents"))
     best = F.array_max(F.transform("found", lambda f: F.struct(f.score, f.license, f.passage)))
     return found.select(
@@ -92,6 +92,7 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         best["score"].alias("score"),
         best["passage"].alias("passage"),
         F.size("found").alias("n_notices"),
+        "found",
     )
 
 
