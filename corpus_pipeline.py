@@ -47,7 +47,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encoded_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of the ids and of what they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return byte_bpe.digest_encoded(byte_bpe.encode_documents(docs, ranks), ranks)
+    return byte_bpe.digest_encoded(byte_bpe.encode_documents(docs, ranks), ranks, keep_ids=True)
 
 
 STAGES = [

@@ -4,6 +4,8 @@ import os
 
 import corpus_pipeline
 from tests.llm.test_models import corpus
+from wattweek.llm import byte_bpe
+from wattweek.llm.jobs import tokenizer_file
 
 
 def test_stages(spark, scratch_dir):
@@ -27,6 +29,9 @@ def test_stages(spark, scratch_dir):
     assert 1315 <= sizes[1] <= 1320  # the three null texts are gone, nearly all others stay
     assert 1050 <= sizes[2] <= 1120  # a fifth of the first 1200 is bad
     assert sizes[3] < sizes[2] - 80 and sizes[4] == sizes[5]
+    texts = spark.read.parquet(os.path.join(scratch_dir, corpus_pipeline.STAGES[-2][0]))
+    bpe = byte_bpe.ByteBpe(byte_bpe.parse_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    assert sorted(bpe.decode(r.ids).decode() for r in docs.collect()) == sorted(r.text for r in texts.collect())
     assert corpus_pipeline.run(spark, scratch_dir).count() == sizes[-1]
 
 

@@ -144,8 +144,11 @@ def encode_documents(documents: DataFrame, ranks: bytes, pattern: str = PATTERN)
     return documents.select("doc_id", encode("text").alias("ids"))
 
 
-def digest_encoded(encoded: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of rows (doc_id, ids): decodes every row."""
+def digest_encoded(encoded: DataFrame, ranks: bytes, pattern: str = PATTERN, keep_ids: bool = False) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of rows (doc_id, ids): decodes every row.
+
+    With ``keep_ids``, the ids stand after the doc_id.
+    """
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(column: pd.Series) -> pd.DataFrame:
@@ -156,4 +159,5 @@ def digest_encoded(encoded: DataFrame, ranks: bytes, pattern: str = PATTERN) ->
         ]
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded.select("doc_id", digest("ids").alias("digest")).select("doc_id", "digest.*")
+    kept = ["doc_id", "ids"] if keep_ids else ["doc_id"]
+    return encoded.select(*kept, digest("ids").alias("digest")).select(*kept, "digest.*")
