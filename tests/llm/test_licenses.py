@@ -52,8 +52,14 @@ def test_notices_equal_a_plain_comparison(spark):
     assert scan_licenses(documents.limit(0)).collect() == []
 
 
+def test_notice_inside_a_long_line(spark):
+    prose = "These made-up words stand around a notice and have nothing to do with it at all, " * 3
+    documents = spark.createDataFrame([(1, f"{prose}Released under the\nMIT License. {prose}")], "doc_id long, text string")
+    assert [f.license for f in scan_licenses(documents).first().found] == ["MIT"]
+
+
 def test_document_lists_every_licence(spark, scratch_dir):
-    text = "Released under the MIT License.\nThis work is licensed under the GNU General Public License, version 3."
+    text = "Released under the MIT License.\n\nThis work is licensed under the GNU General Public License, version 3."
     spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     row = document_licenses(spark, scratch_dir).first()
     assert [f.license for f in row.found] == ["MIT", "GPL-3.0"]

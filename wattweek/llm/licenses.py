@@ -1,17 +1,20 @@
 """Finding licence notices in documents.
 
-Lines, paragraphs and whole documents are normalised to words and compared to
-licence templates by the Dice coefficient over distinct word bigrams. The sizes
-alone bound that coefficient, so a passage meets only templates of similar length.
+Lines, paragraphs and stretches of words within them are compared to the notices
+of common licences by the Dice coefficient over distinct pairs of
+neighbouring words. Every match shares one of a template's telling pairs, so only
+what stands around such a pair is compared.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Common licence notices, by SPDX identifier.
-TEMPLATES = [
+#: Short notices and file headers, by SPDX identifier.
+NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -35,7 +38,9 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
 
+TEMPLATES = NOTICES
 THRESHOLD = 0.8
+BUCKETS = 1 << 16
 
 
 def _let(value: Column, body) -> Column:
@@ -43,29 +48,28 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def word_bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words; a single word stands for itself."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-
-    def pairs(w: Column) -> Column:
-        following = F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(1)))
-        return F.array_distinct(
-            F.when(F.size(w) == 1, w).otherwise(
-                F.zip_with(F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(1))), following, lambda a, b: F.concat_ws(" ", a, b))
-            )
-        )
-
-    return _let(words, pairs)
+def word_pairs(text: Column) -> Column:
+    """Hashes of all pairs of neighbouring words; a single word stands for itself."""
+    words = F.split(F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))), " ")
+    return _let(
+        words,
+        lambda w: F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(w) - 2, F.lit(0))), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1))
+        ),
+    )
 
 
-def telling_words(bigrams: list[str], least: float) -> set[str]:
-    """Words of which every text that matches a template has at least one.
+def telling_pairs(text: str, pairs: list[int], least: float) -> dict[int, int]:
+    """Pairs, with their places, of which every text that matches a template has at least one.
 
-    A match shares at least the part ``least`` of the template's bigrams, so it has one
+    A match shares at least the part ``least`` of the template's pairs, so it has one
     out of any set that is larger than the rest; the longest words make the rarest set.
     """
-    missing = int(len(bigrams) * (1 - least) + 1e-9)
-    return set(sorted((max(b.split(" "), key=len) for b in bigrams), key=len)[-missing - 1 :])
+    words = "".join(c if c.isalnum() else " " for c in text).split()
+    places = {pair: i for i, pair in reversed(list(enumerate(pairs)))}
+    missing = int(len(places) * (1 - least) + 1e-9)
+    rarest = sorted(places, key=lambda p: max(map(len, words[places[p] : places[p] + 2]), default=0))
+    return {pair: places[pair] for pair in rarest[-missing - 1 :]}
 
 
 def scan_licenses(
@@ -74,42 +78,131 @@ def scan_licenses(
     """(doc_id, found) for every row of ``documents`` (doc_id, text).
 
     ``found`` lists the passages that match a template with a Dice coefficient of at
-    least ``threshold``, in text order, each with its best template: (license, score,
-    passage). Of equal scores the template listed first wins. A null or empty text
-    has an empty list. Repeated rows and null ids are kept; other columns are ignored.
+    least ``threshold``, each with its best template: (license, score, passage). For
+    each paragraph these are its lines, itself, and then stretches of words as long as
+    a template, unless their line or paragraph is listed for the same licence; of
+    stretches that overlap, the one that shares most with its template counts. Of equal
+    scores the template listed first wins. A null or empty text has an empty list.
+    Repeated rows and null ids are kept; other columns are ignored.
     """
-    known = documents.sparkSession.createDataFrame(
-        [(i, name, text) for i, (name, text) in enumerate(templates)], "place int, license string, text string"
-    )
-    known = [
-        (r.place, r.license, r.bigrams)
-        for r in known.select("place", "license", word_bigrams(F.col("text")).alias("bigrams")).collect()
-    ]
+    known = documents.sparkSession.createDataFrame(list(enumerate(t for _, t in templates)), "place int, text string")
+    known = {r.place: r.pairs for r in known.select("place", word_pairs(F.col("text")).alias("pairs")).collect()}
     least = threshold / (2 - threshold)
-    shortest = min(len(b) for _, _, b in known) * least
-    longest = max(len(b) for _, _, b in known) / least
-    text = F.coalesce("text", F.lit(""))
-    lines = F.split(text, r"\r?\n")
-    paragraphs = F.filter(F.split(text, r"\r?\n[ \t]*\r?\n"), lambda p: p.contains("\n"))
-    telling = "|".join(sorted(set().union(*(telling_words(b, least) for _, _, b in known))))
-    passages = F.filter(F.concat(lines, paragraphs), lambda p: F.lower(p).rlike(telling))
-
-    def matches(passage: Column) -> Column:
-        def against(bigrams: Column) -> Column:
-            size = F.size(bigrams)
-            scores = []
-            for place, name, own in known:
-                near = (size >= len(own) * least) & (size <= len(own) / least)
-                common = F.size(F.array_intersect(bigrams, F.array(*map(F.lit, own))))
-                score = F.when(near, 2 * common / (size + len(own)))
-                scores.append(F.struct(score.alias("score"), F.lit(-place).alias("place"), F.lit(name).alias("license")))
-            return F.array_max(F.filter(F.array(*scores), lambda s: s.score >= threshold))
-
-        return _let(word_bigrams(passage), lambda b: F.when(F.size(b).between(shortest, longest), against(b)))
-
-    scored = F.transform(passages, lambda p: F.struct(matches(p).alias("best"), p.alias("passage")))
-    found = F.transform(
-        F.filter(scored, lambda s: s.best.isNotNull()),
-        lambda s: F.struct(s.best.license.alias("license"), s.best.score.alias("score"), s.passage.alias("passage")),
-    )
+    buckets: list[list] = [[] for _ in range(BUCKETS)]
+    for place, (_, text) in enumerate(templates):
+        for pair, at in telling_pairs(text, known[place], least).items():
+            buckets[pair % BUCKETS].append({"pair": pair, "place": place, "at": at})
+    index = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<pair: long, place: int, at: int>>>")
+    own = [{"license": name, "n": len(known[i]), "pairs": list(dict.fromkeys(known[i]))} for i, (name, _) in enumerate(templates)]
+    own = F.from_json(F.lit(json.dumps(own)), "array<struct<license: string, n: int, pairs: array<long>>>")
+
+    def candidates(pairs: Column) -> Column:
+        """Templates with a telling pair here, and where each would start."""
+        bucket = lambda i: F.get(index, F.pmod(F.get(pairs, i), F.lit(BUCKETS)).cast("int"))
+        places = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: F.size(bucket(i)) > 0)
+        return F.array_distinct(
+            F.flatten(
+                F.transform(
+                    places,
+                    lambda i: F.transform(
+                        F.filter(bucket(i), lambda e: e.pair == F.get(pairs, i)),
+                        lambda e: F.struct(e.place.alias("place"), F.greatest(i - e.at, F.lit(0)).alias("start")),
+                    ),
+                )
+            )
+        )
+
+    def compared(pairs: Column, place: Column, start: Column) -> Column:
+        """How well distinct pairs match a template; null if their number alone rules it out."""
+
+        def against(template: Column) -> Column:
+            size, full = F.size(pairs), F.size(template.pairs)
+            common = F.size(F.array_intersect(pairs, template.pairs))
+            result = F.struct(
+                (2 * common / (size + full)).alias("score"),
+                common.alias("common"),
+                (-place).alias("order"),
+                start.alias("start"),
+                (start + template.n).alias("end"),
+                template.license.alias("license"),
+            )
+            return F.when((size >= full * least) & (size <= full / least), result)
+
+        return _let(F.get(own, place), against)
+
+    def whole(passage: Column) -> Column:
+        """The best template for all of a passage."""
+
+        def best(pairs: Column) -> Column:
+            places = F.array_distinct(F.transform(candidates(pairs), lambda c: c.place))
+            return _let(
+                F.array_distinct(pairs),
+                lambda p: F.array_max(
+                    F.transform(
+                        F.filter(F.transform(places, lambda t: compared(p, t, F.lit(0))), lambda m: m.score >= threshold),
+                        lambda m: F.struct(m.score.alias("score"), m.order.alias("order"), m.license.alias("license")),
+                    )
+                ),
+            )
+
+        return _let(word_pairs(passage), best)
+
+    def stretches(pairs: Column, starts: Column) -> Column:
+        """The best matches of word stretches that do not overlap, in text order."""
+        scored = F.transform(
+            starts,
+            lambda c: compared(F.array_distinct(F.slice(pairs, c.start + 1, F.get(own, c.place).n)), c.place, c.start),
+        )
+        ranked = F.transform(
+            F.filter(scored, lambda m: m.score >= threshold),
+            lambda m: F.struct(m.common.alias("common"), m.score.alias("score"), m.order.alias("order"), m.start.alias("start"), m.end.alias("end"), m.license.alias("license")),
+        )
+        apart = lambda kept, m: ~F.exists(kept, lambda k: (k.start <= m.end) & (m.start <= k.end))
+        chosen = _let(
+            F.sort_array(ranked, asc=False),
+            lambda r: F.aggregate(
+                r, F.filter(r, lambda _: F.lit(False)), lambda kept, m: F.when(apart(kept, m), F.concat(kept, F.array(m))).otherwise(kept)
+            ),
+        )
+        return F.array_sort(chosen, lambda a, b: a.start - b.start)
+
+    def listed(best: Column, passage: Column) -> Column:
+        return F.struct(best.license.alias("license"), best.score.alias("score"), passage.alias("passage"))
+
+    def notices(block: Column, pairs: Column, starts: Column) -> Column:
+        """All that is found in a paragraph which has telling pairs."""
+        lines = F.transform(F.split(block, r"\r?\n"), lambda p: F.struct(whole(p).alias("best"), p.alias("passage")))
+        paragraph = F.when(block.contains("\n"), whole(block))
+        word = r"[\p{L}\p{N}]+"
+        line_of = lambda found: F.flatten(
+            F.transform(found, lambda f, i: F.array_repeat(i, F.regexp_count(f.passage, F.lit(word))))
+        )
+
+        def together(t: Column) -> Column:
+            def repeats(m: Column) -> Column:
+                first, last = F.get(t.line_of, m.start), F.get(t.line_of, F.least(m.end, F.size(t.line_of) - 1))
+                in_line = (first == last) & (F.get(t.lines, first).best.license == m.license)
+                return F.coalesce(in_line, F.lit(False)) | F.coalesce(t.paragraph.license == m.license, F.lit(False))
+
+            within = F.filter(stretches(pairs, starts), lambda m: ~repeats(m))
+            cut = lambda m: F.rtrim(F.array_join(F.slice(t.words, m.start + 1, m.end - m.start + 1), ""))
+            return F.concat(
+                F.transform(F.filter(t.lines, lambda f: f.best.isNotNull()), lambda f: listed(f.best, f.passage)),
+                F.transform(F.filter(F.array(t.paragraph), lambda b: b.isNotNull()), lambda b: listed(b, block)),
+                F.transform(within, lambda m: listed(m, cut(m))),
+            )
+
+        words = F.regexp_extract_all(block, F.lit(word + r"[^\p{L}\p{N}]*"), F.lit(0))
+        return _let(
+            lines,
+            lambda f: _let(
+                F.struct(f.alias("lines"), line_of(f).alias("line_of"), paragraph.alias("paragraph"), words.alias("words")), together
+            ),
+        )
+
+    def scanned(block: Column) -> Column:
+        return _let(word_pairs(block), lambda p: _let(candidates(p), lambda c: F.when(F.size(c) > 0, notices(block, p, c))))
+
+    blocks = F.split(F.coalesce("text", F.lit("")), r"\r?\n[ \t]*\r?\n")
+    found = F.flatten(F.filter(F.transform(blocks, scanned), lambda f: f.isNotNull()))
     return documents.select("doc_id", found.alias("found"))
