@@ -6,6 +6,7 @@ import pytest
 
 from wattweek.llm.jobs import document_licenses
 from wattweek.llm.licenses import TEMPLATES, THRESHOLD, scan_licenses
+from wattweek.llm.licenses import TEXTS as TEXT_FOLDER
 
 #: Made-up documents around real licence notices.
 TEXTS = [
@@ -58,6 +59,25 @@ def test_notice_inside_a_long_line(spark):
     assert [f.license for f in scan_licenses(documents).first().found] == ["MIT"]
 
 
+def test_notices_within_longer_text(spark):
+    prose = "These made-up words stand around a notice and have nothing to do with it at all, "
+    header = (
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General "
+        "Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n"
+        "(at your option) any later version."
+    )
+    texts = {
+        ("MIT", "GPL-3.0"): prose * 3 + "Released under the MIT License. " + prose + header.replace("\n", " ") + " " + prose,
+        ("GPL-3.0",): prose + "\n" + prose + header + "\n" + prose * 4,
+        ("LicenseRef-reserved",): "Some words.\nAll rights reserved.\nMore of them.",
+        ("Apache-2.0",): prose + "\n\n" + (TEXT_FOLDER / "Apache-2.0.txt").read_text().split("\n\n")[9],
+    }
+    documents = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = {r.doc_id: r.found for r in scan_licenses(documents).collect()}
+    assert [tuple(dict.fromkeys(f.license for f in got[i])) for i in range(len(texts))] == list(texts)
+    assert got[0][0].passage == "Released under the MIT License."
+
+
 def test_document_lists_every_licence(spark, scratch_dir):
     text = "Released under the MIT License.\n\nThis work is licensed under the GNU General Public License, version 3."
     spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
