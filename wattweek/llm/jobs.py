@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattweek.llm import (
     byte_bpe,
+    divergence,
     embedding_join,
     language_id,
     licenses,
@@ -21,6 +22,7 @@ from wattweek.llm import (
     near_duplicates,
     nearest,
     quality,
+    sharding,
     token_counts,
     url_filter,
 )
@@ -105,3 +107,17 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     return byte_bpe.digest_encoded(byte_bpe.encode_documents(read_table(spark, root, "documents"), ranks), ranks)
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard of eight, which have equal sizes and keep equal texts together."""
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    sharded = sharding.shard_documents(read_table(spark, root, "documents"), F.array(text))
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every source's divergence from the others of its language, and the terms that set it apart."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
