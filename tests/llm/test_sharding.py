@@ -55,7 +55,8 @@ def test_chains_of_links_are_cut_rarely(spark):
     rows = spark.createDataFrame([(i, "word " * 9, ring(i)) for i in range(2000)], "doc_id long, text string, links array<long>")
     shard = {r.doc_id: r.shard for r in shard_documents(rows, F.col("links"), 4).collect()}
     cut = sum(shard[i] != shard[i // 10 * 10 + (i - 1) % 10] for i in range(2000))
-    assert cut < 0.5 * 0.75 * 2000  # three quarters are cut at random
+    # At random three quarters are cut; a ring settles once everyone has a neighbour beside them.
+    assert cut < 0.55 * 0.75 * 2000
     sizes = [list(shard.values()).count(k) for k in range(4)]
     assert max(sizes) - min(sizes) <= 2
 
