@@ -11,11 +11,13 @@ frequencies, corrected once for all terms that pass through the node. All sums a
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,47 +30,62 @@ ADDED = 2
 SCALE = 1_000_000_000
 #: Rows of one frequent-pattern tree, about.
 ROWS_PER_TREE = 1 << 17
-#: Distinct terms that a task counts before it hands them on, and bytes that it splits at once.
-TERMS_HELD = 1 << 18
-PART_BYTES = 1 << 20
+#: Text that a task splits and counts at once.
+PART_BYTES = 1 << 25
 
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
-def _words(text: str) -> Iterator[list[bytes]]:
-    """The terms of a text in lists of bounded length: runs of letters and of characters beyond ASCII."""
-    content = text.encode("utf-8", "replace").translate(LETTERS)
-    start = 0
-    while start < len(content):
-        end = len(content)
-        if end - start > PART_BYTES:
-            end = content.rfind(b" ", start, start + PART_BYTES)
-            end = end if end > start else content.find(b" ", start + PART_BYTES)
-            end = end if end > start else len(content)
-        yield content[start:end].split(b" ")
+def _counts(texts: list[bytes], groups: list[tuple[str, str]]) -> pa.RecordBatch:
+    """(lang, source, term, n, docs) of documents: occurrences, and documents that hold the term."""
+    words = pc.split_pattern(pa.array(texts, pa.binary()), pattern=b" ")
+    coded = words.flatten().dictionary_encode()
+    known = len(coded.dictionary)
+    document = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
+    in_document, n = np.unique(document * known + coded.indices.to_numpy(), return_counts=True)
+    names = sorted(set(groups))
+    number = {name: i for i, name in enumerate(names)}
+    group = np.array([number[g] for g in groups])
+    found, at, docs = np.unique(group[in_document // known] * known + in_document % known, return_inverse=True, return_counts=True)
+    lang, source = (pa.array(column, pa.string()).take(pa.array(found // known)) for column in zip(*names))
+    terms = coded.dictionary.take(pa.array(found % known)).cast(pa.string())
+    columns = [lang, source, terms, pa.array(np.bincount(at, n).astype(np.int64)), pa.array(docs)]
+    rows = pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+    return rows.filter(pc.not_equal(terms, ""))
+
+
+def _long_text_counts(text: bytes, group: tuple[str, str]) -> pa.RecordBatch:
+    """The same for one document that is too long to split at once."""
+    found, start = Counter(), 0
+    while start < len(text):
+        end = text.find(b" ", start + PART_BYTES)
+        end = end if end >= 0 else len(text)
+        found.update(text[start:end].split())
         start = end
+    n = len(found)
+    columns = [pa.repeat(group[0], n), pa.repeat(group[1], n), pa.array(found.keys(), pa.binary()).cast(pa.string())]
+    columns += [pa.array(found.values(), pa.int64()), pa.repeat(pa.scalar(1, pa.int64()), n)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(lang, source, term, n, docs): occurrences, and documents that hold the term, in parts."""
-    counts, holders = defaultdict(Counter), defaultdict(Counter)
-
-    def counted() -> pd.DataFrame:
-        rows = [(*group, t.decode(), n, holders[group][t]) for group, found in counts.items() for t, n in found.items() if t]
-        counts.clear()
-        holders.clear()
-        return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
-
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of all documents, in parts that hold about ``PART_BYTES`` of text."""
+    texts, groups, held = [], [], 0
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-            seen = set()
-            for words in _words(text):
-                counts[lang, source].update(words)
-                seen.update(words)
-            holders[lang, source].update(seen)
-        if sum(map(len, counts.values())) > TERMS_HELD:
-            yield counted()
-    yield counted()
+        for *group, text in zip(*(batch[name] for name in ("lang", "source", "text"))):
+            content = text.as_py().encode("utf-8", "replace").translate(LETTERS)
+            group = tuple(name.as_py() for name in group)
+            if len(content) > PART_BYTES:
+                yield _long_text_counts(content, group)
+                continue
+            texts.append(content)
+            groups.append(group)
+            held += len(content)
+            if held > PART_BYTES:
+                yield _counts(texts, groups)
+                texts, groups, held = [], [], 0
+    if texts:
+        yield _counts(texts, groups)
 
 
 def _frequency(n: Column, total: str) -> Column:
@@ -147,7 +164,7 @@ def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     their own, extra columns are ignored, and an empty table gives an empty result.
     """
     filled = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    found = filled.mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long")
+    found = filled.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
     found = found.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     held = F.collect_list(F.struct("source", "n")).alias("held")
     kept = found.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all"), held)
