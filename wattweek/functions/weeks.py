@@ -124,3 +124,8 @@ def latest_week_caption(week: Column | str) -> Column:
         "Power and heart rate distributions for the latest week (starting %s)",
         week_label(week),
     )
+
+
+def day_start(ts: Column | str, offset_seconds: Column | str | None = None) -> Column:
+    """The UTC date of an instant, or the local one with ``offset_seconds``."""
+    return F.date_from_unix_date(epoch_day(ts, offset_seconds).cast("int"))

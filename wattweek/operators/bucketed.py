@@ -13,7 +13,7 @@ semi-join on the full group keys. The result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,7 @@ def weekly_sums(
     keys: Sequence[str | Column] = (),
     offset: str | None = None,
     per_activity: bool = False,
+    period: Callable[..., Column] = week_start,
 ) -> DataFrame:
     """Sums of ``sums`` per (activity ``keys``, week of ``ts``, ``row_keys``) over all history.
 
@@ -76,7 +77,8 @@ def weekly_sums(
     (use ``F.lit(1)`` for a count). ``keys`` are activity columns;
     ``offset`` names an activity column of seconds added to ``ts`` before
     taking the week. Rows without an activity record are dropped;
-    ``per_activity`` keeps ``activity_id`` as a key.
+    ``per_activity`` keeps ``activity_id`` as a key. ``period`` gives the start of an
+    instant's period, a week unless stated; it is returned as ``week_start`` all the same.
     """
     extra = list(keys) + ([offset] if offset else [])
     acts = activities.select(F.col("id").alias("activity_id"), "start_date", *extra)
@@ -84,7 +86,7 @@ def weekly_sums(
     group_keys = (["activity_id"] if per_activity else []) + [k for k in key_names if k != offset]
 
     def week_at(time: Column) -> Column:
-        return week_start(sample_timestamp("start_date", time), F.col(offset) if offset else None)
+        return period(sample_timestamp("start_date", time), F.col(offset) if offset else None)
 
     valued = rows.where(F.col("time").isNotNull()).select(
         "activity_id",
@@ -126,6 +128,7 @@ def weekly_zone_seconds(
     per_activity: bool = False,
     power_breaks: Sequence[float] = POWER_BREAKS,
     hr_breaks: Sequence[float] = HR_BREAKS,
+    period: Callable[..., Column] = week_start,
 ) -> DataFrame:
     """Seconds per (activity ``keys``, week of ``ts``, series, zone) over all history."""
     long = _long_readings(samples, series, power_breaks, hr_breaks)
@@ -137,4 +140,5 @@ def weekly_zone_seconds(
         keys=keys,
         offset=offset,
         per_activity=per_activity,
+        period=period,
     )

@@ -16,7 +16,7 @@ from wattweek.functions.weeks import as_of_column, week_start
 from wattweek.operators import enrich as enrich_ops
 from wattweek.operators import quality
 from wattweek.operators import union as union_ops
-from wattweek.plans import ingest, reports, tables, training
+from wattweek.plans import ingest, performance, reports, tables, training
 from wattweek.session import configure, scratch_root
 from wattweek.sources import feed as feed_ops
 from wattweek.sources import payloads as payload_ops
@@ -296,6 +296,32 @@ def optimal_zone_mix(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def power_duration_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Best mean power each athlete held for 5 seconds to an hour, per week over all history."""
+    return performance.power_duration_curve(*_tables(spark, root))
+
+
+def performance_zone_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The power-zone mix in the six weeks before each athlete's peak weeks, and before the others."""
+    return performance.performance_zone_mix(*_tables(spark, root))
+
+
+def weekly_training_load(spark: SparkSession, root: str) -> DataFrame:
+    """Zone-weighted heart-rate time and energy per athlete and week over all history."""
+    return performance.weekly_training_load(*_tables(spark, root))
+
+
+def fitness_fatigue_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Every athlete's long-term (42 days) and short-term (7 days) training load, day by day."""
+    return performance.fitness_fatigue_daily(*_tables(spark, root))
+
+
+def energy_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How far each athlete's weekly energy follows the number, length and intensity of activities."""
+    configure(spark)
+    return performance.energy_drivers(tables.activities(spark, root))
+
+
 def scan_activities(spark: SparkSession, root: str) -> DataFrame:
     """The activity store under the declared 54-field schema."""
     configure(spark)

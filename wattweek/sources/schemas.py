@@ -113,14 +113,15 @@ SAMPLE_SCHEMA = T.StructType(
     + [T.StructField(n, t, True) for n, t in CHANNEL_FIELDS]
 )
 
-# A landed channel payload: channel name -> {"data": [...], ...}.
+# A landed channel payload: channel name -> {"data": [...], ...}. Devices write whole
+# readings as 100 or as 100.0, so every number is parsed as a real one.
 PAYLOAD_SCHEMA = T.StructType(
     [
         T.StructField(
             n,
             T.StructType(
                 [
-                    T.StructField("data", T.ArrayType(t), True),
+                    T.StructField("data", T.ArrayType(_D if t == _L else t), True),
                     T.StructField("series_type", _S, True),
                     T.StructField("original_size", _L, True),
                     T.StructField("resolution", _S, True),
