@@ -42,7 +42,7 @@ def char_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     grams, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for start in range(0, len(text), PART_CHARS):
         points = np.frombuffer(text[start : start + PART_CHARS].lower().encode("utf-32-le", "replace"), "<u4")
-        codes = np.where(LETTER[points], (points & 0xFFFF) | 1 * (points == 0), 0).astype(np.uint64)
+        codes = np.where(LETTER[points], np.maximum(points & 0xFFFF, 1), 0).astype(np.uint64)
         codes = np.concatenate([np.zeros(ORDER - 1, np.uint64), codes, np.zeros(1, np.uint64)])
         keep = np.ones(len(codes), bool)
         keep[ORDER - 1 :] = (codes[ORDER - 1 :] != 0) | (codes[ORDER - 2 : -1] != 0)
@@ -134,11 +134,11 @@ class LanguageIdentifier:
         middle, between, within, _ = self.usual[language]
         return (entropy - middle) / np.sqrt(between + within / n)
 
-    def calibrate(self, texts: dict[str, list[str]]) -> None:
-        """Sets the limits of rejection from documents of each language."""
+    def calibrate(self, measured: dict[str, list[tuple[float, int]]]) -> None:
+        """Sets the limits of rejection from documents of each language: their cross-entropy and length."""
         self.usual = np.tile([0.0, 1.0, 1.0, np.inf], (len(self.names), 1))
         for i, name in enumerate(self.names):
-            seen = [(e[i], n) for e, n in map(self.entropies, texts.get(name, [])) if n]
+            seen = [(e, n) for e, n in measured.get(name, []) if n]
             if len(seen) < 20:
                 continue  # too few to say what is usual: nothing is rejected
             entropy, n = np.array(seen).T
@@ -193,8 +193,15 @@ def fit(documents: DataFrame) -> LanguageIdentifier | None:
     if not models:
         return None
     identifier = LanguageIdentifier(list(models), list(models.values()))
-    held = sample.where("calibrates").select("lang", F.substring("text", 1, PART_CHARS).alias("text")).toPandas()
-    identifier.calibrate({lang: texts.tolist() for lang, texts in held.groupby("lang")["text"]})
+
+    @F.pandas_udf("entropy double, n long")
+    def measure(langs: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        found = [(entropy[identifier.names.index(lang)], n) for lang, (entropy, n) in zip(langs, map(identifier.entropies, texts))]
+        return pd.DataFrame(found, columns=["entropy", "n"])
+
+    calibrating = sample.where(F.col("calibrates") & F.col("lang").isin(identifier.names))
+    held = calibrating.select("lang", measure("lang", "text").alias("found")).select("lang", "found.*").toPandas()
+    identifier.calibrate({lang: list(zip(rows["entropy"], rows["n"])) for lang, rows in held.groupby("lang")})
     return identifier
 
 

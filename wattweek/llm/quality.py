@@ -13,19 +13,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattweek.llm.storage import in_training_fold
+from wattweek.llm.storage import in_training_fold, staged
 
 NGRAMS = (3, 4, 5)
 LOG2_ROWS = 17
 DIMENSIONS = 8
 EPOCHS = 8
 RATE = 2.0
-#: Labelled documents to learn from, and the longest of them in characters.
+#: Labelled documents to learn from, and table rows that they may have together; one has at most 2^17.
 SAMPLE_DOCUMENTS = 6000
-SAMPLE_CHARS = 1 << 16
+SAMPLE_ROWS = 1 << 25
 #: Longer texts are hashed in parts, cut between words.
 PART_BYTES = 1 << 20
 
@@ -83,15 +83,14 @@ def table_rows(part: bytes) -> np.ndarray:
     return (mixed * REPEATED >> np.uint64(64 - LOG2_ROWS)).astype(np.int64)
 
 
-def train(texts: list[str], labels: list[int], seed: int = 7) -> tuple[np.ndarray, float]:
-    """One weight per table row and a bias, from stochastic gradient descent on both layers."""
+def train(documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int], seed: int = 7) -> tuple[np.ndarray, float]:
+    """One weight per table row and a bias, from stochastic gradient descent on both layers.
+
+    A document is the table rows that it has and their shares of its features.
+    """
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (1 << LOG2_ROWS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
-    documents = []
-    for text in texts:
-        rows, counts = np.unique(np.concatenate([table_rows(p) for p in _parts(text.encode())]), return_counts=True)
-        documents.append((rows, (counts / max(1, counts.sum())).astype(np.float32)))
     steps, done = EPOCHS * len(documents), 0
     for _ in range(EPOCHS):
         for i in random.permutation(len(documents)):
@@ -130,20 +129,39 @@ def quality_score(model: tuple[np.ndarray, float]) -> Callable[[str], Column]:
     return score
 
 
+def _hashed(texts: pd.Series) -> pd.DataFrame:
+    """The distinct table rows of each whole text, and each one's share of all its features, as packed numbers."""
+    found = []
+    for text in texts:
+        counts = sum(np.bincount(table_rows(part), minlength=1 << LOG2_ROWS) for part in _parts(text.encode()))
+        rows = np.flatnonzero(counts)
+        shares = counts[rows] / max(1, counts.sum())
+        found.append((rows.astype(np.int32).tobytes(), shares.astype(np.float32).tobytes()))
+    return pd.DataFrame(found, columns=["rows", "shares"])
+
+
 def training_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, label) of at most ``SAMPLE_DOCUMENTS`` labelled documents of the training fold."""
+    """(rows, shares, label) of at most ``SAMPLE_DOCUMENTS`` labelled documents of the training fold.
+
+    They are chosen by a hash of their ids; very long ones may fill ``SAMPLE_ROWS`` earlier.
+    """
     known = labels.where(in_training_fold() & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE_DOCUMENTS)
-    texts = documents.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-    return texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "label", "text").limit(SAMPLE_DOCUMENTS)
+    texts = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    hash_text = F.pandas_udf(_hashed, "rows binary, shares binary")
+    hashed = staged(texts.select("doc_id", "label", hash_text("text").alias("found")).select("doc_id", "label", "found.*"))
+    so_far = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "label", "rows")
+    held = hashed.withColumn("held", F.sum(F.octet_length("rows") / 4).over(so_far)).withColumn("place", F.row_number().over(so_far))
+    return held.where((F.col("held") <= SAMPLE_ROWS) & (F.col("place") <= SAMPLE_DOCUMENTS)).orderBy("place").select("rows", "shares", "label")
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """A model from the labelled documents of the training fold; without any, one that scores 0.5."""
-    sample = training_sample(documents, labels).select("text", "label").toPandas()
+    sample = training_sample(documents, labels).toPandas()
     if sample.empty:
         return np.zeros(1 << LOG2_ROWS, np.float32), 0.0
-    return train(sample["text"].tolist(), sample["label"].astype(int).tolist())
+    documents = [(np.frombuffer(r, np.int32), np.frombuffer(s, np.float32)) for r, s in zip(sample["rows"], sample["shares"])]
+    return train(documents, sample["label"].astype(int).tolist())
 
 
 def score_documents(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:

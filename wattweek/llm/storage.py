@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Text and other columns that Python takes at once.
+BATCH_BYTES = 4 << 20
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -47,6 +51,22 @@ def numbered(df: DataFrame, name: str = "row_no") -> DataFrame:
     return staged(df.withColumn(name, F.monotonically_increasing_id()))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to differ from all columns of ``df``."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Makes Spark hand texts to Python a few megabytes at a time, whatever their length.
+
+    The default of ten thousand rows or 64 MB would be held several times by each worker,
+    and with all their columns by the executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def in_training_fold(doc_id: str = "doc_id"):
     """True for the two thirds of the documents that models may learn from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 != 1
