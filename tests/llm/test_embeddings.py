@@ -78,6 +78,26 @@ def test_one_query_among_copies(dimensions):
     assert found["vec_id"].tolist() == list(range(1, 11)) and not found["score"].any()
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_ten_candidates_are_all_found(seed):
+    """The rows that set the bound stay, however the tests judge them."""
+    random = np.random.default_rng(seed)
+    rotation = np.linalg.qr(random.normal(size=(384, 384)))[0]
+    rows = random.normal(size=(11, 384)) * random.exponential(size=384) ** 3 @ rotation.T
+    table = pd.DataFrame({"vec_id": range(11), "embedding": rows.tolist()})
+    assert len(nearest._scan(table, table, rotation, 10)) == 110
+
+
+def test_small_far_cluster_finds_ten(spark, monkeypatch):
+    """Five vectors far from all others have only four neighbours in their own list."""
+    monkeypatch.setattr(nearest, "VECTORS_PER_LIST", 50)
+    random = np.random.default_rng(1)
+    rows = np.concatenate([random.normal(size=(600, 8)), 500 + random.normal(size=(5, 8))])
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, frame.where("vec_id >= 600")).collect()
+    assert len(found) == 50 and sum(r.vec_id >= 600 for r in found) == 20
+
+
 def test_few_rows(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert link_embeddings(empty).collect() == nearest_neighbours(empty, empty).collect() == []

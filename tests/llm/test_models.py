@@ -85,3 +85,18 @@ def test_quality(spark):
     assert len(scores) == 6 and all(0 <= r.score <= 1 for r in scores)
     untrained = quality.fit(documents, labels.limit(0))
     assert {r.score for r in quality.score_documents(odd(spark), untrained).collect()} == {0.5}
+
+
+def test_long_labelled_texts_teach(spark):
+    """Every labelled text is longer than a part that is hashed at once would have to be."""
+    rnd = random.Random(4)
+    rows = [(i, " ".join(rnd.choices(["good", "fine"] if i % 2 else ["bad", "poor"], k=20_000)), i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    scores = quality.score_documents(table, model).join(table, "doc_id").collect()
+    assert all((r.score >= 0.5) == r.quality for r in scores)
+
+
+def test_letters_beyond_sixteen_bits(spark):
+    identifier = language_id.fit(corpus(spark, 300)[0])
+    assert len(language_id.char_ngrams("\U00020000")[0]) and identifier.identify("\U00020000")[0] != "und"

@@ -41,3 +41,23 @@ def test_empty_corpus(spark, scratch_dir):
     for _, stage in corpus_pipeline.STAGES:
         labels.write.mode("ignore").parquet(os.path.join(scratch_dir, "labels.parquet"))
         assert stage(spark, empty, scratch_dir).count() == 0
+
+
+def test_columns_with_the_names_of_helpers_pass_unchanged(spark, scratch_dir):
+    documents, labels = corpus(spark, 200)
+    labels.write.parquet(os.path.join(scratch_dir, "labels.parquet"))
+    docs = documents.selectExpr("doc_id", "text", "lang", "'s' as source", "-doc_id as row_no", "'t' as time", "doc_id as part", "'w' as words", "'z' as size")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, scratch_dir)
+        assert out.columns == docs.columns, name
+        assert out.where("row_no <> -doc_id or time <> 't' or part <> doc_id or words <> 'w' or size <> 'z'").count() == 0, name
+
+
+def test_mix_keeps_the_beginning_of_a_document_taken_in_part(spark, scratch_dir):
+    """A source of one long document, whose target is less than half of it."""
+    long = "".join(f"w{i}\n  " for i in range(4000))
+    rows = [(1, " " + long, "c")] + [(i, "a few words here", "a" if i % 2 else "b") for i in range(2, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = corpus_pipeline.mixed_sources(spark, docs, scratch_dir).where("doc_id = 1").collect()
+    assert len(taken) == 1 and (" " + long).startswith(taken[0].text)
+    assert 300 < len(taken[0].text.split()) < 2000

@@ -55,12 +55,17 @@ def fit_lists(vectors: np.ndarray, lists: int, k: int, seed: int = 5) -> tuple[n
     return centres, int(scanned)
 
 
-def _file(batches: Iterator[pd.DataFrame], rotation, centres, scanned: int) -> Iterator[pd.DataFrame]:
-    """Adds the list of each row, or the lists that each query scans, nearest first."""
+def _file(batches: Iterator[pd.DataFrame], rotation, centres, scanned: int, sizes=None, enough: int = 0) -> Iterator[pd.DataFrame]:
+    """Adds the list of each row, or the lists that each query scans, nearest first.
+
+    With the ``sizes`` of the lists, a query goes on to further ones until they hold ``enough`` rows.
+    """
     for batch in batches:
         if len(batch):
             distances = _squares(matrix(batch["embedding"]) @ rotation, centres)
-            yield batch.assign(lists=np.argsort(distances, axis=1, kind="stable")[:, :scanned].astype(np.int32).tolist())
+            lists = np.argsort(distances, axis=1, kind="stable").astype(np.int32)
+            needed = np.zeros(len(lists), int) if sizes is None else (np.cumsum(sizes[lists], axis=1) < enough).sum(1) + 1
+            yield batch.assign(lists=[order[:n] for order, n in zip(lists, np.maximum(needed, scanned))])
 
 
 def _scan(rows: pd.DataFrame, queries: pd.DataFrame, rotation: np.ndarray, k: int) -> pd.DataFrame:
@@ -76,8 +81,9 @@ def _scan(rows: pd.DataFrame, queries: pd.DataFrame, rotation: np.ndarray, k: in
     for query_id, query, moved in zip(queries["vec_id"], own, own @ rotation, strict=True):
         others = np.flatnonzero(ids != query_id)
         # Exact distances to a first few rows give the tests a bound to start from.
-        near = np.sort(((vectors[others[: 8 * k]] - query) ** 2).sum(1))
-        bound = near[k - 1] if len(near) >= k else np.inf
+        near = ((vectors[others[: 8 * k]] - query) ** 2).sum(1)
+        certain = np.isin(np.arange(len(others)), np.argsort(near)[:k])  # the tests may err, but never on these
+        bound = near[certain[: len(near)]].max() if len(near) >= k else np.inf
         # The rotation rounds a query and its copies differently, by far less than this.
         rounding = np.finfo(float).eps * (query @ query)
         partial_sum, width = np.zeros(len(others)), 0
@@ -86,8 +92,8 @@ def _scan(rows: pd.DataFrame, queries: pd.DataFrame, rotation: np.ndarray, k: in
             width += block.shape[1]
             if width < turned.shape[1]:
                 limit = bound * width / turned.shape[1] * (1 + CONFIDENCE / np.sqrt(width)) ** 2 + rounding
-                stays = partial_sum <= limit
-                others, partial_sum = others[stays], partial_sum[stays]
+                stays = (partial_sum <= limit) | certain
+                others, partial_sum, certain = others[stays], partial_sum[stays], certain[stays]
         score = np.sqrt(((vectors[others] - query) ** 2).sum(1))
         best = np.lexsort((ids[others], score))[:k]
         found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[others[best]], "score": score[best]}))
@@ -113,9 +119,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     centres, scanned = fit_lists(fitted @ rotation, min(MOST_LISTS, total // VECTORS_PER_LIST + 1), k)
 
     schema = "vec_id long, embedding array<double>, lists array<int>"
-    file = lambda n: partial(_file, rotation=rotation, centres=centres, scanned=n)
-    filed = staged(rows.mapInPandas(file(1), schema).select("vec_id", "embedding", F.col("lists")[0].alias("list")))
-    probes = staged(asked.mapInPandas(file(scanned), schema).select("vec_id", "embedding", F.explode("lists").alias("list")))
+    file = partial(_file, rotation=rotation, centres=centres)
+    filed = staged(rows.mapInPandas(partial(file, scanned=1), schema).select("vec_id", "embedding", F.col("lists")[0].alias("list")))
+    sizes = np.zeros(len(centres), np.int64)
+    for row in filed.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    probe = partial(file, scanned=scanned, sizes=sizes, enough=k + 1)  # the query itself may be one of them
+    probes = staged(asked.mapInPandas(probe, schema).select("vec_id", "embedding", F.explode("lists").alias("list")))
 
     # Long lists and crowds of queries are cut up; every part of a list meets every part of its queries.
     parts = filed.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("row_parts"))
