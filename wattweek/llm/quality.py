@@ -9,6 +9,7 @@ into one weight per table row, so scoring is a lookup and a mean.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -129,30 +130,36 @@ def quality_score(model: tuple[np.ndarray, float]) -> Callable[[str], Column]:
     return score
 
 
-def _hashed(texts: pd.Series) -> pd.DataFrame:
-    """The distinct table rows of each whole text, and each one's share of all its features, as packed numbers."""
+def _packed(texts: pd.Series) -> pd.DataFrame:
+    """The distinct table rows of each whole text with their counts, packed, and how many there are."""
     found = []
     for text in texts:
         counts = sum(np.bincount(table_rows(part), minlength=1 << LOG2_ROWS) for part in _parts(text.encode()))
         rows = np.flatnonzero(counts)
-        shares = counts[rows] / max(1, counts.sum())
-        found.append((rows.astype(np.int32).tobytes(), shares.astype(np.float32).tobytes()))
-    return pd.DataFrame(found, columns=["rows", "shares"])
+        numbers = np.concatenate([np.diff(rows, prepend=0), counts[rows]]).astype(np.int32)
+        found.append((zlib.compress(numbers.tobytes(), 1), len(rows)))
+    return pd.DataFrame(found, columns=["features", "n"])
+
+
+def _unpacked(features: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Table rows and their shares of all features of a document."""
+    steps, counts = np.frombuffer(zlib.decompress(features), np.int32).reshape(2, -1)
+    return np.cumsum(steps, dtype=np.int32), (counts / max(1, counts.sum())).astype(np.float32)
 
 
 def training_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(rows, shares, label) of at most ``SAMPLE_DOCUMENTS`` labelled documents of the training fold.
+    """(features, label) of at most ``SAMPLE_DOCUMENTS`` labelled documents of the training fold.
 
     They are chosen by a hash of their ids; very long ones may fill ``SAMPLE_ROWS`` earlier.
     """
     known = labels.where(in_training_fold() & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE_DOCUMENTS)
     texts = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    hash_text = F.pandas_udf(_hashed, "rows binary, shares binary")
-    hashed = staged(texts.select("doc_id", "label", hash_text("text").alias("found")).select("doc_id", "label", "found.*"))
-    so_far = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "label", "rows")
-    held = hashed.withColumn("held", F.sum(F.octet_length("rows") / 4).over(so_far)).withColumn("place", F.row_number().over(so_far))
-    return held.where((F.col("held") <= SAMPLE_ROWS) & (F.col("place") <= SAMPLE_DOCUMENTS)).orderBy("place").select("rows", "shares", "label")
+    pack = F.pandas_udf(_packed, "features binary, n long")
+    packed = staged(texts.select("doc_id", "label", pack("text").alias("found")).select("doc_id", "label", "found.*"))
+    so_far = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "label", "features")
+    held = packed.withColumns({"held": F.sum("n").over(so_far), "place": F.row_number().over(so_far)})
+    return held.where((F.col("held") <= SAMPLE_ROWS) & (F.col("place") <= SAMPLE_DOCUMENTS)).orderBy("place").select("features", "label")
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
@@ -160,8 +167,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     sample = training_sample(documents, labels).toPandas()
     if sample.empty:
         return np.zeros(1 << LOG2_ROWS, np.float32), 0.0
-    documents = [(np.frombuffer(r, np.int32), np.frombuffer(s, np.float32)) for r, s in zip(sample["rows"], sample["shares"])]
-    return train(documents, sample["label"].astype(int).tolist())
+    return train([_unpacked(f) for f in sample["features"]], sample["label"].astype(int).tolist())
 
 
 def score_documents(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
