@@ -84,10 +84,10 @@ def table_rows(part: bytes) -> np.ndarray:
     return (mixed * REPEATED >> np.uint64(64 - LOG2_ROWS)).astype(np.int64)
 
 
-def train(documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int], seed: int = 7) -> tuple[np.ndarray, float]:
+def train(documents: list[bytes], labels: list[int], seed: int = 7) -> tuple[np.ndarray, float]:
     """One weight per table row and a bias, from stochastic gradient descent on both layers.
 
-    A document is the table rows that it has and their shares of its features.
+    Documents stay packed, and are unpacked one at a time.
     """
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (1 << LOG2_ROWS, DIMENSIONS)).astype(np.float32)
@@ -95,7 +95,7 @@ def train(documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int], see
     steps, done = EPOCHS * len(documents), 0
     for _ in range(EPOCHS):
         for i in random.permutation(len(documents)):
-            rows, share = documents[i]
+            rows, share = _unpacked(documents[i])
             rate = RATE * (1 - done / steps)
             done += 1
             hidden = share @ vectors[rows]
@@ -136,14 +136,16 @@ def _packed(texts: pd.Series) -> pd.DataFrame:
     for text in texts:
         counts = sum(np.bincount(table_rows(part), minlength=1 << LOG2_ROWS) for part in _parts(text.encode()))
         rows = np.flatnonzero(counts)
-        numbers = np.concatenate([np.diff(rows, prepend=0), counts[rows]]).astype(np.int32)
-        found.append((zlib.compress(numbers.tobytes(), 1), len(rows)))
+        numbers = np.concatenate([np.diff(rows, prepend=0), counts[rows]]).astype("<i4")
+        # Small numbers: their high bytes are zeros, which pack best side by side.
+        found.append((zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1), len(rows)))
     return pd.DataFrame(found, columns=["features", "n"])
 
 
 def _unpacked(features: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Table rows and their shares of all features of a document."""
-    steps, counts = np.frombuffer(zlib.decompress(features), np.int32).reshape(2, -1)
+    numbers = np.frombuffer(zlib.decompress(features), np.uint8).reshape(4, -1).T.copy().view("<i4")
+    steps, counts = numbers.reshape(2, -1)
     return np.cumsum(steps, dtype=np.int32), (counts / max(1, counts.sum())).astype(np.float32)
 
 
@@ -167,7 +169,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     sample = training_sample(documents, labels).toPandas()
     if sample.empty:
         return np.zeros(1 << LOG2_ROWS, np.float32), 0.0
-    return train([_unpacked(f) for f in sample["features"]], sample["label"].astype(int).tolist())
+    return train(sample["features"].tolist(), sample["label"].astype(int).tolist())
 
 
 def score_documents(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:

@@ -42,7 +42,7 @@ def staged(df: DataFrame) -> DataFrame:
     ``df`` again, and later readers see the same rows in the same files.
     """
     path = f"{checkpoint_folder(df.sparkSession)}/staged-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
