@@ -70,3 +70,18 @@ SELECT a.id, p.samples,
        (a.start_date + to_seconds(p.max_time)) AT TIME ZONE 'UTC' AS last_ts,
        p.avg_watts, p.max_watts, p.avg_heartrate, p.max_heartrate
 FROM p JOIN activities a ON p.activity_id = a.id"""
+
+REPAIR_SAMPLE_STORE_SQL = """
+WITH different AS (SELECT *, count(*) AS copies FROM samples GROUP BY ALL),
+ranked AS (
+  SELECT *, activity_id IS NULL OR activity_id NOT IN (SELECT id FROM activities) AS orphan,
+         row_number() OVER (PARTITION BY activity_id, time ORDER BY watts DESC NULLS LAST) AS place
+  FROM different
+)
+SELECT activity_id, CAST(sum(copies) AS BIGINT) AS rows_before,
+       CAST(sum(CASE WHEN orphan THEN copies ELSE 0 END) AS BIGINT) AS orphans,
+       CAST(sum(CASE WHEN orphan THEN 0 ELSE copies - 1 END) AS BIGINT) AS repeats,
+       count(*) FILTER (NOT orphan AND place > 1) AS conflicts,
+       count(*) FILTER (NOT orphan AND place = 1) AS rows_after,
+       CAST(sum(watts) FILTER (NOT orphan AND place = 1) AS BIGINT) AS watts_sum
+FROM ranked GROUP BY activity_id"""

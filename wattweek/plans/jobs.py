@@ -16,7 +16,7 @@ from wattweek.functions.weeks import as_of_column, week_start
 from wattweek.operators import enrich as enrich_ops
 from wattweek.operators import quality
 from wattweek.operators import union as union_ops
-from wattweek.plans import ingest, performance, reports, tables, training
+from wattweek.plans import energy_estimates, ingest, performance, repair, reports, tables, training
 from wattweek.session import configure, scratch_root
 from wattweek.sources import feed as feed_ops
 from wattweek.sources import payloads as payload_ops
@@ -43,8 +43,11 @@ def _set_aside(spark: SparkSession, rows: DataFrame, kind: str, folder: str | No
 
     Without one they go to ``wattweek-quarantine`` under the session's checkpoint folder.
     """
-    path = folder or f"{scratch_root(spark).rstrip('/')}/wattweek-quarantine/{kind}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(folder or _new_folder(spark, f"quarantine/{kind}"))
+
+
+def _new_folder(spark: SparkSession, kind: str) -> str:
+    return f"{scratch_root(spark).rstrip('/')}/wattweek-{kind}-{uuid.uuid4().hex}"
 
 
 def enriched_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -322,6 +325,28 @@ def energy_drivers(spark: SparkSession, root: str) -> DataFrame:
     return performance.energy_drivers(tables.activities(spark, root))
 
 
+def fill_missing_energy(spark: SparkSession, root: str, weekly: str | None = None) -> DataFrame:
+    """Every activity's energy, estimated where none was recorded.
+
+    Energy per week, recorded and estimated apart, is saved to the new folder ``weekly``,
+    by default one under the session's checkpoint folder.
+    """
+    configure(spark)
+    filled = energy_estimates.fill_missing_energy(tables.activities(spark, root))
+    energy_estimates.weekly_filled_energy(filled).write.parquet(weekly or _new_folder(spark, "filled-energy"))
+    return filled
+
+
+def repair_sample_store(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per activity, the samples kept and removed by a repair of the sample store.
+
+    The repaired store and the removed rows go to the new folder ``target``, by default
+    one under the session's checkpoint folder.
+    """
+    samples, acts = _tables(spark, root)
+    return repair.repair_sample_store(spark, samples, acts, target or _new_folder(spark, "repaired-samples"))
+
+
 def scan_activities(spark: SparkSession, root: str) -> DataFrame:
     """The activity store under the declared 54-field schema."""
     configure(spark)
