@@ -87,7 +87,9 @@ def slot_schedule(targets: DataFrame, log2_slots: int) -> DataFrame:
         "step", F.explode(F.sequence(F.lit(0), F.expr(f"(to - from - 1) div {SLOTS_PER_STEP}")))
     )
     first = F.col("from") + F.col("step") * SLOTS_PER_STEP
-    points = steps.repartition("source_no", "step").select(
+    # The few rows of steps become many slots, so the number of tasks is stated: Spark would merge them into one.
+    tasks = min(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-slots // SLOTS_PER_STEP))
+    points = steps.repartition(tasks, "source_no", "step").select(
         "source_no", F.explode(F.sequence(first, F.least(first + SLOTS_PER_STEP, "to") - 1)).alias("point")
     )
     digits = F.lpad(F.bin("point"), log2_slots, "0") if log2_slots else F.lit("0")
