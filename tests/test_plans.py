@@ -2,8 +2,12 @@
 
 import os
 
+import pytest
+
 from tests.conftest import data_root
-from wattweek.plans import jobs
+from wattweek.operators.bucketed import weekly_zone_seconds
+from wattweek.plans import jobs, tables
+from wattweek.plans.training import power_hr_curve
 
 
 def plan_text(df):
@@ -55,3 +59,15 @@ def test_latest_week_report_reads_samples_once(spark):
     text = plan_text(jobs.latest_week_distributions(spark, os.path.join(data_root(), "sf0.01")))
     assert text.count("ReadSchema: struct<activity_id:bigint,time:bigint,watts:bigint,heartrate:bigint>") == 1
     assert text.count("FileScan parquet") == 2
+
+
+@pytest.mark.parametrize("job", [weekly_zone_seconds, power_hr_curve])
+def test_weekly_jobs_aggregate_the_samples_once(spark, sf001, job):
+    """One scan is aggregated; the other recounts the groups that span a Monday."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows reused exchanges before a run
+    try:
+        plan = plan_text(job(tables.samples(spark, sf001), tables.activities(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan parquet [activity_id") == 2

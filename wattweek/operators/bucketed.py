@@ -88,10 +88,11 @@ def weekly_sums(
     def week_at(time: Column) -> Column:
         return period(sample_timestamp("start_date", time), F.col(offset) if offset else None)
 
-    valued = rows.where(F.col("time").isNotNull()).select(
+    bucket = F.floor(F.col("time") / F.lit(BUCKET_SECONDS))
+    valued = rows.where(F.col("time").isNotNull() & bucket.isNotNull()).select(
         "activity_id",
         "time",
-        F.floor(F.col("time") / F.lit(BUCKET_SECONDS)).alias("bucket"),
+        bucket.alias("bucket"),
         *row_keys,
         *[expr.alias(name) for name, expr in sums.items()],
     )
@@ -107,7 +108,10 @@ def weekly_sums(
         *group_keys, F.col("lo").alias("week_start"), *row_keys, *sums
     )
     group = ["activity_id", "bucket", *row_keys]
-    split = placed.where(F.col("lo") != F.col("hi")).select(*group).distinct()
+    # That a group is complete, and that a bucket has a number, always holds. Stated, they give this
+    # branch the columns and filters of the one above: Spark aggregates the samples once for both.
+    complete = F.coalesce(*sums, "tmin").isNotNull()
+    split = placed.where((F.col("lo") != F.col("hi")) & complete).select(*group).distinct()
     raw = valued.join(split, group, "left_semi").join(acts, "activity_id")
     exact = raw.groupBy(*group_keys, week_at(F.col("time")).alias("week_start"), *row_keys).agg(
         *[F.sum(name).alias(name) for name in sums]
