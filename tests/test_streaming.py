@@ -1,9 +1,12 @@
 """Streaming jobs give the batch result, also after a restart from the checkpoint."""
 
 import glob
+import os
 import shutil
 import uuid
 
+from pyspark.sql import functions as F
+
 from tests import fixtures
 from tests.compare import rows_of_spark
 from wattweek.plans import reports
@@ -71,12 +74,12 @@ def test_enriched_stream_waits_for_record(spark, scratch_dir):
     assert result.where("activity_id = 3 and time = 2").first().power_zone_index == 7
 
 
-def test_rollup_counts_a_file_once_when_a_recompute_sees_it_early(spark, scratch_dir):
+def test_rollup_counts_each_sample_once_over_one_file_batches(spark, scratch_dir):
     landing, out, ckpt = scratch_dir + "/landing", scratch_dir + "/out", scratch_dir + "/ckpt"
     land(fixtures.activities(spark), landing + "/activities-1.parquet")
     land(fixtures.samples(spark).where("activity_id <> 3"), landing + "/samples-1.parquet")
     land(fixtures.samples(spark).where("activity_id = 3"), landing + "/samples-2.parquet")
-    # One file per micro-batch: the record's recompute reads samples-2 before the stream delivers it.
+    # One file per micro-batch: the record comes before some of its samples.
     jobs.stream_weekly_rollup(
         spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet",
         max_files_per_trigger=1,
@@ -171,12 +174,34 @@ def test_rollup_over_many_small_batches_equals_batch(spark, scratch_dir):
     land(fixtures.activities(spark).where("id in (3, 4)"), landing + "/activities-2.parquet")
     jobs.stream_weekly_rollup(
         spark, landing, out, ckpt, "activities-*.parquet", "samples-*.parquet",
-        max_files_per_trigger=1, compact_every=2,
+        max_files_per_trigger=1,
     )
     assert rows_of_spark(jobs.weekly_rollup_result(spark, out)) == batch_rollup(spark, s)
     state_versions = spark.read.parquet(out + "/weekly_state").select("batch_id").distinct().count()
     assert state_versions >= 3
-    assert spark.read.parquet(out + "/contributions_snapshot").select("batch_id").distinct().count() >= 1
+
+
+def test_late_records_find_their_samples_after_the_landed_files_are_gone(spark, scratch_dir):
+    landing = scratch_dir + "/landing"
+    patterns = ("activities-*.parquet", "samples-*.parquet")
+    samples, activities = fixtures.samples(spark), fixtures.activities(spark)
+    land(samples, landing + "/samples-1.parquet")
+    land(activities.where("id = 1"), landing + "/activities-1.parquet")
+
+    def run():
+        for name, job in (("rollup", jobs.stream_weekly_rollup), ("enriched", jobs.stream_enriched_samples)):
+            job(spark, landing, f"{scratch_dir}/{name}", f"{scratch_dir}/ckpt-{name}", *patterns)
+
+    run()
+    os.remove(landing + "/samples-1.parquet")
+    # The record of 1 lands again with other values; the first one stays in force.
+    again = activities.where("id = 1").withColumn("kilojoules", F.lit(1e6))
+    land(activities.where("id > 1").unionByName(again), landing + "/activities-2.parquet")
+    run()
+    run()
+    assert rows_of_spark(jobs.weekly_rollup_result(spark, scratch_dir + "/rollup")) == batch_rollup(spark, samples)
+    want = samples.join(activities.selectExpr("id as activity_id"), "activity_id").count()
+    assert jobs.enriched_stream_result(spark, scratch_dir + "/enriched").count() == want
 
 
 def test_streams_pick_up_what_lands_after_their_start(spark, scratch_dir):

@@ -1,12 +1,10 @@
 """Structured Streaming jobs: feed validation, ingest, weekly rollup, enriched samples.
 
 Each job reads landed Parquet files as a stream and processes micro-batches
-with ``foreachBatch``. A micro-batch only says *which* activities have news;
-their full state (every landed record, payload or sample of those ids) is
-read from tables as a batch query, semi-joined on the touched ids. So the
-result does not depend on arrival order (samples before or after their record).
-The ingest reads its own table of arrivals, bucketed by activity; the rollup and
-the enriched samples read the landed files.
+with ``foreachBatch``. What later batches need again is kept in tables bucketed by
+activity: the ingest keeps every arrival, the rollup and the enriched samples keep
+the activity records and the samples that still wait for theirs. A batch reads only
+the buckets it touches, and the result does not depend on the order of arrival.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from pyspark.sql import types as T
 
 from wattweek.functions.weeks import epoch_day, week_start
 from wattweek.operators.enrich import enrich
-from wattweek.operators.rollups import exact_sum
 from wattweek.plans.ingest import (
     COMMITTABLE,
     RECORD_FIELDS,
@@ -41,15 +38,13 @@ from wattweek.sources.feed import (
     with_parsed_record,
 )
 from wattweek.sources.payloads import explode_channels, latest_payloads, with_status
-from wattweek.sources.schemas import ACTIVITY_SCHEMA, FEED_SCHEMA, PAYLOADS_SCHEMA, SAMPLE_SCHEMA
+from wattweek.sources.schemas import ACTIVITY_SCHEMA, FEED_SCHEMA, PAYLOADS_SCHEMA, READING_CHANNELS, SAMPLE_SCHEMA
 from wattweek.sources.sinks import write_samples
 from wattweek.streaming.landing import (
     latest_per_key,
     read_batches,
-    read_compacted,
     read_landing,
     write_batch,
-    write_snapshot,
 )
 
 
@@ -286,38 +281,27 @@ def ingest_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Weekly rollup and enriched samples, kept per activity and source file
+# Weekly rollup and enriched samples
 # ---------------------------------------------------------------------------
 #
-# Output rows are keyed by (activity_id, file): the landed file a sample came
-# from, or "" for an activity's own energy. When an activity record arrives,
-# every file of that activity is recomputed; when only a new samples file
-# arrives, just that file's rows are added, read from the micro-batch itself.
-# The newest batch that wrote an (activity_id, file) key supersedes older
-# ones, so a file counted early by a recompute and delivered later by the
-# stream is never counted twice, and a months-long recording that keeps
-# receiving files is not recomputed as a whole each time.
-
-FILE = "file"
-RECORD_KEY = ""
-
-CONTRIBUTION_SCHEMA = T.StructType(
+# A sample counts in the one batch from which on both it and its activity's record
+# are there. Until then it waits in a table of its own, so no batch reads the landing
+# folder's history, and outputs are only ever added to.
+
+LANDED_READINGS = ["activity_id", "time", *READING_CHANNELS]
+WAITING_SCHEMA = T.StructType(
+    [*[SAMPLE_SCHEMA[name] for name in LANDED_READINGS], T.StructField("bucket", T.IntegerType())]
+)
+KNOWN_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("activity_id", T.LongType()),
-        T.StructField(FILE, T.StringType()),
-        T.StructField("series", T.StringType()),
-        T.StructField("week_start", T.DateType()),
-        T.StructField("zone_index", T.IntegerType()),
-        T.StructField("seconds", T.LongType()),
-        T.StructField("energy", T.DoubleType()),
+        T.StructField("start_date", T.TimestampType()),
+        T.StructField("kilojoules", T.DoubleType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
 
-def _file_path() -> Column:
-    return F.col("_metadata.file_path")
-
-
 def _arrivals(
     spark: SparkSession,
     landing: str,
@@ -325,88 +309,47 @@ def _arrivals(
     samples_pattern: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Landed activity ids and landed sample rows as one stream, each with its file."""
-    acts = read_landing(spark, landing, ACTIVITY_SCHEMA, acts_pattern, max_files).select(
-        F.lit("activity").alias("kind"),
-        F.col("id").alias("activity_id"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in SAMPLE_SCHEMA.fields[1:]],
-        _file_path().alias(FILE),
-    )
-    samples = read_landing(spark, landing, SAMPLE_SCHEMA, samples_pattern, max_files).select(
-        F.lit("samples").alias("kind"), *SAMPLE_SCHEMA.fieldNames(), _file_path().alias(FILE)
-    )
-    return samples.unionByName(acts)
+    """Landed activity records and landed samples as one stream."""
+    acts = read_landing(spark, landing, ACTIVITY_SCHEMA, acts_pattern, max_files)
+    acts = acts.select(F.lit(True).alias("is_record"), F.col("id").alias("activity_id"), "start_date", "kilojoules")
+    samples = read_landing(spark, landing, SAMPLE_SCHEMA, samples_pattern, max_files)
+    samples = samples.select(F.lit(False).alias("is_record"), *LANDED_READINGS)
+    rows = samples.unionByName(acts, allowMissingColumns=True)
+    return rows.withColumn("bucket", F.pmod(F.hash("activity_id"), F.lit(ARRIVAL_BUCKETS)))
 
 
-def _landed(spark: SparkSession, landing: str, acts_pattern: str, samples_pattern: str):
-    """Everything landed by now; read anew in each batch, as a table keeps the file list it started with."""
-    acts = spark.read.schema(ACTIVITY_SCHEMA).option("pathGlobFilter", acts_pattern).parquet(landing)
-    samples = (
-        spark.read.schema(SAMPLE_SCHEMA)
-        .option("pathGlobFilter", samples_pattern)
-        .parquet(landing)
-        .select("*", _file_path().alias(FILE))
-    )
-    return acts.dropDuplicates(["id"]), samples
+def _met(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """(enriched samples, activity records) that count from this batch on.
 
+    Records are kept in ``<out>/records``, samples without one in ``<out>/waiting``, both
+    by a hash of the activity id, and only the buckets that the batch touches are read.
+    Of several records of one id the first to land counts.
+    """
+    records_path, waiting_path = f"{out}/records", f"{out}/waiting"
 
-def _split_batch(batch: DataFrame, acts_all: DataFrame, samples_all: DataFrame):
-    """(full samples, full activities, delta samples, delta activities) of one micro-batch."""
-    records = batch.where(F.col("kind") == "activity").select("activity_id").distinct()
-    full_samples = samples_all.join(records, "activity_id", "left_semi")
-    full_acts = acts_all.join(records.withColumnRenamed("activity_id", "id"), "id", "left_semi")
-    delta_samples = (
-        batch.where(F.col("kind") == "samples").drop("kind").join(records, "activity_id", "left_anti")
-    )
-    delta_ids = delta_samples.select(F.col("activity_id").alias("id")).distinct()
-    delta_acts = acts_all.join(delta_ids, "id", "left_semi")
-    return full_samples, full_acts, delta_samples, delta_acts
-
-
-def file_contributions(samples: DataFrame, activities: DataFrame, energy: bool) -> DataFrame:
-    """Zone seconds per (activity, file, week, zone), plus each activity's energy row."""
-    enriched = enrich(samples, activities, None, None)
-    parts = []
-    for series, index in ((SERIES_POWER, "power_zone_index"), (SERIES_HR, "hr_zone_index")):
-        parts.append(
-            enriched.where(F.col(index).isNotNull())
-            .groupBy("activity_id", FILE, week_start("ts").alias("week_start"), F.col(index).alias("zone_index"))
-            .agg(F.count(F.lit(1)).alias("seconds"))
-            .select(
-                "activity_id",
-                FILE,
-                F.lit(series).alias("series"),
-                "week_start",
-                "zone_index",
-                "seconds",
-                F.lit(None).cast("double").alias("energy"),
-            )
-        )
-    out = parts[0].unionByName(parts[1])
-    if energy:
-        out = out.unionByName(
-            activities.select(
-                F.col("id").alias("activity_id"),
-                F.lit(RECORD_KEY).alias(FILE),
-                F.lit(SERIES_ENERGY).alias("series"),
-                week_start("start_date").alias("week_start"),
-                F.lit(None).cast("int").alias("zone_index"),
-                F.lit(None).cast("bigint").alias("seconds"),
-                F.col("kilojoules").alias("energy"),
-            )
-        )
-    return out
+    def buckets_of(rows: DataFrame) -> Column:
+        return F.col("bucket").isin([r.bucket for r in rows.select("bucket").distinct().collect()])
 
+    touched = buckets_of(batch)
+    earlier = read_batches(spark, records_path, KNOWN_RECORD_SCHEMA).where(touched & (F.col("batch_id") < batch_id))
+    landed = batch.where("is_record").select(*KNOWN_RECORD_SCHEMA.fieldNames()).dropDuplicates(["activity_id"])
+    landed = landed.join(earlier, "activity_id", "left_anti")
+    write_batch(landed.hint("rebalance", "bucket"), records_path, batch_id, by=("bucket",))
 
-def rollup_from_contributions(contributions: DataFrame) -> DataFrame:
-    """The weekly rollup: energy per week and zone seconds per week and zone."""
-    return contributions.groupBy("series", "week_start", "zone_index").agg(
-        F.sum("seconds").alias("seconds"), exact_sum("energy").alias("energy")
-    )
+    known = read_batches(spark, records_path, KNOWN_RECORD_SCHEMA).where(touched & (F.col("batch_id") <= batch_id))
+    new = known.where(F.col("batch_id") == batch_id)
+    samples = batch.where(~F.col("is_record")).select(*WAITING_SCHEMA.fieldNames())
+    unmatched = samples.join(known, "activity_id", "left_anti")
+    write_batch(unmatched.hint("rebalance", "bucket"), waiting_path, batch_id, by=("bucket",))
+
+    waited = read_batches(spark, waiting_path, WAITING_SCHEMA).where(buckets_of(new) & (F.col("batch_id") < batch_id))
+    waited = waited.join(new, "activity_id", "left_semi")
+    ready = samples.select(*LANDED_READINGS).unionByName(waited.select(*LANDED_READINGS))
+    return enrich(ready, known.withColumnRenamed("activity_id", "id"), None, None), new
 
 
 _ROLLUP_KEYS = ["series", "week_start", "zone_index"]
-_DEC = "decimal(38,6)"
+_ROLLUP_SUMS = ["seconds", "energy_sum", "energy_n", "activities"]
 
 ROLLUP_SCHEMA = T.StructType(
     [
@@ -421,27 +364,24 @@ ROLLUP_SCHEMA = T.StructType(
 )
 
 
-def _rollup_terms(contributions: DataFrame, negate: bool) -> DataFrame:
-    """Contribution rows as additive rollup terms (negated when superseded).
+def _weekly_sums(enriched: DataFrame, activities: DataFrame) -> DataFrame:
+    """What samples and activity records add to the weekly rollup.
 
-    Energy is kept as an exact decimal sum with a count of non-null values, so
-    an all-null week can still report null after subtraction.
+    Energy is an exact decimal sum with a count of non-null values, so a week whose
+    energies are all null still reports null.
     """
-    terms = {
-        "seconds": F.coalesce(F.col("seconds"), F.lit(0).cast("bigint")),
-        "energy_sum": F.coalesce(F.col("energy").cast(_DEC), F.lit(0).cast(_DEC)),
-        "energy_n": F.when(F.col("energy").isNotNull(), 1).otherwise(0).cast("bigint"),
-        "activities": F.when(F.col("series") == SERIES_ENERGY, 1).otherwise(0).cast("bigint"),
-    }
-    return contributions.select(
-        *_ROLLUP_KEYS, *[(-expr if negate else expr).alias(name) for name, expr in terms.items()]
-    )
-
-
-def _sum_terms(df: DataFrame) -> DataFrame:
-    return df.groupBy(*_ROLLUP_KEYS).agg(
-        *[F.sum(c).alias(c) for c in ("seconds", "energy_sum", "energy_n", "activities")]
+    zones = [
+        F.struct(F.lit(series).alias("series"), F.col(index).alias("zone_index"))
+        for series, index in ((SERIES_POWER, "power_zone_index"), (SERIES_HR, "hr_zone_index"))
+    ]
+    seconds = enriched.select(week_start("ts").alias("week_start"), F.inline(F.array(*zones)))
+    seconds = seconds.where("zone_index is not null").groupBy(*_ROLLUP_KEYS).agg(F.count("*").alias("seconds"))
+    energy = activities.groupBy(F.lit(SERIES_ENERGY).alias("series"), week_start("start_date").alias("week_start")).agg(
+        F.sum(F.col("kilojoules").cast(ROLLUP_SCHEMA["energy_sum"].dataType)).alias("energy_sum"),
+        F.count("kilojoules").alias("energy_n"),
+        F.count("*").alias("activities"),
     )
+    return seconds.unionByName(energy, allowMissingColumns=True)
 
 
 def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
@@ -455,9 +395,7 @@ def _latest_version(spark: SparkSession, path: str, before: int | None = None) -
 def _rollup_rows(state: DataFrame) -> DataFrame:
     """The published weekly rollup from the additive state."""
     energy = F.col("series") == SERIES_ENERGY
-    return state.where(
-        (energy & (F.col("activities") > 0)) | (~energy & (F.col("seconds") > 0))
-    ).select(
+    return state.select(
         *_ROLLUP_KEYS,
         F.when(~energy, F.col("seconds")).alias("seconds"),
         F.when(energy & (F.col("energy_n") > 0), F.col("energy_sum").cast("double")).alias("energy"),
@@ -473,56 +411,25 @@ def stream_weekly_rollup(
     samples_pattern: str = "samples*.parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    compact_every: int = 20,
 ):
     """Keep weekly energy and zone time current as activities and samples land.
 
-    Each batch writes the contributions it changed to ``<out>/contributions``
-    and updates the rollup incrementally: it adds the new contributions and
-    subtracts the ones they supersede, so a batch costs what it touched, not
-    the whole history. State version ``k`` (``<out>/weekly_state``) is
-    always built from the newest version before ``k``, so a replayed batch
-    rewrites the same version. The published table is ``<out>/weekly``.
-    Every ``compact_every`` batches the current contributions are written as
-    a snapshot, so finding superseded rows reads the snapshot and the batches
-    after it instead of every batch.
+    Each batch adds the samples and records that count from it on to the newest version
+    of the rollup in ``<out>/weekly_state``. Version ``k`` is always built from the newest
+    one before ``k``, so a replayed batch writes the same version again. The published
+    table is ``<out>/weekly``.
     """
-    contributions_path = f"{out}/contributions"
     state_path = f"{out}/weekly_state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        landed = _landed(spark, landing, acts_pattern, samples_pattern)
-        full_s, full_a, delta_s, delta_a = _split_batch(batch, *landed)
-        changed = file_contributions(full_s, full_a, True).unionByName(
-            file_contributions(delta_s, delta_a, False)
-        )
-        write_batch(changed, contributions_path, batch_id)
+        added = _weekly_sums(*_met(spark, batch, batch_id, out))
+        both = _latest_version(spark, state_path, before=batch_id).unionByName(added)
+        state = both.groupBy(*_ROLLUP_KEYS).agg(*[F.sum(c).alias(c) for c in _ROLLUP_SUMS])
+        write_batch(state.coalesce(1), state_path, batch_id)
         batch.unpersist()
-        new = read_batches(spark, contributions_path, CONTRIBUTION_SCHEMA).where(
-            F.col("batch_id") == batch_id
-        )
-        past = read_compacted(spark, contributions_path, CONTRIBUTION_SCHEMA, before=batch_id)
-        # Superseded: every earlier key of a recomputed activity, and earlier
-        # rows of each (activity, file) key written again now.
-        recomputed = new.where(F.col(FILE) == RECORD_KEY).select("activity_id").distinct()
-        keys = (
-            past.join(recomputed, "activity_id", "left_semi")
-            .select("activity_id", FILE)
-            .unionByName(new.select("activity_id", FILE))
-            .distinct()
-        )
-        superseded = latest_per_key(past.join(keys, ["activity_id", FILE], "left_semi"), ["activity_id", FILE])
-        delta = _rollup_terms(new, False).unionByName(_rollup_terms(superseded, True))
-        base = _latest_version(spark, state_path, before=batch_id)
-        state = _sum_terms(base.unionByName(delta))
-        write_batch(state, state_path, batch_id)
-        _rollup_rows(_latest_version(spark, state_path)).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/weekly")
-        if (batch_id + 1) % compact_every == 0:
-            everything = read_compacted(spark, contributions_path, CONTRIBUTION_SCHEMA, before=batch_id + 1)
-            write_snapshot(latest_per_key(everything, ["activity_id", FILE]), contributions_path, batch_id)
+        weekly = _rollup_rows(_latest_version(spark, state_path))
+        weekly.coalesce(1).write.mode("overwrite").parquet(f"{out}/weekly")
 
     stream = _arrivals(spark, landing, acts_pattern, samples_pattern, max_files_per_trigger)
     return _run(stream, checkpoint, handle, available_now)
@@ -533,11 +440,6 @@ def weekly_rollup_result(spark: SparkSession, out: str) -> DataFrame:
     return _rollup_rows(_latest_version(spark, f"{out}/weekly_state"))
 
 
-ENRICHED_STREAM_COLUMNS = [
-    "ts", "activity_id", "time", "watts", "heartrate",
-    "power_zone_index", "power_zone", "hr_zone_index", "hr_zone",
-]
-
 ENRICHED_STREAM_SCHEMA = T.StructType(
     [
         T.StructField("ts", T.TimestampType()),
@@ -549,16 +451,10 @@ ENRICHED_STREAM_SCHEMA = T.StructType(
         T.StructField("power_zone", T.StringType()),
         T.StructField("hr_zone_index", T.IntegerType()),
         T.StructField("hr_zone", T.StringType()),
-        T.StructField(FILE, T.StringType()),
     ]
 )
 
 
-WRITTEN_FILE_SCHEMA = T.StructType(
-    [T.StructField("activity_id", T.LongType()), T.StructField(FILE, T.StringType())]
-)
-
-
 def stream_enriched_samples(
     spark: SparkSession,
     landing: str,
@@ -569,25 +465,12 @@ def stream_enriched_samples(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Append enriched samples to ``<out>/enriched`` once their activity record has landed.
-
-    ``<out>/enriched_files`` lists the landed files of each activity that are already in,
-    so a file that two batches see is appended by the first only.
-    """
+    """Append enriched samples to ``<out>/enriched`` once their activity record has landed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        landed = _landed(spark, landing, acts_pattern, samples_pattern)
-        full_s, full_a, delta_s, delta_a = _split_batch(batch, *landed)
-        rows = enrich(full_s, full_a, None, None).unionByName(enrich(delta_s, delta_a, None, None))
-        # A record that lands late also finds files that the stream delivers again afterwards.
-        earlier = read_batches(spark, f"{out}/enriched_files", WRITTEN_FILE_SCHEMA)
-        earlier = earlier.where(F.col("batch_id") < batch_id).select("activity_id", FILE)
-        rows = rows.join(earlier, ["activity_id", FILE], "left_anti")
-        write_batch(rows.select(*ENRICHED_STREAM_COLUMNS, FILE), f"{out}/enriched", batch_id)
-        written = read_batches(spark, f"{out}/enriched", ENRICHED_STREAM_SCHEMA)
-        written = written.where(F.col("batch_id") == batch_id).select("activity_id", FILE)
-        write_batch(written.distinct(), f"{out}/enriched_files", batch_id)
+        enriched, _ = _met(spark, batch, batch_id, out)
+        write_batch(enriched.select(*ENRICHED_STREAM_SCHEMA.fieldNames()), f"{out}/enriched", batch_id)
         batch.unpersist()
 
     stream = _arrivals(spark, landing, acts_pattern, samples_pattern, max_files_per_trigger)
@@ -596,4 +479,4 @@ def stream_enriched_samples(
 
 def enriched_stream_result(spark: SparkSession, out: str) -> DataFrame:
     rows = read_batches(spark, f"{out}/enriched", ENRICHED_STREAM_SCHEMA)
-    return rows.select(*ENRICHED_STREAM_COLUMNS)
+    return rows.select(*ENRICHED_STREAM_SCHEMA.fieldNames())

@@ -64,36 +64,3 @@ def latest_per_key(parts: DataFrame, keys) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
     newest = parts.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return parts.join(newest, [*keys, "batch_id"], "left_semi")
-
-
-def read_compacted(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    before: int | None = None,
-) -> DataFrame:
-    """Batches written to ``path`` (below ``before``), starting from the newest snapshot.
-
-    A snapshot at ``<path>_snapshot`` holds the newest row set of every key as
-    of some batch, each row with the batch that wrote it (``from_batch``);
-    only batches after that snapshot are read besides it. The rows returned
-    carry their original ``batch_id``, so :func:`latest_per_key` gives the
-    same answer as over every batch.
-    """
-    snap_schema = T.StructType([*schema.fields, T.StructField("from_batch", T.LongType())])
-    snaps = read_batches(spark, f"{path}_snapshot", snap_schema)
-    recent = read_batches(spark, path, schema)
-    if before is not None:
-        snaps = snaps.where(F.col("batch_id") < before)
-        recent = recent.where(F.col("batch_id") < before)
-    newest = snaps.agg(F.max("batch_id")).scalar()
-    snapshot = snaps.where(F.col("batch_id") == newest).select(
-        *schema.fieldNames(), F.col("from_batch").alias("batch_id")
-    )
-    later = recent.where(F.col("batch_id") > F.coalesce(newest, F.lit(-1).cast("bigint")))
-    return snapshot.unionByName(later)
-
-
-def write_snapshot(current: DataFrame, path: str, batch_id: int) -> None:
-    """Write the current rows (with their ``batch_id``) as snapshot version ``batch_id``."""
-    write_batch(current.withColumnRenamed("batch_id", "from_batch"), f"{path}_snapshot", batch_id)
