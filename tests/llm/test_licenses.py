@@ -83,3 +83,13 @@ def test_document_lists_every_licence(spark, scratch_dir):
     spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     row = document_licenses(spark, scratch_dir).first()
     assert [f.license for f in row.found] == ["MIT", "GPL-3.0"]
+
+
+def test_full_texts_get_their_own_licence(spark, scratch_dir):
+    texts = {file.stem: file.read_text() for file in TEXT_FOLDER.glob("*.txt")}
+    # Made-up document with two notices of equal length: the first one counts.
+    texts["MIT"] = "Released under the MIT License.\nLicensed under CC BY-SA 4.0...."
+    documents = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    documents.repartition(len(texts)).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: r.license for r in document_licenses(spark, scratch_dir).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts)

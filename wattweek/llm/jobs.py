@@ -85,12 +85,13 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with all its licence notices, and the best-matching one, if any."""
-    found = licenses.scan_licenses(read_table(spark, root, "documents"))
-    best = F.array_max(F.transform("found", lambda f: F.struct(f.score, f.license, f.passage)))
+    """Every document with all its licence notices, the licence that covers most of it, and its best notice."""
+    found = licenses.scan_licenses(read_table(spark, root, "documents")).withColumn("license", licenses.main_license("found"))
+    own = F.filter("found", lambda f: f.license == F.col("license"))
+    best = F.array_max(F.transform(own, lambda f: F.struct(f.score, f.passage)))
     return found.select(
         "doc_id",
-        best["license"].alias("license"),
+        "license",
         best["score"].alias("score"),
         best["passage"].alias("passage"),
         F.size("found").alias("n_notices"),

@@ -155,6 +155,15 @@ def telling_pairs(text: str, pairs: list[int], least: float) -> dict[int, int]:
     return {pair: places[pair] for pair in rarest[-missing - 1 :]}
 
 
+def main_license(found: str) -> Column:
+    """The licence whose passages make up most of a document; of equal ones the first to be found."""
+    covered = lambda name: F.aggregate(
+        F.filter(found, lambda f: f.license == name), F.lit(0), lambda n, f: n + F.length(f.passage)
+    )
+    names = F.array_distinct(F.transform(found, lambda f: f.license))
+    return F.array_max(F.transform(names, lambda name, i: F.struct(covered(name), -i, name.alias("license")))).license
+
+
 def scan_licenses(
     documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -165,19 +174,25 @@ def scan_licenses(
     each paragraph these are its lines, itself, and then stretches of words as long as
     a template, unless their line or paragraph is listed for the same licence; of
     stretches that overlap, the one that shares most with its template counts. Of equal
-    scores the template listed first wins. A null or empty text has an empty list.
+    scores the template listed first wins; a template that several licences share is
+    listed for each of them. A null or empty text has an empty list.
     Repeated rows and null ids are kept; other columns are ignored.
     """
     known = documents.sparkSession.createDataFrame(list(enumerate(t for _, t in templates)), "place int, text string")
     known = {r.place: r.pairs for r in known.select("place", word_pairs(F.col("text")).alias("pairs")).collect()}
     least = threshold / (2 - threshold)
+    # Templates with equal pairs are one, under the licences of all.
+    licenses: dict[frozenset, dict[str, int]] = {}
+    for place, (name, _) in enumerate(templates):
+        licenses.setdefault(frozenset(known[place]), {}).setdefault(name, place)
+    distinct = [(next(iter(names.values())), list(names)) for names in licenses.values()]
     buckets: list[list] = [[] for _ in range(BUCKETS)]
-    for place, (_, text) in enumerate(templates):
-        for pair, at in telling_pairs(text, known[place], least).items():
-            buckets[pair % BUCKETS].append({"pair": pair, "place": place, "at": at})
+    for i, (place, _) in enumerate(distinct):
+        for pair, at in telling_pairs(templates[place][1], known[place], least).items():
+            buckets[pair % BUCKETS].append({"pair": pair, "place": i, "at": at})
     index = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<pair: long, place: int, at: int>>>")
-    own = [{"license": name, "n": len(known[i]), "pairs": list(dict.fromkeys(known[i]))} for i, (name, _) in enumerate(templates)]
-    own = F.from_json(F.lit(json.dumps(own)), "array<struct<license: string, n: int, pairs: array<long>>>")
+    own = [{"licenses": names, "n": len(known[i]), "pairs": list(dict.fromkeys(known[i]))} for i, names in distinct]
+    own = F.from_json(F.lit(json.dumps(own)), "array<struct<licenses: array<string>, n: int, pairs: array<long>>>")
 
     def candidates(pairs: Column) -> Column:
         """Templates with a telling pair here, and where each would start."""
@@ -207,7 +222,7 @@ def scan_licenses(
                 (-place).alias("order"),
                 start.alias("start"),
                 (start + template.n).alias("end"),
-                template.license.alias("license"),
+                template.licenses.alias("licenses"),
             )
             return F.when((size >= full * least) & (size <= full / least), result)
 
@@ -223,7 +238,7 @@ def scan_licenses(
                 lambda p: F.array_max(
                     F.transform(
                         F.filter(F.transform(places, lambda t: compared(p, t, F.lit(0))), lambda m: m.score >= threshold),
-                        lambda m: F.struct(m.score.alias("score"), m.order.alias("order"), m.license.alias("license")),
+                        lambda m: F.struct(m.score.alias("score"), m.order.alias("order"), m.licenses.alias("licenses")),
                     )
                 ),
             )
@@ -238,7 +253,7 @@ def scan_licenses(
         )
         ranked = F.transform(
             F.filter(scored, lambda m: m.score >= threshold),
-            lambda m: F.struct(m.common.alias("common"), m.score.alias("score"), m.order.alias("order"), m.start.alias("start"), m.end.alias("end"), m.license.alias("license")),
+            lambda m: F.struct(m.common.alias("common"), m.score.alias("score"), m.order.alias("order"), m.start.alias("start"), m.end.alias("end"), m.licenses.alias("licenses")),
         )
         apart = lambda kept, m: ~F.exists(kept, lambda k: (k.start <= m.end) & (m.start <= k.end))
         chosen = _let(
@@ -250,7 +265,9 @@ def scan_licenses(
         return F.array_sort(chosen, lambda a, b: a.start - b.start)
 
     def listed(best: Column, passage: Column) -> Column:
-        return F.struct(best.license.alias("license"), best.score.alias("score"), passage.alias("passage"))
+        return F.transform(
+            best.licenses, lambda name: F.struct(name.alias("license"), best.score.alias("score"), passage.alias("passage"))
+        )
 
     def notices(block: Column, pairs: Column, starts: Column) -> Column:
         """All that is found in a paragraph which has telling pairs."""
@@ -264,15 +281,17 @@ def scan_licenses(
         def together(t: Column) -> Column:
             def repeats(m: Column) -> Column:
                 first, last = F.get(t.line_of, m.start), F.get(t.line_of, F.least(m.end, F.size(t.line_of) - 1))
-                in_line = (first == last) & (F.get(t.lines, first).best.license == m.license)
-                return F.coalesce(in_line, F.lit(False)) | F.coalesce(t.paragraph.license == m.license, F.lit(False))
+                in_line = (first == last) & F.arrays_overlap(F.get(t.lines, first).best.licenses, m.licenses)
+                return F.coalesce(in_line, F.lit(False)) | F.coalesce(F.arrays_overlap(t.paragraph.licenses, m.licenses), F.lit(False))
 
             within = F.filter(stretches(pairs, starts), lambda m: ~repeats(m))
             cut = lambda m: F.rtrim(F.array_join(F.slice(t.words, m.start + 1, m.end - m.start + 1), ""))
-            return F.concat(
-                F.transform(F.filter(t.lines, lambda f: f.best.isNotNull()), lambda f: listed(f.best, f.passage)),
-                F.transform(F.filter(F.array(t.paragraph), lambda b: b.isNotNull()), lambda b: listed(b, block)),
-                F.transform(within, lambda m: listed(m, cut(m))),
+            return F.flatten(
+                F.concat(
+                    F.transform(F.filter(t.lines, lambda f: f.best.isNotNull()), lambda f: listed(f.best, f.passage)),
+                    F.transform(F.filter(F.array(t.paragraph), lambda b: b.isNotNull()), lambda b: listed(b, block)),
+                    F.transform(within, lambda m: listed(m, cut(m))),
+                )
             )
 
         words = F.regexp_extract_all(block, F.lit(word + r"[^\p{L}\p{N}]*"), F.lit(0))
