@@ -44,6 +44,22 @@ def test_links_equal_all_pairs(spark, monkeypatch, stretch, leaf):
     assert sorted(map(tuple, link_embeddings(frame).collect()), key=str) == sorted(want, key=str)
 
 
+def test_vectors_are_not_written_for_every_pair(spark):
+    """Stretches meet where they are stored: a shuffle would hold each one as often as it meets another."""
+    columns = "stretch long, nodes array<long>, copies array<long>, vectors binary, low array<double>, high array<double>"
+    rows = [(i, [i], [1], b"", [float(i)], [i + 0.5]) for i in range(4)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = embedding_join._meeting(spark.createDataFrame(rows, columns), 0.6)
+        found = {(r.stretch, r.other_stretch) for r in pairs.collect()}
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == {(i, j) for i in range(4) for j in (i, i + 1) if j < 4}
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_nearest_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "VECTORS_PER_LIST", 100)
     monkeypatch.setattr(nearest, "CHUNK_ROWS", 50)

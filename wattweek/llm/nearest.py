@@ -113,7 +113,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     rows = vectors.where(usable() & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
     asked = queries.where(usable() & F.col("vec_id").isNotNull()).select("vec_id", "embedding").dropDuplicates(["vec_id"])
     total = rows.count()
-    fitted = sample(rows, "vec_id") if total else np.eye(1)
+    fitted = sample(rows, "vec_id", total) if total else np.eye(1)
     random = np.random.default_rng(3).normal(size=(fitted.shape[1],) * 2)
     rotation = np.linalg.qr(random)[0]
     centres, scanned = fit_lists(fitted @ rotation, min(MOST_LISTS, total // VECTORS_PER_LIST + 1), k)

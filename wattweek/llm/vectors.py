@@ -22,7 +22,21 @@ def matrix(column) -> np.ndarray:
     return np.array(column.tolist(), np.float64) if len(column) else np.zeros((0, 1))
 
 
-def sample(vectors: DataFrame, key: str) -> np.ndarray:
-    """At most ``SAMPLE_VECTORS`` rows of ``embedding``, chosen by a hash of ``key``."""
-    rows = vectors.orderBy(F.xxhash64(key), key).limit(SAMPLE_VECTORS).select("embedding").toPandas()
+def sample(vectors: DataFrame, key: str, total: int) -> np.ndarray:
+    """At most ``SAMPLE_VECTORS`` of the ``total`` rows of ``embedding``, chosen by a hash of ``key``.
+
+    Only rows with small hashes are sorted: each partition would offer as many as the sample has.
+    If ``key`` repeats so often that too few rows have one, all rows are sorted.
+    """
+    digest = F.xxhash64(key)
+    wanted = min(SAMPLE_VECTORS, total)
+    share = 1.25 * SAMPLE_VECTORS / max(total, 1)
+    offered = vectors.where(digest < int(-(2**63) + share * 2**64)) if share < 1 else vectors
+    found = _first(offered, digest, key)
+    return found if len(found) >= wanted or share >= 1 else _first(vectors, digest, key)
+
+
+def _first(vectors: DataFrame, digest: Column, key: str) -> np.ndarray:
+    # Coalesced, the rows are chosen by the executors, and the driver gets no others.
+    rows = vectors.orderBy(digest, key).limit(SAMPLE_VECTORS).select("embedding").coalesce(1).toPandas()
     return matrix(rows["embedding"])
