@@ -1,10 +1,12 @@
 """Embedding links and nearest neighbours against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from wattweek.llm import embedding_join, nearest
+from wattweek.llm import embedding_join, nearest, vectors as embedding_vectors
 from wattweek.llm.embedding_join import link_embeddings
 from wattweek.llm.nearest import nearest_neighbours
 
@@ -83,6 +85,26 @@ def test_nearest_equal_brute_force(spark, monkeypatch):
     assert hits / (10 * len(got)) >= 0.95
 
 
+def test_fitting_many_lists_takes_little_memory():
+    """The distances of all vectors to all centres would take 134 MB at once."""
+    rows = np.random.default_rng(6).normal(size=(8192, 8))
+    tracemalloc.start()
+    try:
+        centres, scanned = nearest.fit_lists(rows, 2048, 10)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(centres) == 2048 and 1 <= scanned <= 2048 and most < 100e6
+
+
+@pytest.mark.parametrize("ids", [400, 2])
+def test_sample_is_full_whatever_the_keys(spark, monkeypatch, ids):
+    monkeypatch.setattr(embedding_vectors, "SAMPLE_VECTORS", 50)
+    frame = spark.createDataFrame([(i % ids, [float(i)]) for i in range(400)], "vec_id long, embedding array<double>")
+    got = embedding_vectors.sample(frame, "vec_id", 400)
+    assert len(np.unique(got)) == 50
+
+
 @pytest.mark.parametrize("dimensions", [32, 100, 384])
 def test_one_query_among_copies(dimensions):
     random = np.random.default_rng(4)
