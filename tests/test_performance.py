@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -52,6 +53,16 @@ def test_best_power_equals_every_window_tried(spark, monkeypatch):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+@pytest.mark.parametrize("job", [performance.power_duration_curve])
+def test_tasks_grow_in_number_with_the_readings(spark, monkeypatch, job):
+    """Left to Spark, a few tasks would sort all readings of a large store."""
+    monkeypatch.setattr(power_curve, "TASK_ROWS", 50)
+    acts = activities(spark, [(i, MONDAY + dt.timedelta(days=i), 1.0, 7, "Ride") for i in range(20)])
+    rides = samples(spark, [(i, t, 200, None) for i in range(20) for t in range(100)])
+    plan = job(rides, acts)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(activity_id#\d+L?, part#\d+L?, 41\), REPARTITION_BY_NUM", plan)
+
+
 def test_curve_takes_the_lowest_activity_on_ties(spark):
     acts = activities(spark, [(i, MONDAY + dt.timedelta(days=i), 1.0, 7, "Ride") for i in (3, 4, 9)])
     rides = samples(spark, [(i, t, 200, None) for i in (3, 4, 9, 99) for t in range(5)])

@@ -2,12 +2,13 @@
 
 The power of a window of ``d`` seconds is a difference of running sums over the
 recording, in which seconds without a reading count as 0 W. A best window can always
-begin at a reading, so gaps never have to be filled: for each reading, the running sum
-up to ``d - 1`` seconds later minus the one before it is the window's total. Running
+end at a reading, so gaps never have to be filled: for each reading, the running sum
+up to it minus the one up to ``d`` seconds earlier is the window's total. Running
 sums grow along the sorted readings, so the work doesn't depend on ``d``.
 
 A recording may last for months. It is cut into days, and each day also gets the
-readings after it that its last windows reach into.
+readings before it that its first windows reach back to. The number of tasks follows
+the number of readings, so what a task sorts doesn't grow with the store.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 DURATIONS = (5, 60, 300, 1200, 3600)
 PART_SECONDS = 86_400
+#: Readings that one task sorts, about.
+TASK_ROWS = 1_000_000
 
 
 def best_power(samples: DataFrame, durations: Sequence[int] = DURATIONS) -> DataFrame:
@@ -29,17 +32,16 @@ def best_power(samples: DataFrame, durations: Sequence[int] = DURATIONS) -> Data
     """
     reach = max(durations) - 1
     own = F.floor(F.col("time") / F.lit(PART_SECONDS))
-    first = F.floor((F.col("time") - reach) / F.lit(PART_SECONDS))
-    parts = samples.select("activity_id", "time", "watts", own.alias("own"), F.explode(F.sequence(first, own)).alias("part"))
-    seconds = (
-        parts.repartition("activity_id", "part")
-        .groupBy("activity_id", "part", "own", "time")
-        .agg(F.max("watts").alias("watts"))
-        .withColumn("power", F.greatest(F.coalesce("watts", F.lit(0)), F.lit(0)))
-    )
-    along = Window.partitionBy("activity_id", "part").orderBy("time")
-    before = F.coalesce(F.sum("power").over(along.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    totals = {f"total_{d}": F.sum("power").over(along.rangeBetween(Window.unboundedPreceding, d - 1)) - before for d in durations}
+    last = F.floor((F.col("time") + reach) / F.lit(PART_SECONDS))
+    parts = samples.select("activity_id", "time", "watts", own.alias("own"), F.explode(F.sequence(own, last)).alias("part"))
+    # Spark would merge small partitions by their compressed size, and readings compress well.
+    tasks = max(samples.sparkSession.sparkContext.defaultParallelism, samples.count() // TASK_ROWS + 1)
+    day = Window.partitionBy("activity_id", "part")
+    repeated = F.lag("time").over(day.orderBy("time", F.desc("watts"))).eqNullSafe(F.col("time"))
+    power = F.when(F.col("repeated"), 0).otherwise(F.greatest(F.coalesce("watts", F.lit(0)), F.lit(0)))
+    seconds = parts.repartition(tasks, "activity_id", "part").withColumn("repeated", repeated).withColumn("power", power)
+    upto = lambda end: F.coalesce(F.sum("power").over(day.orderBy("time").rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+    totals = {f"total_{d}": upto(Window.currentRow) - upto(-d) for d in durations}
     windows = seconds.withColumns(totals).where("own = part")
     activity = windows.groupBy("activity_id").agg(
         (F.max("time") - F.min("time") + 1).alias("seconds"),
