@@ -53,7 +53,7 @@ def test_best_power_equals_every_window_tried(spark, monkeypatch):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
-@pytest.mark.parametrize("job", [performance.power_duration_curve])
+@pytest.mark.parametrize("job", [performance.power_duration_curve, performance.performance_zone_mix])
 def test_tasks_grow_in_number_with_the_readings(spark, monkeypatch, job):
     """Left to Spark, a few tasks would sort all readings of a large store."""
     monkeypatch.setattr(power_curve, "TASK_ROWS", 50)
@@ -63,6 +63,19 @@ def test_tasks_grow_in_number_with_the_readings(spark, monkeypatch, job):
     assert re.search(r"hashpartitioning\(activity_id#\d+L?, part#\d+L?, 41\), REPARTITION_BY_NUM", plan)
 
 
+def test_zone_mix_does_not_sort_samples_for_split_weeks(spark):
+    acts = activities(spark, [(1, MONDAY, 1.0, 7, "Ride")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mix = performance.performance_zone_mix(samples(spark, [(1, t, 200, None) for t in range(100)]), acts)
+        plan = mix._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("ShuffledHashJoin" in line for line in semi)
+
+
 def test_curve_takes_the_lowest_activity_on_ties(spark):
     acts = activities(spark, [(i, MONDAY + dt.timedelta(days=i), 1.0, 7, "Ride") for i in (3, 4, 9)])
     rides = samples(spark, [(i, t, 200, None) for i in (3, 4, 9, 99) for t in range(5)])

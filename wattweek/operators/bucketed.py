@@ -112,7 +112,8 @@ def weekly_sums(
     # branch the columns and filters of the one above: Spark aggregates the samples once for both.
     complete = F.coalesce(*sums, "tmin").isNotNull()
     split = placed.where((F.col("lo") != F.col("hi")) & complete).select(*group).distinct()
-    raw = valued.join(split, group, "left_semi").join(acts, "activity_id")
+    # Hashing the few split groups lets the samples stream past them; a merge join would sort every sample.
+    raw = valued.join(split.hint("shuffle_hash"), group, "left_semi").join(acts, "activity_id")
     exact = raw.groupBy(*group_keys, week_at(F.col("time")).alias("week_start"), *row_keys).agg(
         *[F.sum(name).alias(name) for name in sums]
     )
