@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from wattweek.llm import divergence
@@ -58,3 +62,39 @@ def test_equals_plain_computation(spark, monkeypatch, rows_per_tree, part_bytes)
 
 def test_empty_table(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def peak_mb(work):
+    """Largest memory that Python and NumPy hold for ``work``, and its result."""
+    tracemalloc.start()
+    try:
+        result = work()
+        return tracemalloc.get_traced_memory()[1] / 1e6, result
+    finally:
+        tracemalloc.stop()
+
+
+def test_counting_terms_of_much_text_takes_little_memory():
+    words = "".join(map(chr, range(97, 123)))
+    text = " ".join(a + b for a in words for b in words)  # 676 different terms
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 500, "source": ["web"] * 500, "text": [text] * 500})
+
+    def total():
+        return sum(pa.compute.sum(part["n"]).as_py() for part in divergence._count_terms(iter([batch] * 20)))
+
+    peak, n = peak_mb(total)
+    assert n == 20 * 500 * 676
+    assert peak < 200
+
+
+def test_summing_pairs_of_many_rows_takes_little_memory():
+    generator = np.random.default_rng(5)
+    n_rows, n_sources = 10_000, 12
+    freqs = generator.integers(1, 10**6, (n_rows, n_sources))
+    rows = pd.DataFrame({"places": [np.arange(n_sources)] * n_rows, "freqs": list(freqs), "n": 1})
+    peak, sums = peak_mb(lambda: divergence.pair_sums(rows, np.full(n_sources, 7), n_rows))
+    for a in range(n_sources):
+        for b in range(a + 1, n_sources):
+            p, q = freqs[:, a], freqs[:, b]
+            assert sums[a, b] == ((p - q) ** 2 // (p + q)).sum()
+    assert peak < 25

@@ -30,8 +30,8 @@ ADDED = 2
 SCALE = 1_000_000_000
 #: Rows of one frequent-pattern tree, about.
 ROWS_PER_TREE = 1 << 17
-#: Text that a task splits and counts at once.
-PART_BYTES = 1 << 25
+#: Text that a task splits and counts at once; this takes many times the text's own memory.
+PART_BYTES = 1 << 22
 
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
@@ -102,6 +102,26 @@ def _gap(p, q):
     return (p - q) ** 2 // (p + q)
 
 
+def _prefix_tree(rows: pd.DataFrame) -> pd.DataFrame:
+    """Nodes (parent, place, freq, count) of the tree of ``rows``, whose common beginnings share nodes.
+
+    Nodes are numbered from 0 as they stand, level by level; those at the top have parent -1.
+    """
+    length, count = rows["places"].map(len).to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    places, freqs = (np.concatenate([np.empty(0, np.int64), *rows[name]]) for name in ("places", "freqs"))
+    end = np.cumsum(length)
+    item, node = end - length, np.full(len(rows), -1)
+    levels, known = [pd.DataFrame(columns=["parent", "place", "freq", "count"], dtype=np.int64)], 0
+    while (longer := item < end).any():
+        item, end, node, count = item[longer], end[longer], node[longer], count[longer]
+        level = pd.DataFrame({"parent": node, "place": places[item], "freq": freqs[item], "count": count})
+        steps = level.groupby(["parent", "place", "freq"], sort=False)
+        levels.append(steps["count"].sum().reset_index())
+        node, item = known + steps.ngroup().to_numpy(), item + 1
+        known += len(levels[-1])
+    return pd.concat(levels, ignore_index=True)
+
+
 def pair_sums(rows: pd.DataFrame, base: np.ndarray, terms: int) -> np.ndarray:
     """Sum of gaps for every two sources over ``terms`` terms, of which ``rows`` lists the ones that occur.
 
@@ -109,22 +129,8 @@ def pair_sums(rows: pd.DataFrame, base: np.ndarray, terms: int) -> np.ndarray:
     source order, and the number ``n`` of terms with these; ``base`` has each source's
     frequency of a term that it lacks. Only places above the diagonal are complete.
     """
-    nodes: dict[tuple[int, int, int], int] = {}
-    place, freq, parent, count = [], [], [], []
-    for places, freqs, n in zip(rows["places"], rows["freqs"], rows["n"]):
-        node = -1
-        for item in zip(places, freqs):
-            step = (node, *item)
-            node = nodes.get(step, -1)
-            if node < 0:
-                node = nodes[step] = len(place)
-                place.append(item[0])
-                freq.append(item[1])
-                parent.append(step[0])
-                count.append(0)
-            count[node] += n
-    place, freq, parent, count = (np.array(x, np.int64) for x in (place, freq, parent, count))
-
+    tree = _prefix_tree(rows)
+    parent, place, freq, count = (tree[name].to_numpy() for name in ("parent", "place", "freq", "count"))
     none = _gap(base[:, None], base[None, :])
     sums = none * terms
     for a in range(len(base)):

@@ -26,7 +26,7 @@ from wattweek.llm import (
     token_counts,
     url_filter,
 )
-from wattweek.llm.storage import in_training_fold, read_table
+from wattweek.llm.storage import bound_batches, in_training_fold, read_table
 
 #: Sites and directories to block or allow; the longest one that covers a url decides.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -121,4 +121,5 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
     """Every source's divergence from the others of its language, and the terms that set it apart."""
+    bound_batches(spark)
     return divergence.source_divergence(read_table(spark, root, "documents"))
